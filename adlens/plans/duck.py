@@ -93,3 +93,111 @@ def tags_sql(taggers: list[str], key: str = "sessionid", where: str = "",
     if extra_ctes:
         ctes.append(extra_ctes)
     return "WITH " + ",".join(ctes) + f",\ntagged AS ({body})\n"
+
+
+def lenient_decimal(expr: str) -> str:
+    t = f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END, 0.0)")
+
+
+_SPREAD = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+           (2, 0x3333333333333333), (1, 0x5555555555555555)]
+
+
+def _spread(v: str) -> str:
+    for shift, mask in _SPREAD:
+        v = f"((({v}) | (({v}) << {shift})) & {mask})"
+    return v
+
+
+def geohash8(lat: str, lon: str) -> str:
+    x = f"least(greatest(floor(({lon} + 180.0) / 360.0 * 1048576)::BIGINT, 0), 1048575)"
+    y = f"least(greatest(floor(({lat} + 90.0) / 180.0 * 1048576)::BIGINT, 0), 1048575)"
+    code = f"(({_spread(x)} << 1) | {_spread(y)})"
+    chars = [f"substr('0123456789bcdefghjkmnpqrstuvwxyz', ((({code}) >> {35 - 5 * i}) & 31)::INTEGER + 1, 1)"
+             for i in range(8)]
+    return "(" + " || ".join(chars) + ")"
+
+
+LOCATED_EVENTS = f"""
+loc AS (
+  SELECT * FROM (
+    SELECT ad_events.*, {lenient_decimal('long')} AS lon_value, {lenient_decimal('lat')} AS lat_value
+    FROM ad_events)
+  WHERE lon_value BETWEEN 73 AND 135 AND lat_value BETWEEN 3 AND 90
+),
+cells AS (SELECT loc.*, {geohash8('lat_value', 'lon_value')} AS geohash FROM loc)"""
+
+
+def split_areas(expr: str) -> str:
+    s = f"regexp_replace({expr}, ',+$', '')"
+    return f"(CASE WHEN {s} = '' THEN []::VARCHAR[] ELSE string_split({s}, ',') END)"
+
+
+ACCEPTED_ANSWERS = """
+acc AS (
+  SELECT geohash, fetched_at, body FROM geocode_responses
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.status') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+    AND regexp_full_match(json_extract_string(body, '$.status'), '[+-]?0*[1-9][0-9]*')
+    AND json_type(body, '$.regeocode') = 'OBJECT'
+    AND len(json_keys(body, '$.regeocode')) > 0
+)"""
+
+BUSINESS_AREA_NAMES = """list_filter(list_transform(
+    coalesce(CASE WHEN json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY'
+      THEN from_json(json_extract(body, '$.regeocode.addressComponent.businessAreas'), '["JSON"]') END,
+      []::JSON[]),
+    lambda e: CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END),
+  lambda n: n IS NOT NULL AND n != '')"""
+
+POI_ELEMENTS = """
+pois AS (
+  SELECT p FROM (
+    SELECT unnest(from_json(json_extract(body, '$.regeocode.pois'), '["JSON"]')) AS p
+    FROM acc WHERE json_type(body, '$.regeocode.pois') = 'ARRAY')
+  WHERE json_type(p) = 'OBJECT'
+)"""
+
+LATEST_ANSWERS = f"""
+latest AS (
+  SELECT geohash, arg_min(names, (-epoch_us(fetched_at), body)) AS names FROM (
+    SELECT geohash, fetched_at, body, {BUSINESS_AREA_NAMES} AS names FROM acc)
+  GROUP BY geohash
+)"""
+
+CELL_AREAS = f"""
+usable AS (SELECT geohash, areas FROM geo_cache WHERE {not_blank('areas')}),
+cell_areas AS (
+  SELECT coalesce(u.geohash, l.geohash) AS geohash,
+    {split_areas("coalesce(u.areas, array_to_string(l.names, ','))")} AS areas
+  FROM usable u FULL OUTER JOIN latest l ON u.geohash = l.geohash
+)"""
+
+
+def funnel_kpis(source: str, keys: list[str]) -> str:
+    key_list = ", ".join(keys)
+    return f"""
+WITH e AS (
+  SELECT *,
+    coalesce(requestmode, 0) AS rm, coalesce(processnode, 0) AS pn,
+    coalesce(iseffective, 0) AS eff, coalesce(isbilling, 0) AS bil,
+    coalesce(isbid, 0) AS bid, coalesce(iswin, 0) AS win,
+    coalesce(adorderid, 0) AS ord, coalesce(winprice, 0.0) AS wp, coalesce(adpayment, 0.0) AS pay
+  FROM {source}
+), f AS (
+  SELECT *, (eff = 1 AND bil = 1 AND bid = 1 AND win = 1 AND ord != 0) AS is_win FROM e
+)
+SELECT {key_list},
+  sum(CASE WHEN rm = 1 AND pn IN (1, 2, 3) THEN 1 ELSE 0 END)::BIGINT AS raw_requests,
+  sum(CASE WHEN rm = 1 AND pn IN (2, 3) THEN 1 ELSE 0 END)::BIGINT AS valid_requests,
+  sum(CASE WHEN rm = 1 AND pn = 3 THEN 1 ELSE 0 END)::BIGINT AS ad_requests,
+  sum(CASE WHEN rm = 2 AND eff = 1 THEN 1 ELSE 0 END)::BIGINT AS impressions,
+  sum(CASE WHEN rm = 3 AND eff = 1 THEN 1 ELSE 0 END)::BIGINT AS clicks,
+  sum(CASE WHEN eff = 1 AND bil = 1 AND bid = 1 THEN 1 ELSE 0 END)::BIGINT AS bids,
+  sum(CASE WHEN is_win THEN 1 ELSE 0 END)::BIGINT AS wins,
+  sum(CASE WHEN is_win THEN wp / 1000.0 ELSE 0.0 END)::DOUBLE AS ad_spend,
+  sum(CASE WHEN is_win THEN pay / 1000.0 ELSE 0.0 END)::DOUBLE AS ad_cost
+FROM f GROUP BY {key_list}
+"""

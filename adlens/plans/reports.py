@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.kpi import kpi_flags, kpi_report, region_counts as count_regions
+from adlens.plans import duck as _duck
 from adlens.plans.common import dictionary, events
 
 REGION = ["provincename", "cityname"]
@@ -101,43 +102,16 @@ def kpi_by_media(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB statements of the same results, over the stored tables as views.
 # The tests compare each job with its statement.
 
-def _funnel_kpis_duckdb(source: str, keys: list[str]) -> str:
-    key_list = ", ".join(keys)
-    return f"""
-WITH e AS (
-  SELECT *,
-    coalesce(requestmode, 0) AS rm, coalesce(processnode, 0) AS pn,
-    coalesce(iseffective, 0) AS eff, coalesce(isbilling, 0) AS bil,
-    coalesce(isbid, 0) AS bid, coalesce(iswin, 0) AS win,
-    coalesce(adorderid, 0) AS ord, coalesce(winprice, 0.0) AS wp, coalesce(adpayment, 0.0) AS pay
-  FROM {source}
-), f AS (
-  SELECT *, (eff = 1 AND bil = 1 AND bid = 1 AND win = 1 AND ord != 0) AS is_win FROM e
-)
-SELECT {key_list},
-  sum(CASE WHEN rm = 1 AND pn IN (1, 2, 3) THEN 1 ELSE 0 END)::BIGINT AS raw_requests,
-  sum(CASE WHEN rm = 1 AND pn IN (2, 3) THEN 1 ELSE 0 END)::BIGINT AS valid_requests,
-  sum(CASE WHEN rm = 1 AND pn = 3 THEN 1 ELSE 0 END)::BIGINT AS ad_requests,
-  sum(CASE WHEN rm = 2 AND eff = 1 THEN 1 ELSE 0 END)::BIGINT AS impressions,
-  sum(CASE WHEN rm = 3 AND eff = 1 THEN 1 ELSE 0 END)::BIGINT AS clicks,
-  sum(CASE WHEN eff = 1 AND bil = 1 AND bid = 1 THEN 1 ELSE 0 END)::BIGINT AS bids,
-  sum(CASE WHEN is_win THEN 1 ELSE 0 END)::BIGINT AS wins,
-  sum(CASE WHEN is_win THEN wp / 1000.0 ELSE 0.0 END)::DOUBLE AS ad_spend,
-  sum(CASE WHEN is_win THEN pay / 1000.0 ELSE 0.0 END)::DOUBLE AS ad_cost
-FROM f GROUP BY {key_list}
-"""
-
-
 _EVENTS_TEXT_CLEANED = """(SELECT * REPLACE (coalesce(provincename, '') AS provincename,
   coalesce(cityname, '') AS cityname, coalesce(ispname, '') AS ispname,
   coalesce(networkmannername, '') AS networkmannername, coalesce(devicetype, 0) AS devicetype,
   coalesce(client, 0) AS client) FROM ad_events)"""
 
-FUNNEL_KPIS_BY_REGION_SQL = _funnel_kpis_duckdb(_EVENTS_TEXT_CLEANED, ["provincename", "cityname"])
-FUNNEL_KPIS_BY_DEVICE_TYPE_SQL = _funnel_kpis_duckdb(_EVENTS_TEXT_CLEANED, ["devicetype"])
-FUNNEL_KPIS_BY_ISP_SQL = _funnel_kpis_duckdb(_EVENTS_TEXT_CLEANED, ["ispname"])
-FUNNEL_KPIS_BY_NETWORK_SQL = _funnel_kpis_duckdb(_EVENTS_TEXT_CLEANED, ["networkmannername"])
-FUNNEL_KPIS_BY_OS_SQL = _funnel_kpis_duckdb(_EVENTS_TEXT_CLEANED, ["client"])
+FUNNEL_KPIS_BY_REGION_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["provincename", "cityname"])
+FUNNEL_KPIS_BY_DEVICE_TYPE_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["devicetype"])
+FUNNEL_KPIS_BY_ISP_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["ispname"])
+FUNNEL_KPIS_BY_NETWORK_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["networkmannername"])
+FUNNEL_KPIS_BY_OS_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["client"])
 
 SQL_RULE_KPIS_BY_REGION_SQL = """
 WITH e AS (
@@ -216,4 +190,4 @@ SELECT e.* REPLACE (CASE WHEN e.appname IN ('未知', '其他') THEN d.dict_name
 FROM e LEFT JOIN dict d ON e.appid = d.appid
 WHERE e.appname NOT IN ('未知', '其他') OR d.dict_name IS NOT NULL)"""
 
-FUNNEL_KPIS_BY_MEDIA_SQL = _funnel_kpis_duckdb(_MEDIA_RESOLVED_EVENTS_SQL, ["appname"])
+FUNNEL_KPIS_BY_MEDIA_SQL = _duck.funnel_kpis(_MEDIA_RESOLVED_EVENTS_SQL, ["appname"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -33,6 +34,10 @@ def _norm(v, digits: int):
         return _norm(v.tolist(), digits)
     if hasattr(v, "asDict"):
         return _norm(tuple(v), digits)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (6, v.isoformat())
     if isinstance(v, bool):
         return (4, int(v))
     if isinstance(v, int):
@@ -64,4 +69,4 @@ def assert_same(df, con, sql, digits=6, order_matters=False):
         missing = [r for r in want if r not in gs][:5]
         extra = [r for r in got if r not in ws][:5]
         raise AssertionError(
-            f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}")
+            f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}"[:3000])
