@@ -25,20 +25,37 @@ _SPREAD_STEPS = [
 ]
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body`` on ``value`` bound to a lambda variable.
+
+    Referencing the variable many times does not copy ``value``'s expression
+    into the plan, which keeps deep arithmetic small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _grid_index(value: Column, low: float, span: float, bits: int) -> Column:
     cells = 1 << bits
     step = span / cells  # exact: span is a small multiple of a power of two
-    guess = F.floor((value - F.lit(low)) / F.lit(step)).cast("long")
-    edge = F.lit(low) + guess.cast("double") * F.lit(step)
-    fixed = (F.when(value < edge, guess - 1)
-             .when(value >= edge + F.lit(step), guess + 1)
-             .otherwise(guess))
-    return F.least(F.greatest(fixed, F.lit(0)), F.lit(cells - 1)).cast("long")
+
+    def from_guess(v: Column, guess: Column) -> Column:
+        edge = F.lit(low) + guess.cast("double") * F.lit(step)
+        fixed = (F.when(v < edge, guess - 1)
+                 .when(v >= edge + F.lit(step), guess + 1)
+                 .otherwise(guess))
+        return F.least(F.greatest(fixed, F.lit(0)), F.lit(cells - 1)).cast("long")
+
+    return let(value, lambda v: let(F.floor((v - F.lit(low)) / F.lit(step)).cast("long"),
+                                    lambda g: from_guess(v, g)))
+
+
+def _spread_step(shift: int, mask: int):
+    return lambda u: F.shiftleft(u, shift).bitwiseOR(u).bitwiseAND(F.lit(mask))
 
 
 def _spread(v: Column) -> Column:
     for shift, mask in _SPREAD_STEPS:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
+        v = let(v, _spread_step(shift, mask))
     return v
 
 
@@ -56,8 +73,12 @@ def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
     else:
         code = _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
     alphabet = F.lit(GEOHASH_ALPHABET)
-    chars = []
-    for i in range(precision):
-        idx = F.shiftright(code, total - 5 * (i + 1)).bitwiseAND(F.lit(31))
-        chars.append(alphabet.substr((idx + 1).cast("int"), F.lit(1)))
-    return F.concat(*chars)
+
+    def chars(c: Column) -> Column:
+        out = []
+        for i in range(precision):
+            idx = F.shiftright(c, total - 5 * (i + 1)).bitwiseAND(F.lit(31))
+            out.append(alphabet.substr((idx + 1).cast("int"), F.lit(1)))
+        return F.concat(*out)
+
+    return F.when(lat.isNotNull() & lon.isNotNull(), let(code, chars))

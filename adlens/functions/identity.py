@@ -33,16 +33,18 @@ def is_identified() -> Column:
     return cond
 
 
-def _prefixed(name: str, prefix: str) -> Column:
-    c = F.col(name)
-    return F.when(not_blank(c), F.concat(F.lit(prefix + ": "), c))
-
-
 def all_ids() -> Column:
-    """Every non-blank id of the event, prefixed, in priority order."""
-    return F.array_compact(F.array(*[_prefixed(n, p) for n, p in ID_COLUMNS]))
+    """Every non-blank id of the event, prefixed, in priority order.
+
+    Built as one array of (prefix, value) pairs, a filter and a transform, so
+    the expression stays small however often a plan references it.
+    """
+    pairs = F.array(*[F.struct(F.lit(prefix + ": ").alias("p"), F.col(name).alias("v"))
+                      for name, prefix in ID_COLUMNS])
+    kept = F.filter(pairs, lambda e: not_blank(e["v"]))
+    return F.transform(kept, lambda e: F.concat(e["p"], e["v"]))
 
 
 def primary_id() -> Column:
     """The first non-blank id, prefixed; null when every id is blank."""
-    return F.coalesce(*[_prefixed(n, p) for n, p in ID_COLUMNS])
+    return F.get(all_ids(), 0)

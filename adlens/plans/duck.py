@@ -51,6 +51,7 @@ ev AS (
     coalesce(client, 0) AS client, coalesce(networkmannername, '') AS networkmannername,
     coalesce(ispname, '') AS ispname, coalesce(keywords, '') AS keywords,
     coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+    long, lat,
     %(key)s AS k
   FROM ad_events %(where)s
 )"""
@@ -78,6 +79,12 @@ WHERE {not_blank('appname')} OR {not_blank('ev.appid')}""",
 SELECT k, 'K' || w AS tag FROM (SELECT k, unnest(string_split(keywords, '|')) AS w FROM ev)
 WHERE {utf16_length('w')} BETWEEN 3 AND 8
   AND w NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)""",
+        "area": f"""
+SELECT k, unnest(a.areas) AS tag FROM (
+  SELECT k, {geohash8('lat_v', 'lon_v')} AS geohash FROM (
+    SELECT k, {lenient_decimal('long')} AS lon_v, {lenient_decimal('lat')} AS lat_v FROM ev)
+  WHERE lon_v BETWEEN 73 AND 135 AND lat_v BETWEEN 3 AND 90) c
+JOIN cell_areas a USING (geohash)""",
         "region": f"""
 SELECT k, 'ZP' || provincename AS tag FROM ev WHERE {not_blank('provincename')}
 UNION ALL SELECT k, 'ZC' || cityname FROM ev WHERE {not_blank('cityname')}""",
