@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from adlens.operators.kpi import KPI_COLUMNS, region_counts as count_regions
 from adlens.plans.common import events
-from adlens.plans.reports import kpi_by_device_type, kpi_by_media
+from adlens.plans.reports import (FUNNEL_KPIS_BY_DEVICE_TYPE_SQL, FUNNEL_KPIS_BY_MEDIA_SQL,
+                                  kpi_by_device_type, kpi_by_media)
 from adlens.session import fresh_path
 from adlens.sinks.files import csv_line, tuple_line, write_json, write_lines
 
@@ -85,3 +86,11 @@ def device_report_text(spark: SparkSession, base: str, out: str | None = None) -
     report = kpi_by_device_type(spark, base)
     write_lines(report.select(csv_line(["devicetype"], KPI_COLUMNS)), target, single_file=True)
     return read_report_lines(spark, target, "devicetype", "int")
+
+
+# DuckDB statements of what the files read back as (see adlens.plans.duck).
+
+_KPI_AS_DOUBLES_SQL = ", ".join(f"{k}::DOUBLE AS {k}" for k in KPI_COLUMNS)
+MEDIA_REPORT_LINES_SQL = f"SELECT appname, {_KPI_AS_DOUBLES_SQL} FROM ({FUNNEL_KPIS_BY_MEDIA_SQL})"
+DEVICE_REPORT_LINES_SQL = (f"SELECT devicetype, {_KPI_AS_DOUBLES_SQL} "
+                           f"FROM ({FUNNEL_KPIS_BY_DEVICE_TYPE_SQL})")

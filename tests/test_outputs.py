@@ -7,21 +7,16 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.operators.kpi import KPI_COLUMNS
 from adlens.plans import outputs, reports
 from adlens.session import fresh_path
 from tests.oracle import assert_same, duckdb_over
 
-_KPI_AS_DOUBLES = ", ".join(f"{k}::DOUBLE AS {k}" for k in KPI_COLUMNS)
-
 CASES = [
     (outputs.region_counts_json, reports.REGION_COUNTS_SQL),
     (outputs.region_counts_json_partitioned, reports.REGION_COUNTS_SQL),
     (outputs.region_counts_text, reports.REGION_COUNTS_SQL),
-    (outputs.media_report_text,
-     f"SELECT appname, {_KPI_AS_DOUBLES} FROM ({reports.FUNNEL_KPIS_BY_MEDIA_SQL})"),
-    (outputs.device_report_text,
-     f"SELECT devicetype, {_KPI_AS_DOUBLES} FROM ({reports.FUNNEL_KPIS_BY_DEVICE_TYPE_SQL})"),
+    (outputs.media_report_text, outputs.MEDIA_REPORT_LINES_SQL),
+    (outputs.device_report_text, outputs.DEVICE_REPORT_LINES_SQL),
 ]
 
 
