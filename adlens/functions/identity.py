@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.functions.text import not_blank
 
 # Id columns in priority order, each with its key prefix.
 ID_COLUMNS = [
@@ -25,26 +24,38 @@ ID_COLUMNS = [
 ID_COLUMN_NAMES = [c for c, _ in ID_COLUMNS]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name + "`"
+
+
+# The same expressions as SQL text: one parse instead of many Column calls.
+_IDENTIFIED_SQL = " OR ".join(f"coalesce({_quoted(c)}, '') != ''" for c, _ in ID_COLUMNS)
+_ALL_IDS_SQL = (
+    "transform(filter(array("
+    + ", ".join(f"named_struct('p', '{p}: ', 'v', {_quoted(c)})" for c, p in ID_COLUMNS)
+    + r"), e -> e.v rlike '\\P{javaWhitespace}'), e -> concat(e.p, e.v))"
+)
+
+
 def is_identified() -> Column:
     """At least one id column is non-null and not empty (white space counts)."""
-    cond = F.lit(False)
-    for name, _ in ID_COLUMNS:
-        cond = cond | (F.coalesce(F.col(name), F.lit("")) != "")
-    return cond
+    return F.expr(_IDENTIFIED_SQL)
 
 
 def all_ids() -> Column:
     """Every non-blank id of the event, prefixed, in priority order.
 
-    Built as one array of (prefix, value) pairs, a filter and a transform, so
-    the expression stays small however often a plan references it.
+    One array of (prefix, value) pairs, a filter and a transform: the
+    expression stays small however often a plan references it.
     """
-    pairs = F.array(*[F.struct(F.lit(prefix + ": ").alias("p"), F.col(name).alias("v"))
-                      for name, prefix in ID_COLUMNS])
-    kept = F.filter(pairs, lambda e: not_blank(e["v"]))
-    return F.transform(kept, lambda e: F.concat(e["p"], e["v"]))
+    return F.expr(_ALL_IDS_SQL)
 
 
 def primary_id() -> Column:
-    """The first non-blank id, prefixed; null when every id is blank."""
+    """The first non-blank id, prefixed; null when every id is blank.
+
+    Taken from ``all_ids()`` rather than written as a 15-way ``coalesce``:
+    the compact form keeps the optimizer's constraint inference small when
+    plans filter on the key.
+    """
     return F.get(all_ids(), 0)

@@ -38,11 +38,6 @@ def utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
-def jvm_trim(c: Column) -> Column:
-    """Strip characters up to U+0020 at both ends (Java ``String.trim``)."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
-
-
 def split_keep_empty(c: Column, pattern: str) -> Column:
     """Split at every match, keeping all empty pieces (trailing ones too)."""
     return F.split(c, pattern, -1)

@@ -42,8 +42,8 @@ def located(log: DataFrame, box: BoundingBox = SERVICE_AREA) -> DataFrame:
     Coordinates are read leniently: unparsable, blank or null text is 0,
     which lies outside the box.
     """
-    lon = lenient_decimal(F.col("long"))
-    lat = lenient_decimal(F.col("lat"))
+    lon = lenient_decimal("long")
+    lat = lenient_decimal("lat")
     return (log.withColumn("lon_value", lon).withColumn("lat_value", lat)
             .where(F.col("lon_value").between(box.min_lon, box.max_lon)
                    & F.col("lat_value").between(box.min_lat, box.max_lat)))
@@ -101,13 +101,14 @@ def cell_areas(cache: DataFrame, latest: DataFrame) -> DataFrame:
             .select("geohash", split_areas(text).alias("areas")))
 
 
-def attach_cell_areas(cells: DataFrame, areas: DataFrame, how: str = "left") -> DataFrame:
+def attach_cell_areas(cells: DataFrame, areas: DataFrame, how: str = "left",
+                      bound: list[DataFrame] | None = None) -> DataFrame:
     """Join per-cell areas onto rows that carry ``geohash``.
 
     The areas table grows with the data, so it is broadcast only after a size
     check; otherwise the join shuffles and adaptive execution splits hot cells.
     """
-    return cells.join(broadcast_if_small(areas), "geohash", how)
+    return cells.join(broadcast_if_small(areas, bound=bound), "geohash", how)
 
 
 def cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:

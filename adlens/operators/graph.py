@@ -38,12 +38,16 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
 
 
 def large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of each node to the node's smallest neighbour."""
+    """Link every larger neighbour of each node to the node's smallest neighbour.
+
+    The result may repeat an edge; ``small_star`` only takes minima and joins
+    before its own ``distinct``, so repeats cost no extra shuffle here.
+    """
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (sym.where(F.col("v") > F.col("u")).join(m, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def small_star(e: DataFrame) -> DataFrame:
@@ -85,9 +89,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
                          max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
     """(id, component) for every vertex and edge endpoint; component = smallest id."""
     stars = star_edges(edges, src, dst, max_rounds)
+    # Every edge endpoint is a leaf (a) or a centre (b) of the stars, so the
+    # checkpointed stars stand in for the edges here.
     ids = (vertices.select(F.col(id_col).alias("id"))
-           .unionByName(edges.select(F.col(src).alias("id")))
-           .unionByName(edges.select(F.col(dst).alias("id")))
+           .unionByName(stars.select(F.col("a").alias("id")))
+           .unionByName(stars.select(F.col("b").alias("id")))
            .where(F.col("id").isNotNull()).distinct())
     return (ids.join(stars, ids["id"] == stars["a"], "left")
             .select("id", F.coalesce(F.col("b"), F.col("id")).alias("component")))

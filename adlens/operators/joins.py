@@ -1,8 +1,10 @@
 """Joins against side tables whose size is checked before broadcasting.
 
-A side table is broadcast only after a row count proves it small; beyond the
-bound the plain join runs, and adaptive execution still switches to a
-broadcast or splits skewed partitions from runtime sizes.
+A side table is broadcast only after a row count proves it small. The count
+can be taken on a cheaper table that bounds it: the raw input it is derived
+from, whose row count Spark reads from Parquet metadata without scanning
+data. Beyond the bound the plain shuffle join runs, and adaptive execution
+still switches to a broadcast or splits skewed partitions from runtime sizes.
 """
 
 from __future__ import annotations
@@ -11,10 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Side tables up to this many rows are shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows."""
-    n = side.limit(max_rows + 1).count()
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound: DataFrame | list[DataFrame] | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
+
+    ``bound`` is one or more tables whose total row count is at least the
+    side's (for example the unfiltered input the side is built from); when
+    given, they are counted instead of computing the side.
+    """
+    if bound is None:
+        n = side.limit(max_rows + 1).count()
+    else:
+        tables = bound if isinstance(bound, list) else [bound]
+        n = sum(t.count() for t in tables)
     return F.broadcast(side) if n <= max_rows else side

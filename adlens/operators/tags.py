@@ -36,13 +36,19 @@ CARRIER_OTHER_TAG = "D00030004"
 KEYWORD_MIN_LENGTH = 3
 KEYWORD_MAX_LENGTH = 8
 
-_TAG_TYPE = "array<struct<tag:string,word:string>>"
+# Each earned tag: the tag, the keyword it came from (for the stop-word
+# check) and, for cell entries, the geohash cell whose areas become tags later.
+_TAG_TYPE = "array<struct<tag:string,word:string,cell:string>>"
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _plain(*tags: Column) -> Column:
-    """Tags that need no stop-word check; null tags are left out."""
-    entries = [F.struct(t.alias("tag"), F.lit(None).cast("string").alias("word")) for t in tags]
-    return F.filter(F.array(*entries), lambda e: e["tag"].isNotNull()).cast(_TAG_TYPE)
+    """Tags that need no stop-word check; a null tag means none and is
+    dropped after the explode (a compiled filter, not a lambda per row)."""
+    entries = [F.struct(t.alias("tag"), _no_text().alias("word"), _no_text().alias("cell"))
+               for t in tags]
+    return F.array(*entries).cast(_TAG_TYPE)
 
 
 def ad_slot_rule() -> Column:
@@ -98,42 +104,59 @@ def region_rule() -> Column:
 def keyword_rule() -> Column:
     """K + each pipe-separated keyword of 3 to 8 UTF-16 units; repeats count.
 
-    The word rides along so the stop-word anti join can drop it.
+    The word rides along: ``tag_rows`` keeps words of the right length and
+    its stop-word anti join drops listed words.
     """
     pieces = F.split(F.col("keywords"), r"\|", -1)
-    kept = F.filter(pieces, lambda w: utf16_length(w).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH))
-    return F.transform(kept, lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"),
-                                                w.alias("word"))).cast(_TAG_TYPE)
+    return F.transform(pieces, lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"),
+                                                  w.alias("word"), _no_text().alias("cell"))
+                       ).cast(_TAG_TYPE)
 
 
 def business_area_rule(areas_col: str = "areas") -> Column:
     """Each business-area name of the event's cell, unprefixed."""
     areas = F.coalesce(F.col(areas_col), F.array().cast("array<string>"))
-    return F.transform(areas, lambda a: F.struct(a.alias("tag"),
-                                                 F.lit(None).cast("string").alias("word"))
-                       ).cast(_TAG_TYPE)
+    return F.transform(areas, lambda a: F.struct(a.alias("tag"), _no_text().alias("word"),
+                                                 _no_text().alias("cell"))).cast(_TAG_TYPE)
+
+
+def cell_rule(cell_col: str = "geohash") -> Column:
+    """One entry carrying the event's cell (none when null); ``tag_rows`` with
+    ``with_cells=True`` returns it so areas can be attached per cell later."""
+    return F.array(F.struct(_no_text().alias("tag"), _no_text().alias("word"),
+                            F.col(cell_col).alias("cell"))).cast(_TAG_TYPE)
 
 
 def tag_rows(df: DataFrame, keys: Sequence[str], rules: Sequence[Column],
-             stop_words: DataFrame | None = None) -> DataFrame:
+             stop_words: DataFrame | None = None,
+             stop_bound: DataFrame | None = None, with_cells: bool = False) -> DataFrame:
     """``(keys..., tag, weight=1)``: one row per tag earned by each event.
 
-    ``stop_words`` (a ``word`` column) removes keyword tags whose word it holds.
+    ``stop_words`` (a ``word`` column) removes keyword tags whose word it holds;
+    ``stop_bound`` is a table at least as long, counted to prove it small.
+    With ``with_cells`` the output also has ``cell``, set on the rows of
+    ``cell_rule`` entries (whose ``tag`` is null).
     """
     if not rules:
         raise ValueError("at least one tag rule is needed")
     tags = F.concat(*rules) if len(rules) > 1 else rules[0]
-    rows = df.select(*keys, F.inline(tags))
+    word_ok = F.col("word").isNull() | utf16_length(F.col("word")).between(
+        KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+    earned = F.col("tag").isNotNull() | (F.col("cell").isNotNull() if with_cells else F.lit(False))
+    rows = df.select(*keys, F.inline(tags)).where(earned & word_ok)
     if stop_words is not None:
-        stop = broadcast_if_small(stop_words.select("word").distinct())
+        stop = broadcast_if_small(stop_words.select("word").distinct(), bound=stop_bound)
         rows = rows.join(stop, "word", "left_anti")
-    return rows.select(*keys, "tag", F.lit(1).cast("long").alias("weight"))
+    out = [*keys, "tag", F.lit(1).cast("long").alias("weight")]
+    return rows.select(*out, "cell") if with_cells else rows.select(*out)
 
 
-def with_app_names(df: DataFrame, names: DataFrame) -> DataFrame:
+def with_app_names(df: DataFrame, names: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Attach ``dict_name``, the looked-up name of each event's app id.
 
-    ``names`` is an (appid, appname) table; ids match exactly.
+    ``names`` is an (appid, appname) table; ids match exactly. ``bound`` is a
+    table at least as long (such as the file it was loaded from).
     """
-    side = broadcast_if_small(names.select("appid", F.col("appname").alias("dict_name")))
+    side = broadcast_if_small(names.select("appid", F.col("appname").alias("dict_name")),
+                              bound=bound)
     return df.join(side, "appid", "left")

@@ -11,7 +11,34 @@ from adlens.sources.tables import log_scan, read_table
 
 def events(spark: SparkSession, base: str) -> DataFrame:
     """The stored ad log with nulls replaced as ingest would write them."""
-    return clean_log(log_scan(spark, base))
+    return clean_log(balanced(log_scan(spark, base)))
+
+
+def balanced(scan: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Parquet is split at row groups, so a small log stored in one row group is
+    read by one task and every per-event expression would run there. Large
+    inputs have far more partitions than cores and pass through unchanged.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores)
+    return scan
+
+
+def dictionary_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The raw dictionary file; its row count bounds every dictionary built from it."""
+    return read_table(spark, base, "app_dict_lines")
+
+
+def stop_word_lines(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "stop_words")
+
+
+def area_sources(spark: SparkSession, base: str) -> list[DataFrame]:
+    """The cache and the geocoder answers; together they bound the cell-area table."""
+    return [read_table(spark, base, "geo_cache"), read_table(spark, base, "geocode_responses")]
 
 
 def dictionary(spark: SparkSession, base: str, split: str = "whitespace") -> DataFrame:

@@ -9,7 +9,7 @@ from adlens.operators import geo
 from adlens.operators.kpi import kpi_flag_columns, sum_kpis, KPI_COLUMNS
 from adlens.operators.tags import business_area_rule, tag_rows
 from adlens.plans import duck as _duck
-from adlens.plans.common import events
+from adlens.plans.common import area_sources, events
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
 from adlens.sources import geocoder
@@ -37,7 +37,8 @@ def geo_cell_assign(spark: SparkSession, base: str) -> DataFrame:
 def geo_cache_lookup(spark: SparkSession, base: str) -> DataFrame:
     cache = geo.cached_areas(read_table(spark, base, "geo_cache"))
     cells = located_events(spark, base).select("sessionid", "geohash")
-    return geo.attach_cell_areas(cells, cache).select("sessionid", "geohash", "areas")
+    return (geo.attach_cell_areas(cells, cache, bound=[read_table(spark, base, "geo_cache")])
+            .select("sessionid", "geohash", "areas"))
 
 
 def geo_cache_misses(spark: SparkSession, base: str) -> DataFrame:
@@ -77,7 +78,8 @@ def business_area_table(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_business_area(spark: SparkSession, base: str) -> DataFrame:
     cells = located_events(spark, base).select("sessionid", "geohash")
-    with_areas = geo.attach_cell_areas(cells, business_area_table(spark, base), how="inner")
+    with_areas = geo.attach_cell_areas(cells, business_area_table(spark, base), how="inner",
+                                       bound=area_sources(spark, base))
     return tag_rows(with_areas, ["sessionid"], [business_area_rule()])
 
 
@@ -88,7 +90,8 @@ def kpi_by_business_area(spark: SparkSession, base: str) -> DataFrame:
     per_cell = (located_events(spark, base)
                 .select("geohash", *kpi_flag_columns("funnel"))
                 .groupBy("geohash").agg(*sum_kpis()))
-    with_areas = geo.attach_cell_areas(per_cell, business_area_table(spark, base), how="inner")
+    with_areas = geo.attach_cell_areas(per_cell, business_area_table(spark, base), how="inner",
+                                       bound=area_sources(spark, base))
     exploded = with_areas.select(F.explode(F.array_distinct("areas")).alias("area"), *KPI_COLUMNS)
     return exploded.groupBy("area").agg(*sum_kpis())
 

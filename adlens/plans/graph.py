@@ -19,12 +19,14 @@ from adlens.operators import tags as T
 from adlens.operators.graph import component_members as members_of
 from adlens.operators.graph import connected_components as components_of
 from adlens.operators.joins import broadcast_if_small
-from adlens.operators.profiles import profile_maps, sum_tag_weights
+from adlens.operators.profiles import profile_maps, sum_tag_weights, upsert_day
 from adlens.plans import geo as geo_plans
-from adlens.plans.common import dictionary, events, stop_words
-from adlens.plans.profiles import DEFAULT_DAY
-
-_TAG_ENTRY = "array<struct<tag:string,word:string>>"
+from adlens.plans.common import (area_sources, dictionary, dictionary_lines, events,
+                                 stop_word_lines, stop_words)
+from adlens.plans.profiles import DEFAULT_DAY, read_profile_store, serialized_profiles
+from adlens.session import fresh_path
+from adlens.sinks.files import write_parquet
+from adlens.sources.tables import read_table
 
 
 def id_events(spark: SparkSession, base: str) -> DataFrame:
@@ -63,8 +65,8 @@ def _unified_rules() -> list:
 def _event_cells(df: DataFrame) -> DataFrame:
     """Add ``geohash``: the event's cell when it lies in the service area, else null."""
     box = geo.SERVICE_AREA
-    staged = (df.withColumn("lon_value", lenient_decimal(F.col("long")))
-              .withColumn("lat_value", lenient_decimal(F.col("lat"))))
+    staged = df.withColumns({"lon_value": lenient_decimal("long"),
+                             "lat_value": lenient_decimal("lat")})
     inside = (F.col("lon_value").between(box.min_lon, box.max_lon)
               & F.col("lat_value").between(box.min_lat, box.max_lat))
     cell = geohash(F.col("lat_value"), F.col("lon_value"), geo.CELL_PRECISION)
@@ -74,11 +76,13 @@ def _event_cells(df: DataFrame) -> DataFrame:
 def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
     """Vertex rows: the first id carries the event's tags (weight 1) and all the
     event's ids (weight 0); every other id gets one row with a null tag."""
-    ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base)))
+    ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
+                                       dictionary_lines(spark, base)))
     areas = geo_plans.business_area_table(spark, base)
-    ev = ev.join(broadcast_if_small(areas), "geohash", "left")
+    ev = ev.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash", "left")
     rules = _unified_rules() + [T.business_area_rule()]
-    tagged = T.tag_rows(ev, ["sessionid", "first_id"], rules, stop_words(spark, base))
+    tagged = T.tag_rows(ev, ["sessionid", "first_id"], rules, stop_words(spark, base),
+                        stop_word_lines(spark, base))
     tagged = tagged.select("sessionid", F.col("first_id").alias("id"), "tag", "weight")
     id_rows = ev.select("sessionid", "first_id", F.posexplode("ids").alias("pos", "id"))
     first_id_rows = id_rows.select("sessionid", "first_id", F.col("id").alias("tag")).select(
@@ -103,35 +107,45 @@ def first_id_tag_sums(spark: SparkSession, base: str) -> DataFrame:
     joined, so the join sees one row per id and cell; both branches read the
     same aggregated exchange, and the log is scanned once.
     """
-    ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base)))
-    cell_entry = F.filter(
-        F.array(F.struct(F.lit(None).cast("string").alias("tag"),
-                         F.lit(None).cast("string").alias("word"))),
-        lambda e: F.col("geohash").isNotNull()).cast(_TAG_ENTRY)
-    rows = T.tag_rows(ev.withColumn("cell_key", F.col("geohash")), ["first_id", "cell_key"],
-                      _unified_rules() + [cell_entry], stop_words(spark, base))
-    rows = rows.select("first_id", F.when(F.col("tag").isNull(), F.col("cell_key")).alias("cell"),
-                       "tag", "weight")
+    ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
+                                       dictionary_lines(spark, base)))
+    rows = T.tag_rows(ev, ["first_id"], _unified_rules() + [T.cell_rule()],
+                      stop_words(spark, base), stop_word_lines(spark, base), with_cells=True)
     summed = rows.groupBy("first_id", "tag", "cell").agg(F.sum("weight").alias("weight"))
     plain = summed.where(F.col("cell").isNull()).select("first_id", "tag", "weight")
     per_cell = summed.where(F.col("cell").isNotNull()).select(
         "first_id", F.col("cell").alias("geohash"), "weight")
     areas = geo_plans.business_area_table(spark, base)
-    area_tags = (per_cell.join(broadcast_if_small(areas), "geohash")
+    area_tags = (per_cell.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash")
                  .select("first_id", F.explode("areas").alias("tag"), "weight"))
     return sum_tag_weights(plain.unionByName(area_tags), key="first_id")
 
 
-def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """One profile per identity component: summed tags plus member ids at weight 0."""
+def unified_tag_sums(spark: SparkSession, base: str) -> DataFrame:
+    """(component, tag, weight): summed tags per component plus member ids at weight 0."""
     labels = connected_components(spark, base)
     sums = first_id_tag_sums(spark, base)
     by_component = (sums.join(labels, sums["first_id"] == labels["id"])
                     .select(F.col("component"), "tag", "weight"))
     members = labels.select("component", F.col("id").alias("tag"),
                             F.lit(0).cast("long").alias("weight"))
-    summed = sum_tag_weights(by_component.unionByName(members), key="component")
-    return profile_maps(summed, day, key="component")
+    return sum_tag_weights(by_component.unionByName(members), key="component")
+
+
+def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """One profile per identity component: summed tags plus member ids at weight 0."""
+    return profile_maps(unified_tag_sums(spark, base), day, key="component")
+
+
+def unified_profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
+                                 out: str | None = None) -> DataFrame:
+    """Store the day's unified profiles in the profile store; return the new store."""
+    summed = unified_tag_sums(spark, base).withColumnRenamed("component", "user_key")
+    batch = serialized_profiles(summed, day)
+    merged = upsert_day(read_table(spark, base, "profile_store"), batch, day)
+    target = out or fresh_path(spark, "profile_store")
+    write_parquet(merged, target, partition_by=["day"])
+    return read_profile_store(spark, target)
 
 
 # DuckDB statements of the same results (see adlens.plans.duck). Components
@@ -188,3 +202,19 @@ SELECT component AS user_key, '{DEFAULT_DAY}' AS day,
   map_from_entries(list({{'k': tag, 'v': weight}})) AS tags
 FROM summed GROUP BY component
 """).replace("WITH ", "WITH RECURSIVE ", 1)
+
+UNIFIED_PROFILE_STORE_AFTER_UPSERT_SQL = (_VERTEX_TAGS.rstrip() + f""",
+{_ID_GRAPH.strip()},
+summed AS (
+  SELECT component, tag, sum(weight)::BIGINT AS weight FROM (
+    SELECT l.component, t.tag, 1 AS weight FROM tagged t JOIN labels l ON t.k.f = l.id
+    UNION ALL SELECT component, id AS tag, 0 AS weight FROM labels)
+  GROUP BY 1, 2),
+batch AS (
+  SELECT component AS user_key, '{DEFAULT_DAY}' AS day,
+    string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags
+  FROM summed GROUP BY component)
+SELECT user_key, day, tags FROM profile_store s
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.user_key = s.user_key AND b.day = s.day)
+UNION ALL SELECT user_key, day, tags FROM batch
+""").replace("WITH ", "WITH RECURSIVE ", 1)

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.dictionary import upsert_dictionary
 from adlens.plans import duck as _duck
-from adlens.plans.common import dictionary, stop_words
+from adlens.plans.common import balanced, dictionary, stop_words
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
 from adlens.sources.raw_log import rejected_lines, split_lines, typed_log
 from adlens.sources.tables import read_table
 
 
+def log_lines(spark: SparkSession, base: str) -> DataFrame:
+    return balanced(read_table(spark, base, "ad_log_lines"))
+
+
 def log_split_lines(spark: SparkSession, base: str) -> DataFrame:
-    return split_lines(read_table(spark, base, "ad_log_lines"))
+    return split_lines(log_lines(spark, base))
 
 
 def log_rejected_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Lines ingest drops, written to a quarantine location and read back."""
-    rejected = rejected_lines(read_table(spark, base, "ad_log_lines"))
+    rejected = rejected_lines(log_lines(spark, base))
     target = out or fresh_path(spark, "log_quarantine")
     write_parquet(rejected, target)
     return spark.read.parquet(target)
@@ -27,7 +31,7 @@ def log_rejected_lines(spark: SparkSession, base: str, out: str | None = None) -
 
 def log_to_parquet(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Raw log lines to the typed 85-column log, stored as Snappy Parquet."""
-    typed = typed_log(split_lines(read_table(spark, base, "ad_log_lines")))
+    typed = typed_log(split_lines(log_lines(spark, base)))
     target = out or fresh_path(spark, "ad_log")
     write_parquet(typed, target)
     return spark.read.parquet(target)

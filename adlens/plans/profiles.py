@@ -10,7 +10,7 @@ from adlens.operators import tags as T
 from adlens.operators.profiles import (parse_tag_pairs, profile_maps, serialize_entries,
                                        sum_tag_weights, upsert_day)
 from adlens.plans import duck as _duck
-from adlens.plans.common import dictionary, events, stop_words
+from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
 from adlens.sources.tables import read_table
@@ -41,11 +41,13 @@ def profile_rules(channel: bool = True) -> list:
 
 def user_tag_rows(spark: SparkSession, base: str, stored_dict: bool = False) -> DataFrame:
     """``(user_key, tag, weight)`` summed per user and tag."""
-    names = (read_table(spark, base, "app_catalog") if stored_dict
-             else dictionary(spark, base, "whitespace"))
-    log = T.with_app_names(keyed_events(spark, base), names)
+    if stored_dict:
+        names = bound = read_table(spark, base, "app_catalog")
+    else:
+        names, bound = dictionary(spark, base, "whitespace"), dictionary_lines(spark, base)
+    log = T.with_app_names(keyed_events(spark, base), names, bound)
     rows = T.tag_rows(log, ["user_key"], profile_rules(channel=not stored_dict),
-                      stop_words(spark, base))
+                      stop_words(spark, base), stop_word_lines(spark, base))
     return sum_tag_weights(rows)
 
 
@@ -88,8 +90,10 @@ def approx_audience_by_tag(spark: SparkSession, base: str) -> DataFrame:
     Each task sketches its own rows and only sketches cross the shuffle, so
     a tag carried by most users costs no more than a rare one.
     """
-    log = T.with_app_names(keyed_events(spark, base), dictionary(spark, base, "whitespace"))
-    rows = T.tag_rows(log, ["user_key"], profile_rules(channel=True), stop_words(spark, base))
+    log = T.with_app_names(keyed_events(spark, base), dictionary(spark, base, "whitespace"),
+                           dictionary_lines(spark, base))
+    rows = T.tag_rows(log, ["user_key"], profile_rules(channel=True), stop_words(spark, base),
+                      stop_word_lines(spark, base))
     return rows.groupBy("tag").agg(
         F.approx_count_distinct("user_key", SKETCH_RSD).cast("double").alias("users_estimate"))
 

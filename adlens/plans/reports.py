@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.kpi import kpi_flags, kpi_report, region_counts as count_regions
 from adlens.plans import duck as _duck
-from adlens.plans.common import dictionary, events
+from adlens.plans.common import dictionary, dictionary_lines, events
 
 REGION = ["provincename", "cityname"]
 
@@ -71,13 +71,14 @@ def event_kpi_flags(spark: SparkSession, base: str) -> DataFrame:
     return kpi_flags(events(spark, base), ["sessionid"])
 
 
-def resolve_media_names(log: DataFrame, dict_: DataFrame) -> DataFrame:
+def resolve_media_names(log: DataFrame, dict_: DataFrame,
+                        bound: DataFrame | None = None) -> DataFrame:
     """Replace placeholder app names by the dictionary name; drop unresolved rows.
 
     The dictionary is a bounded side table and is broadcast after a size
     check, so the hot app ids never meet in one shuffle partition.
     """
-    d = broadcast_if_small(dict_.select("appid", F.col("appname").alias("dict_name")))
+    d = broadcast_if_small(dict_.select("appid", F.col("appname").alias("dict_name")), bound=bound)
     joined = log.join(d, "appid", "left")
     placeholder = F.col("appname").isin(*PLACEHOLDER_APP_NAMES)
     return (joined.where(~placeholder | F.col("dict_name").isNotNull())
@@ -88,14 +89,16 @@ def resolve_media_names(log: DataFrame, dict_: DataFrame) -> DataFrame:
 
 def media_name_resolve(spark: SparkSession, base: str) -> DataFrame:
     log = events(spark, base).select("sessionid", "appid", "appname")
-    resolved = resolve_media_names(log, dictionary(spark, base, "whitespace_drop_trailing"))
+    resolved = resolve_media_names(log, dictionary(spark, base, "whitespace_drop_trailing"),
+                                   dictionary_lines(spark, base))
     return resolved.select("sessionid", "appid", "appname")
 
 
 def kpi_by_media(spark: SparkSession, base: str) -> DataFrame:
     """Funnel KPIs per app name, placeholder names filled from the dictionary."""
     resolved = resolve_media_names(events(spark, base),
-                                   dictionary(spark, base, "whitespace_drop_trailing"))
+                                   dictionary(spark, base, "whitespace_drop_trailing"),
+                                   dictionary_lines(spark, base))
     return kpi_report(resolved, ["appname"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import tags as T
-from adlens.plans.common import dictionary, events, stop_words
+from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
 from adlens.sources.tables import read_table
 from adlens.plans import duck as _duck
 
@@ -17,12 +17,14 @@ def tag_ad_slot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_app(spark: SparkSession, base: str) -> DataFrame:
-    log = T.with_app_names(events(spark, base), dictionary(spark, base, "whitespace"))
+    log = T.with_app_names(events(spark, base), dictionary(spark, base, "whitespace"),
+                           dictionary_lines(spark, base))
     return T.tag_rows(log, KEYS, [T.app_rule()])
 
 
 def tag_app_stored(spark: SparkSession, base: str) -> DataFrame:
-    log = T.with_app_names(events(spark, base), read_table(spark, base, "app_catalog"))
+    catalog = read_table(spark, base, "app_catalog")
+    log = T.with_app_names(events(spark, base), catalog, catalog)
     return T.tag_rows(log, KEYS, [T.app_rule()])
 
 
@@ -43,7 +45,8 @@ def tag_device_carrier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_keywords(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.keyword_rule()], stop_words(spark, base))
+    return T.tag_rows(events(spark, base), KEYS, [T.keyword_rule()], stop_words(spark, base),
+                      stop_word_lines(spark, base))
 
 
 def tag_region(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.numbers import jvm_double, jvm_int
+from adlens.functions.numbers import jvm_double_sql, jvm_int_sql
 from adlens.functions.text import utf16_length
 from adlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, LOG_COLUMNS, LOG_FIELD_COUNT
 
@@ -61,13 +61,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def typed_log(split: DataFrame) -> DataFrame:
     """The 85 typed log columns from split fields; extra fields are ignored."""
-    cols = []
+    exprs = []
     for i, name in enumerate(LOG_COLUMNS):
-        raw = F.get(F.col("fields"), i)
+        raw = f"get(fields, {i})"
         if name in INT_COLUMNS:
-            cols.append(jvm_int(raw).alias(name))
+            value = jvm_int_sql(raw)
         elif name in DOUBLE_COLUMNS:
-            cols.append(jvm_double(raw).alias(name))
+            value = jvm_double_sql(raw)
         else:
-            cols.append(F.coalesce(raw, F.lit("")).alias(name))
-    return split.select(*cols)
+            value = f"coalesce({raw}, '')"
+        exprs.append(f"{value} AS `{name}`")
+    return split.selectExpr(*exprs)

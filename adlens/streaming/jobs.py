@@ -17,7 +17,7 @@ from adlens.functions.log import clean_log
 from adlens.operators import tags as T
 from adlens.operators.kpi import KPI_COLUMNS, kpi_flag_columns, sum_kpis
 from adlens.operators.profiles import profile_maps
-from adlens.plans.common import dictionary, stop_words
+from adlens.plans.common import dictionary, dictionary_lines, stop_word_lines, stop_words
 from adlens.plans.profiles import DEFAULT_DAY, profile_rules
 from adlens.session import fresh_path
 from adlens.streaming.changelog import KeyedChangeLog
@@ -57,8 +57,10 @@ def region_kpi_updates(stream: DataFrame) -> DataFrame:
 def user_tag_updates(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
     keyed = (clean_log(stream).where(is_identified())
              .withColumn("user_key", primary_id()).where(F.col("user_key").isNotNull()))
-    log = T.with_app_names(keyed, dictionary(spark, base, "whitespace"))
-    rows = T.tag_rows(log, ["user_key"], profile_rules(channel=True), stop_words(spark, base))
+    log = T.with_app_names(keyed, dictionary(spark, base, "whitespace"),
+                           dictionary_lines(spark, base))
+    rows = T.tag_rows(log, ["user_key"], profile_rules(channel=True), stop_words(spark, base),
+                      stop_word_lines(spark, base))
     return rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 

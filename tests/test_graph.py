@@ -97,6 +97,7 @@ CASES = [
     (graph.identity_vertices, graph.IDENTITY_VERTEX_ROWS_SQL),
     (graph.component_attach, graph.ATTACHED_COMPONENTS_SQL),
     (graph.unified_profiles, graph.UNIFIED_PROFILE_MAPS_SQL),
+    (graph.unified_profile_store_upsert, graph.UNIFIED_PROFILE_STORE_AFTER_UPSERT_SQL),
 ]
 
 

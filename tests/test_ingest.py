@@ -34,14 +34,14 @@ def test_ingest_job_matches_duckdb(spark, job, sql, folder, sf001, odd):
 def test_int_parsing(spark):
     vals = ["abc", "1.0", "2147483648", " 1", "1 ", "+1", "-7", "", None, "１２", "-2147483648"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
-    got = [r[0] for r in df.select(jvm_int(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(jvm_int("s")).collect()]
     assert got == [0, 0, 0, 0, 0, 1, -7, 0, 0, 12, -2147483648]
 
 
 def test_double_parsing(spark):
     vals = ["1e3", "1.5d", " 1", "abc", "nan", "inf", "NaN", "Infinity", "-Infinity", "", "2.5F", ".5"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
-    got = [r[0] for r in df.select(jvm_double(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(jvm_double("s")).collect()]
     assert got[:6] == [1000.0, 1.5, 1.0, 0.0, 0.0, 0.0]
     assert math.isnan(got[6]) and got[7] == math.inf and got[8] == -math.inf
     assert got[9:] == [0.0, 2.5, 0.5]
@@ -50,7 +50,7 @@ def test_double_parsing(spark):
 def test_lenient_coordinates(spark):
     vals = [" 116.3 ", "116.3\t", "abc", "", None, "1e2", "NaN", "+3.5", "116.3x"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
-    got = [r[0] for r in df.select(lenient_decimal(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(lenient_decimal("s")).collect()]
     assert got == [116.3, 116.3, 0.0, 0.0, 0.0, 100.0, 0.0, 3.5, 0.0]
 
 
