@@ -75,12 +75,11 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = canonical_edges(edges, src, dst).checkpoint(eager=True)
+    # A round maps a star forest to itself, so the first round runs unchecked.
     for _ in range(max_rounds):
+        e = small_star(large_star(e)).checkpoint(eager=True)
         if is_star_forest(e):
             return e
-        e = small_star(large_star(e)).checkpoint(eager=True)
-    if is_star_forest(e):
-        return e
     raise ComponentsDidNotConverge(f"components did not converge in {max_rounds} rounds")
 
 

@@ -103,33 +103,43 @@ def component_attach(spark: SparkSession, base: str) -> DataFrame:
 def first_id_tag_sums(spark: SparkSession, base: str) -> DataFrame:
     """(first_id, tag, weight) summed over events, business areas included.
 
-    Tag rows are summed per (first id, tag, cell) before the area table is
-    joined, so the join sees one row per id and cell; both branches read the
-    same aggregated exchange, and the log is scanned once.
+    Tag rows and cell rows are summed per (first id, tag, cell) in one pass
+    over the log, so the area table is joined to one row per id and cell. A
+    single left join then replaces each cell row by its areas; rows without
+    a cell carry a join key that no cell has (spread by first id), so a
+    shuffled join does not pile them into one partition.
     """
     ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
                                        dictionary_lines(spark, base)))
     rows = T.tag_rows(ev, ["first_id"], _unified_rules() + [T.cell_rule()],
                       stop_words(spark, base), stop_word_lines(spark, base), with_cells=True)
     summed = rows.groupBy("first_id", "tag", "cell").agg(F.sum("weight").alias("weight"))
-    plain = summed.where(F.col("cell").isNull()).select("first_id", "tag", "weight")
-    per_cell = summed.where(F.col("cell").isNotNull()).select(
-        "first_id", F.col("cell").alias("geohash"), "weight")
+    keyed = summed.withColumn(
+        "geohash", F.coalesce(F.col("cell"), F.concat(F.lit("#"), F.col("first_id"))))
     areas = geo_plans.business_area_table(spark, base)
-    area_tags = (per_cell.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash")
-                 .select("first_id", F.explode("areas").alias("tag"), "weight"))
-    return sum_tag_weights(plain.unionByName(area_tags), key="first_id")
+    joined = keyed.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash", "left")
+    tags = F.when(F.col("cell").isNull(), F.array(F.col("tag"))).otherwise(
+        F.coalesce(F.col("areas"), F.array().cast("array<string>")))
+    return sum_tag_weights(joined.select("first_id", F.explode(tags).alias("tag"), "weight"),
+                           key="first_id")
 
 
 def unified_tag_sums(spark: SparkSession, base: str) -> DataFrame:
-    """(component, tag, weight): summed tags per component plus member ids at weight 0."""
+    """(component, tag, weight): summed tags per component plus member ids at weight 0.
+
+    Labels are joined once, to the per-id tag sums; every joined row also
+    emits its id as a weight-0 tag (repeats sum to 0), so members need no
+    second pass over the labels.
+    """
     labels = connected_components(spark, base)
     sums = first_id_tag_sums(spark, base)
-    by_component = (sums.join(labels, sums["first_id"] == labels["id"])
-                    .select(F.col("component"), "tag", "weight"))
-    members = labels.select("component", F.col("id").alias("tag"),
-                            F.lit(0).cast("long").alias("weight"))
-    return sum_tag_weights(by_component.unionByName(members), key="component")
+    joined = labels.join(sums, labels["id"] == sums["first_id"], "left")
+    entries = F.array(
+        F.struct(F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight")),
+        F.struct(F.col("tag").alias("tag"), F.col("weight").cast("long").alias("weight")))
+    rows = (joined.select("component", F.inline(entries))
+            .where(F.col("tag").isNotNull()))
+    return sum_tag_weights(rows, key="component")
 
 
 def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) -> DataFrame:
