@@ -18,7 +18,7 @@ from adlens.operators import tags as T
 from adlens.operators.kpi import KPI_COLUMNS, kpi_flag_columns, sum_kpis
 from adlens.operators.profiles import profile_maps
 from adlens.plans.common import dictionary, dictionary_lines, stop_word_lines, stop_words
-from adlens.plans.profiles import DEFAULT_DAY, profile_rules
+from adlens.plans.profiles import DEFAULT_DAY, profile_rules, serialized_profiles
 from adlens.session import fresh_path
 from adlens.streaming.changelog import KeyedChangeLog
 
@@ -35,7 +35,8 @@ def log_stream(spark: SparkSession, folder: str, pattern: str = "ad_events.parqu
             .parquet(folder))
 
 
-def run_until_caught_up(updates: DataFrame, sink: KeyedChangeLog, checkpoint: str) -> None:
+def run_until_caught_up(updates: DataFrame, sink, checkpoint: str) -> None:
+    """Process every file that has arrived, then stop; ``sink`` has ``write_batch``."""
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(sink.write_batch)
@@ -87,17 +88,52 @@ def kpi_by_region_stream(spark: SparkSession, base: str, state: str | None = Non
                                "ad_spend double, ad_cost double")
 
 
+class ProfileStoreSink:
+    """Streaming sink for user profiles.
+
+    Each micro-batch holds the new totals of the (user, tag) pairs it
+    changed. They go to an entry log; then the full profile of every changed
+    user is rendered from the entry log and written to a profile store log
+    keyed by (user_key, day). Both writes are per-epoch partitions, so a
+    replayed batch rewrites the same rows.
+    """
+
+    ENTRY_SCHEMA = "user_key string, tag string, weight long"
+    PROFILE_SCHEMA = "user_key string, day string, tags string"
+
+    def __init__(self, root: str, day: str):
+        self.entries = KeyedChangeLog(f"{root}/entries", ["user_key", "tag"])
+        self.profiles = KeyedChangeLog(f"{root}/profiles", ["user_key", "day"])
+        self.day = day
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self.entries.write_batch(batch, epoch_id)
+            spark = batch.sparkSession
+            changed = batch.select("user_key").distinct()
+            current = (self.entries.current(spark, self.ENTRY_SCHEMA)
+                       .join(changed, "user_key", "left_semi"))
+            self.profiles.write_batch(serialized_profiles(current, self.day), epoch_id)
+        finally:
+            batch.unpersist()
+
+    def current_entries(self, spark: SparkSession) -> DataFrame:
+        return self.entries.current(spark, self.ENTRY_SCHEMA)
+
+    def current_profiles(self, spark: SparkSession) -> DataFrame:
+        return self.profiles.current(spark, self.PROFILE_SCHEMA)
+
+
 def user_profiles_stream(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
                          state: str | None = None) -> DataFrame:
     """Per-user tag profiles, kept up to date as log files arrive.
 
-    The state holds one running weight per (user, tag); the change log keeps
-    the latest weight of every changed pair, and profiles are read from it.
+    The streaming state holds one running weight per (user, tag), so a user
+    holding many events is spread over many state keys. Changed profiles are
+    upserted into the profile store log; the result is read from the entries.
     """
     checkpoint, table = _paths(spark, "user_profiles_stream", state)
-    sink = KeyedChangeLog(table, ["user_key", "tag"])
+    sink = ProfileStoreSink(table, day)
     run_until_caught_up(user_tag_updates(spark, log_stream(spark, base), base), sink, checkpoint)
-    summed = sink.current(spark, "user_key string, tag string, weight long")
-    return profile_maps(summed, day)
-
-
+    return profile_maps(sink.current_entries(spark), day)

@@ -62,3 +62,13 @@ def test_stream_kpis_equal_batch_kpis(spark, sf0001):
     got = sorted(map(tuple, jobs.kpi_by_region_stream(spark, sf0001).select(*cols).collect()))
     want = sorted(map(tuple, kpi_by_region(spark, sf0001).select(*cols).collect()))
     assert got == want
+
+
+def test_stream_upserts_changed_profiles_into_store(spark, sf0001):
+    from adlens.plans.profiles import profile_serialize
+    state = fresh_path(spark, "test-profile-stream")
+    jobs.user_profiles_stream(spark, sf0001, state=state)
+    store = jobs.ProfileStoreSink(state + "/table", "20260307").current_profiles(spark)
+    got = sorted(map(tuple, store.select("user_key", "day", "tags").collect()))
+    want = sorted(map(tuple, profile_serialize(spark, sf0001).select("user_key", "day", "tags").collect()))
+    assert got == want
