@@ -113,6 +113,11 @@ def keyword_rule() -> Column:
                        ).cast(_TAG_TYPE)
 
 
+def keyword_length_ok(word: Column) -> Column:
+    """Keywords count when they are 3 to 8 UTF-16 units long."""
+    return utf16_length(word).between(KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+
+
 def business_area_rule(areas_col: str = "areas") -> Column:
     """Each business-area name of the event's cell, unprefixed."""
     areas = F.coalesce(F.col(areas_col), F.array().cast("array<string>"))
@@ -140,8 +145,7 @@ def tag_rows(df: DataFrame, keys: Sequence[str], rules: Sequence[Column],
     if not rules:
         raise ValueError("at least one tag rule is needed")
     tags = F.concat(*rules) if len(rules) > 1 else rules[0]
-    word_ok = F.col("word").isNull() | utf16_length(F.col("word")).between(
-        KEYWORD_MIN_LENGTH, KEYWORD_MAX_LENGTH)
+    word_ok = F.col("word").isNull() | keyword_length_ok(F.col("word"))
     earned = F.col("tag").isNotNull() | (F.col("cell").isNotNull() if with_cells else F.lit(False))
     rows = df.select(*keys, F.inline(tags)).where(earned & word_ok)
     if stop_words is not None:

@@ -75,22 +75,30 @@ def _event_cells(df: DataFrame) -> DataFrame:
 
 def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
     """Vertex rows: the first id carries the event's tags (weight 1) and all the
-    event's ids (weight 0); every other id gets one row with a null tag."""
+    event's ids (weight 0); every other id gets one row with a null tag.
+
+    All three kinds of row come from one array per event, so the log is
+    scanned once.
+    """
     ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
                                        dictionary_lines(spark, base)))
     areas = geo_plans.business_area_table(spark, base)
     ev = ev.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash", "left")
-    rules = _unified_rules() + [T.business_area_rule()]
-    tagged = T.tag_rows(ev, ["sessionid", "first_id"], rules, stop_words(spark, base),
-                        stop_word_lines(spark, base))
-    tagged = tagged.select("sessionid", F.col("first_id").alias("id"), "tag", "weight")
-    id_rows = ev.select("sessionid", "first_id", F.posexplode("ids").alias("pos", "id"))
-    first_id_rows = id_rows.select("sessionid", "first_id", F.col("id").alias("tag")).select(
-        "sessionid", F.col("first_id").alias("id"), "tag", F.lit(0).cast("long").alias("weight"))
-    other_rows = id_rows.where(F.col("pos") > 0).select(
-        "sessionid", "id", F.lit(None).cast("string").alias("tag"),
-        F.lit(0).cast("long").alias("weight"))
-    return tagged.unionByName(first_id_rows).unionByName(other_rows)
+    first = F.col("first_id")
+    no_text = F.lit(None).cast("string")
+    tag_entries = F.transform(
+        F.concat(*_unified_rules(), T.business_area_rule()),
+        lambda e: F.struct(first.alias("id"), e["tag"].alias("tag"), e["word"].alias("word"),
+                           F.lit(1).cast("long").alias("weight")))
+    id_tags = F.transform(F.col("ids"), lambda x: F.struct(
+        first.alias("id"), x.alias("tag"), no_text.alias("word"), F.lit(0).cast("long").alias("weight")))
+    other_ids = F.transform(F.slice(F.col("ids"), 2, F.size("ids") - 1), lambda x: F.struct(
+        x.alias("id"), no_text.alias("tag"), no_text.alias("word"), F.lit(0).cast("long").alias("weight")))
+    rows = ev.select("sessionid", F.inline(F.concat(tag_entries, id_tags, other_ids)))
+    word_ok = F.col("word").isNull() | T.keyword_length_ok(F.col("word"))
+    rows = rows.where((F.col("weight") == 0) | (F.col("tag").isNotNull() & word_ok))
+    stop = broadcast_if_small(stop_words(spark, base), bound=stop_word_lines(spark, base))
+    return rows.join(stop, "word", "left_anti").select("sessionid", "id", "tag", "weight")
 
 
 def component_attach(spark: SparkSession, base: str) -> DataFrame:
