@@ -15,18 +15,35 @@ from pyspark.sql import functions as F
 # Side tables up to this many rows are shipped to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Row counts of bound tables, keyed by their exact list of input files.
+_ROW_COUNTS: dict[tuple[str, ...], int] = {}
+
+
+def bound_rows(table: DataFrame) -> int:
+    """Row count of a stored table; repeated calls on the same files reuse it.
+
+    The key is the full list of files the scan reads, so an added or
+    replaced file (stored tables are written as new files) is counted anew.
+    """
+    files = tuple(sorted(table.inputFiles()))
+    if not files:
+        return table.count()
+    if files not in _ROW_COUNTS:
+        _ROW_COUNTS[files] = table.count()
+    return _ROW_COUNTS[files]
+
 
 def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        bound: DataFrame | list[DataFrame] | None = None) -> DataFrame:
     """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
 
-    ``bound`` is one or more tables whose total row count is at least the
-    side's (for example the unfiltered input the side is built from); when
-    given, they are counted instead of computing the side.
+    ``bound`` is one or more stored tables whose total row count is at least
+    the side's (for example the unfiltered input the side is built from);
+    when given, they are counted instead of computing the side.
     """
     if bound is None:
         n = side.limit(max_rows + 1).count()
     else:
         tables = bound if isinstance(bound, list) else [bound]
-        n = sum(t.count() for t in tables)
+        n = sum(bound_rows(t) for t in tables)
     return F.broadcast(side) if n <= max_rows else side
