@@ -23,10 +23,11 @@ from adlens.operators.profiles import profile_maps, sum_tag_weights, upsert_day
 from adlens.plans import geo as geo_plans
 from adlens.plans.common import (area_sources, dictionary, dictionary_lines, events,
                                  stop_word_lines, stop_words)
-from adlens.plans.profiles import DEFAULT_DAY, read_profile_store, serialized_profiles
+from adlens.plans.profiles import (DEFAULT_DAY, read_profile_store, serialized_profiles,
+                                   stored_profiles)
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
-from adlens.sources.tables import read_table
+from adlens.sources.tables import table_path
 
 
 def id_events(spark: SparkSession, base: str) -> DataFrame:
@@ -156,11 +157,16 @@ def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) ->
 
 
 def unified_profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
-                                 out: str | None = None) -> DataFrame:
-    """Store the day's unified profiles in the profile store; return the new store."""
+                                 out: str | None = None, store: str | None = None) -> DataFrame:
+    """Store the day's unified profiles in the profile store; return the new store.
+
+    ``store`` defaults to the ``profile_store`` table under ``base``; a missing
+    store starts empty.
+    """
     summed = unified_tag_sums(spark, base).withColumnRenamed("component", "user_key")
     batch = serialized_profiles(summed, day)
-    merged = upsert_day(read_table(spark, base, "profile_store"), batch, day)
+    merged = upsert_day(stored_profiles(spark, store or table_path(base, "profile_store")),
+                        batch, day)
     target = out or fresh_path(spark, "profile_store")
     write_parquet(merged, target, partition_by=["day"])
     return read_profile_store(spark, target)

@@ -12,8 +12,8 @@ from adlens.operators.profiles import (parse_tag_pairs, profile_maps, serialize_
 from adlens.plans import duck as _duck
 from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
 from adlens.session import fresh_path
-from adlens.sinks.files import write_parquet
-from adlens.sources.tables import read_table
+from adlens.sinks.files import read_parquet_or_empty, write_parquet
+from adlens.sources.tables import read_table, table_path
 
 DEFAULT_DAY = "20260307"
 
@@ -108,15 +108,21 @@ def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFra
                  .alias("users_estimate")))
 
 
+def stored_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """The profile store at ``path``; a store that does not exist yet is empty."""
+    return read_parquet_or_empty(spark, path, PROFILE_STORE_SCHEMA).select("user_key", "day", "tags")
+
+
 def profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, store: str | None = None) -> DataFrame:
     """Write one day's profiles into the profile store and return the new store.
 
-    The merged store goes to a new location (never over the files being read),
-    partitioned by day.
+    ``store`` defaults to the ``profile_store`` table under ``base``; a missing
+    store starts empty. The merged store goes to a new location (never over
+    the files being read), partitioned by day.
     """
     batch = serialized_profiles(user_tag_rows(spark, base), day)
-    store = read_table(spark, base, "profile_store")
+    store = stored_profiles(spark, store or table_path(base, "profile_store"))
     merged = upsert_day(store, batch, day)
     target = out or fresh_path(spark, "profile_store")
     write_parquet(merged, target, partition_by=["day"])

@@ -53,9 +53,9 @@ def tuple_line(cols: list[str]) -> F.Column:
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a stored table, or an empty one with ``schema`` when it does not exist."""
+    """Read a stored table with ``schema``, or an empty one when it does not exist."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)

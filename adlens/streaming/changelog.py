@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.sinks.files import read_parquet_or_empty
+
 EPOCH = "_epoch"
 
 
@@ -26,8 +28,9 @@ class KeyedChangeLog:
          .partitionBy(EPOCH).parquet(self.path))
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The latest row per key. ``schema`` lists the value columns' types."""
-        df = spark.read.schema(f"{schema}, {EPOCH} long").parquet(self.path)
+        """The latest row per key. ``schema`` gives every column's type, keys
+        included; a log that no batch has written yet reads as empty."""
+        df = read_parquet_or_empty(spark, self.path, f"{schema}, {EPOCH} long")
         latest = F.max_by(F.struct(*[c for c in df.columns if c not in self.keys and c != EPOCH]),
                           F.col(EPOCH))
         return (df.groupBy(*self.keys).agg(latest.alias("v"))

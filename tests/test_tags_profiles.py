@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adlens.plans import identity, profiles, tagging
-from tests.oracle import assert_same, duck_rows, duckdb_over
+from tests.oracle import assert_same, duckdb_over
 
 CASES = [
     (tagging.tag_ad_slot, tagging.AD_SLOT_TAGS_SQL),
@@ -98,3 +98,15 @@ def test_ids_on_made_up_rows(spark):
     out = df.where(is_identified()).select(primary_id().alias("k"), all_ids().alias("ids")).collect()
     assert [(r.k, r.ids) for r in out] == [
         ("AD: a", ["AD: a", "ID: f"]), (None, []), ("MCS: x ", ["MCS: x "])]
+
+
+def test_upsert_creates_a_missing_store_and_repeats_cleanly(spark, sf0001):
+    from adlens.session import fresh_path
+    missing = fresh_path(spark, "test-no-store")
+    first_out = fresh_path(spark, "test-store-v1")
+    first = profiles.profile_store_upsert(spark, sf0001, store=missing, out=first_out)
+    batch = profiles.profile_serialize(spark, sf0001)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, batch.collect()))
+    again = profiles.profile_store_upsert(spark, sf0001, store=first_out,
+                                          out=fresh_path(spark, "test-store-v2"))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
