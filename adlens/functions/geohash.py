@@ -5,6 +5,10 @@ bits, longitude first. Each coordinate's bits are the index of its cell on a
 regular grid, so the code is ``floor`` arithmetic, a Morton interleave and a
 base-32 lookup; no Python runs per row. The grid index is corrected against
 the exact cell edges so points on an edge land where bisection puts them.
+
+The expression is generated as SQL text. Intermediate values are bound to
+lambda variables (``transform(array(x), v -> ...)[0]``), so a value used
+several times appears once in the plan instead of being copied.
 """
 
 from __future__ import annotations
@@ -25,60 +29,54 @@ _SPREAD_STEPS = [
 ]
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``body`` on ``value`` bound to a lambda variable.
+def _let(value: str, var: str, body: str) -> str:
+    return f"transform(array({value}), {var} -> {body})[0]"
+
 
-    Referencing the variable many times does not copy ``value``'s expression
-    into the plan, which keeps deep arithmetic small.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
+def _double(x: float) -> str:
+    return f"{x!r}D"
 
 
-def _grid_index(value: Column, low: float, span: float, bits: int) -> Column:
+def _grid_index(value: str, low: float, span: float, bits: int, tag: str) -> str:
     cells = 1 << bits
     step = span / cells  # exact: span is a small multiple of a power of two
-
-    def from_guess(v: Column, guess: Column) -> Column:
-        edge = F.lit(low) + guess.cast("double") * F.lit(step)
-        fixed = (F.when(v < edge, guess - 1)
-                 .when(v >= edge + F.lit(step), guess + 1)
-                 .otherwise(guess))
-        return F.least(F.greatest(fixed, F.lit(0)), F.lit(cells - 1)).cast("long")
-
-    return let(value, lambda v: let(F.floor((v - F.lit(low)) / F.lit(step)).cast("long"),
-                                    lambda g: from_guess(v, g)))
+    v, g = f"gh_{tag}_v", f"gh_{tag}_g"
+    edge = f"({_double(low)} + CAST({g} AS DOUBLE) * {_double(step)})"
+    fixed = (f"CASE WHEN {v} < {edge} THEN {g} - 1 "
+             f"WHEN {v} >= {edge} + {_double(step)} THEN {g} + 1 ELSE {g} END")
+    clamped = f"least(greatest({fixed}, 0L), {cells - 1}L)"
+    guess = f"CAST(floor(({v} - {_double(low)}) / {_double(step)}) AS BIGINT)"
+    return _let(value, v, _let(guess, g, clamped))
 
 
-def _spread_step(shift: int, mask: int):
-    return lambda u: F.shiftleft(u, shift).bitwiseOR(u).bitwiseAND(F.lit(mask))
+def _spread(value: str, tag: str) -> str:
+    for i, (shift, mask) in enumerate(_SPREAD_STEPS):
+        u = f"gh_{tag}_s{i}"
+        value = _let(value, u, f"((shiftleft({u}, {shift}) | {u}) & {mask}L)")
+    return value
 
 
-def _spread(v: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        v = let(v, _spread_step(shift, mask))
-    return v
-
-
-def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
-    """Standard base-32 geohash of (lat, lon) with ``precision`` characters."""
+def geohash_sql(lat: str, lon: str, precision: int = 8) -> str:
+    """SQL text of the standard base-32 geohash of the expressions ``lat``, ``lon``."""
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
     total = 5 * precision
     lon_bits = (total + 1) // 2
     lat_bits = total // 2
-    x = _grid_index(lon, -180.0, 360.0, lon_bits)
-    y = _grid_index(lat, -90.0, 180.0, lat_bits)
+    x = _spread(_grid_index(lon, -180.0, 360.0, lon_bits, "x"), "x")
+    y = _spread(_grid_index(lat, -90.0, 180.0, lat_bits, "y"), "y")
     if lon_bits == lat_bits:
-        code = F.shiftleft(_spread(x), 1).bitwiseOR(_spread(y))
+        code = f"(shiftleft({x}, 1) | {y})"
     else:
-        code = _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
-    alphabet = F.lit(GEOHASH_ALPHABET)
-
-    def chars(c: Column) -> Column:
-        out = []
-        for i in range(precision):
-            idx = F.shiftright(c, total - 5 * (i + 1)).bitwiseAND(F.lit(31))
-            out.append(alphabet.substr((idx + 1).cast("int"), F.lit(1)))
-        return F.concat(*out)
-
-    return F.when(lat.isNotNull() & lon.isNotNull(), let(code, chars))
+        code = f"({x} | shiftleft({y}, 1))"
+    c = "gh_code"
+    chars = ", ".join(
+        f"substr('{GEOHASH_ALPHABET}', CAST((shiftright({c}, {total - 5 * (i + 1)}) & 31L) + 1 AS INT), 1)"
+        for i in range(precision))
+    return (f"CASE WHEN {lat} IS NOT NULL AND {lon} IS NOT NULL "
+            f"THEN {_let(code, c, f'concat({chars})')} END")
+
+
+def geohash(lat: str, lon: str, precision: int = 8) -> Column:
+    """Geohash of the columns named ``lat`` and ``lon`` (decimal degrees)."""
+    return F.expr(geohash_sql(f"`{lat}`", f"`{lon}`", precision))

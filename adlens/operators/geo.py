@@ -51,7 +51,7 @@ def located(log: DataFrame, box: BoundingBox = SERVICE_AREA) -> DataFrame:
 
 def with_cells(located_events: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     return located_events.withColumn(
-        "geohash", geohash(F.col("lat_value"), F.col("lon_value"), precision))
+        "geohash", geohash("lat_value", "lon_value", precision))
 
 
 def split_areas(text: Column) -> Column:

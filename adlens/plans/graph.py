@@ -70,7 +70,7 @@ def _event_cells(df: DataFrame) -> DataFrame:
                              "lat_value": lenient_decimal("lat")})
     inside = (F.col("lon_value").between(box.min_lon, box.max_lon)
               & F.col("lat_value").between(box.min_lat, box.max_lat))
-    cell = geohash(F.col("lat_value"), F.col("lon_value"), geo.CELL_PRECISION)
+    cell = geohash("lat_value", "lon_value", geo.CELL_PRECISION)
     return staged.withColumn("geohash", F.when(inside, cell)).drop("lon_value", "lat_value")
 
 

@@ -57,7 +57,7 @@ def test_geohash_known_cells(spark):
     pts = [(57.64911, 10.40744, "u4pruydq"), (39.991957, 116.310003, "wx4ew8q6"),
            (42.6, -5.6, "ezs42e44")]
     df = spark.createDataFrame([(a, b) for a, b, _ in pts], "lat double, lon double")
-    got = [r[0] for r in df.select(geohash(F.col("lat"), F.col("lon"))).collect()]
+    got = [r[0] for r in df.select(geohash("lat", "lon")).collect()]
     assert got == [c for _, _, c in pts]
 
 
@@ -69,5 +69,5 @@ def test_geohash_matches_bisection(spark, points):
     step_lon, step_lat = 360 / 2 ** 20, 180 / 2 ** 20
     points = points + [(-90 + k * step_lat, -180 + k * step_lon) for k in (1, 7, 12345, 524288)]
     df = spark.createDataFrame(points, "lat double, lon double")
-    got = [r[0] for r in df.select(geohash(F.col("lat"), F.col("lon"))).collect()]
+    got = [r[0] for r in df.select(geohash("lat", "lon")).collect()]
     assert got == [bisection_geohash(a, b) for a, b in points]
