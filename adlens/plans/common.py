@@ -22,6 +22,7 @@ def balanced(scan: DataFrame) -> DataFrame:
     inputs have far more partitions than cores and pass through unchanged.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    # The partition count comes from the planned scan; no data is read.
     if scan.rdd.getNumPartitions() < cores:
         return scan.repartition(cores)
     return scan
