@@ -99,28 +99,13 @@ def kpi_by_business_area(spark: SparkSession, base: str) -> DataFrame:
 def poi_business_area_counts(spark: SparkSession, base: str) -> DataFrame:
     """POIs per business area over accepted answers, largest first."""
     answers = geocoder.accepted_answers(read_table(spark, base, "geocode_responses"))
-    keys = answers.select(F.explode(geocoder.pois(F.col("doc"))).alias("poi")).select(
-        geocoder.poi_business_area(F.col("poi")).alias("businessarea"))
-    counts = (keys.where(~F.col("businessarea").eqNullSafe("[]"))
-              .groupBy("businessarea").agg(F.count(F.lit(1)).alias("cnt")))
-    return counts.orderBy(F.desc("cnt"), F.asc_nulls_last("businessarea"))
-
-
-# Prefix of a POI type count key: 'type' and a full-width colon (U+FF1A).
-POI_TYPE_PREFIX = "type："
+    return geocoder.business_area_poi_counts(answers)
 
 
 def poi_type_counts(spark: SparkSession, base: str) -> DataFrame:
     """Counts of each ';'-separated POI type part over accepted answers, largest first."""
     answers = geocoder.accepted_answers(read_table(spark, base, "geocode_responses"))
-    types = answers.select(F.explode(geocoder.pois(F.col("doc"))).alias("poi")).select(
-        geocoder.poi_type(F.col("poi")).alias("t"))
-    parts = (types.where(F.col("t").isNotNull() & (F.col("t") != ""))
-             .select(F.explode(F.split("t", ";", -1)).alias("part"))
-             .where(F.col("part") != ""))
-    counts = (parts.groupBy(F.concat(F.lit(POI_TYPE_PREFIX), "part").alias("type"))
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    return counts.orderBy(F.desc("cnt"), F.asc("type"))
+    return geocoder.type_part_counts(answers)
 
 
 # DuckDB statements of the same results (see adlens.plans.duck).

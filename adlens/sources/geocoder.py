@@ -77,3 +77,30 @@ def poi_type(poi: Column) -> Column:
     """The POI's type text, or null when missing or not a string."""
     t = F.variant_get(poi, "$.type", "variant")
     return F.when(_is_string(t), F.variant_get(t, "$", "string"))
+
+
+def business_area_poi_counts(answers: DataFrame) -> DataFrame:
+    """(businessarea, cnt): POIs per business area over parsed answers, largest
+    first; POIs whose area is exactly '[]' are left out, a missing area is null."""
+    keys = answers.select(F.explode(pois(F.col("doc"))).alias("poi")).select(
+        poi_business_area(F.col("poi")).alias("businessarea"))
+    counts = (keys.where(~F.col("businessarea").eqNullSafe("[]"))
+              .groupBy("businessarea").agg(F.count(F.lit(1)).alias("cnt")))
+    return counts.orderBy(F.desc("cnt"), F.asc_nulls_last("businessarea"))
+
+
+# Prefix of a POI type count key: 'type' and a full-width colon (U+FF1A).
+POI_TYPE_PREFIX = "type："
+
+
+def type_part_counts(answers: DataFrame) -> DataFrame:
+    """(type, cnt): each non-empty ';'-separated part of a POI's type, keyed as
+    'type：' + part, counted over parsed answers, largest first."""
+    types = answers.select(F.explode(pois(F.col("doc"))).alias("poi")).select(
+        poi_type(F.col("poi")).alias("t"))
+    parts = (types.where(F.col("t").isNotNull() & (F.col("t") != ""))
+             .select(F.explode(F.split("t", ";", -1)).alias("part"))
+             .where(F.col("part") != ""))
+    counts = (parts.groupBy(F.concat(F.lit(POI_TYPE_PREFIX), "part").alias("type"))
+              .agg(F.count(F.lit(1)).alias("cnt")))
+    return counts.orderBy(F.desc("cnt"), F.asc("type"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from adlens.functions.geohash import GEOHASH_ALPHABET, geohash
@@ -70,3 +71,39 @@ def test_geohash_matches_bisection(spark, points):
     df = spark.createDataFrame(points, "lat double, lon double")
     got = [r[0] for r in df.select(geohash("lat", "lon")).collect()]
     assert got == [bisection_geohash(a, b) for a, b in points]
+
+
+def _answers(spark, bodies):
+    rows = [(f"cell{i:04d}", i, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "geohash string, t int, body string").selectExpr(
+        "geohash", "timestamp_seconds(1700000000 + t) AS fetched_at", "body")
+    return df
+
+
+# Made-up geocoder answers covering the irregular shapes.
+FIXTURE_BODIES = [
+    '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},{"name":"B"}]},'
+    '"pois":[{"businessarea":"A","type":"food;cafe"},{"businessarea":[],"type":"food"}]}}',
+    '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[[]]},'
+    '"pois":[{"businessarea":"A","type":"shop"},7,{"businessarea":"B","type":"food;bar"}]}}',
+    '{"status":"0"}',
+    '{"status":"1","regeocode":{}}',
+    '{oops',
+    '<html>error</html>',
+    '{"status":1,"regeocode":{"addressComponent":{"businessAreas":[{"name":5},{"name":""},{"x":1}]}}}',
+    '{"status":"1","regeocode":{"pois":[{"type":""},{"type":3},{"businessarea":{"a":1}}]}} trailing',
+]
+
+
+def test_geocoder_rules_on_made_up_answers(spark):
+    from adlens.sources import geocoder
+    answers = geocoder.accepted_answers(_answers(spark, FIXTURE_BODIES))
+    kept = sorted(r.geohash for r in answers.collect())
+    assert kept == ["cell0000", "cell0001", "cell0006"]
+    areas = {r.geohash: r.areas for r in answers.select(
+        "geohash", geocoder.business_area_names(F.col("doc")).alias("areas")).collect()}
+    assert areas == {"cell0000": ["A", "B"], "cell0001": [], "cell0006": []}
+    ba = [tuple(r) for r in geocoder.business_area_poi_counts(answers).collect()]
+    assert ba == [("A", 2), ("B", 1)]
+    types = [tuple(r) for r in geocoder.type_part_counts(answers).collect()]
+    assert types == [("type：food", 3), ("type：bar", 1), ("type：cafe", 1), ("type：shop", 1)]

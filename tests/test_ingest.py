@@ -88,3 +88,23 @@ def test_typed_round_trip_of_stored_log(spark, sf001):
     back = typed_log(split_lines(text))
     assert log.count() > 3000
     assert log.exceptAll(back).count() == 0 and back.exceptAll(log).count() == 0
+
+
+def test_dictionary_rules_on_made_up_lines(spark):
+    from adlens.operators.dictionary import app_dictionary
+    # Made-up dictionary lines: a short line, a re-registered id, a name with a space.
+    lines = [
+        (1, "1\tNews\tcom.a\tcat\ta1\turl"),
+        (2, "2\tOld\tcom.b\tcat"),
+        (3, "3\tMail\tcom.c\tcat\ta2\turl"),
+        (4, "4\tMail Pro\tcom.c\tcat\ta2\turl"),
+        (5, ""),
+        (6, "6\tTail\tcom.d\tcat\t"),
+    ]
+    df = spark.createDataFrame(lines, "line_no long, line string")
+    tab = {r.appid: r.appname for r in app_dictionary(df, "tab").collect()}
+    assert tab == {"a1": "News", "a2": "Mail Pro", "": "Tail"}
+    ws = {r.appid: r.appname for r in app_dictionary(df, "whitespace").collect()}
+    assert ws == {"a1": "News", "a2": "Mail", "cat": "Mail", "": "Tail"}
+    dropped = {r.appid: r.appname for r in app_dictionary(df, "whitespace_drop_trailing").collect()}
+    assert dropped == {"a1": "News", "a2": "Mail", "cat": "Mail"}
