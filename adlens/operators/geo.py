@@ -69,18 +69,21 @@ def cached_areas(cache: DataFrame) -> DataFrame:
     return cache.select("geohash", areas.alias("areas"))
 
 
+def _answer_order() -> Column:
+    """Sorts the latest answer first: largest ``fetched_at``, then smallest body."""
+    return F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
+
+
 def latest_answers(accepted: DataFrame) -> DataFrame:
     """Per cell, the business-area names of its latest accepted answer.
 
-    Latest is the largest ``fetched_at``, ties going to the smallest body.
     ``min_by`` aggregates partially on each task, so a cell asked many times
     never gathers its answers in one place.
     """
-    order = F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("body").alias("b"))
-    return (accepted.select("geohash", "fetched_at", "body",
-                            business_area_names(F.col("doc")).alias("names"))
+    return (accepted.select("geohash", business_area_names(F.col("doc")).alias("names"),
+                            _answer_order().alias("o"))
             .groupBy("geohash")
-            .agg(F.min_by("names", order).alias("names")))
+            .agg(F.min_by("names", "o").alias("names")))
 
 
 def usable_cache(cache: DataFrame) -> DataFrame:
@@ -88,16 +91,25 @@ def usable_cache(cache: DataFrame) -> DataFrame:
     return cache.where(~is_blank(F.col("areas"))).select("geohash", "areas")
 
 
-def cell_areas(cache: DataFrame, latest: DataFrame) -> DataFrame:
-    """(geohash, areas array) for every cell the cache or an answer covers.
+def cell_areas(cache: DataFrame, accepted: DataFrame) -> DataFrame:
+    """(geohash, areas array) for every cell the cache or an accepted answer covers.
 
     The cache text wins when it is not null or blank; otherwise the latest
     answer's names, joined by commas, are split again like cached text.
+    Cache rows and answers are unioned and reduced in one aggregation (one
+    shuffle); ``min_by`` skips the cache rows, whose order is null.
     """
-    c = usable_cache(cache).withColumnRenamed("areas", "cached")
-    a = latest.select("geohash", F.array_join("names", ",").alias("answered"))
-    text = F.coalesce(F.col("cached"), F.col("answered"))
-    return (c.join(a, "geohash", "full_outer")
+    none = F.lit(None)
+    c = usable_cache(cache).select("geohash", F.col("areas").alias("cached"),
+                                   none.cast("array<string>").alias("names"),
+                                   none.cast("struct<t:bigint,b:string>").alias("o"))
+    a = accepted.select("geohash", none.cast("string").alias("cached"),
+                        business_area_names(F.col("doc")).alias("names"),
+                        _answer_order().alias("o"))
+    per_cell = (c.unionByName(a).groupBy("geohash")
+                .agg(F.max("cached").alias("cached"), F.min_by("names", "o").alias("names")))
+    text = F.coalesce(F.col("cached"), F.array_join("names", ","))
+    return (per_cell.where(F.col("cached").isNotNull() | F.col("names").isNotNull())
             .select("geohash", split_areas(text).alias("areas")))
 
 

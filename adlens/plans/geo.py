@@ -73,7 +73,8 @@ def geo_cache_refresh(spark: SparkSession, base: str, out: str | None = None) ->
 
 def business_area_table(spark: SparkSession, base: str) -> DataFrame:
     """(geohash, areas) from the cache, else from the latest geocoder answer."""
-    return geo.cell_areas(read_table(spark, base, "geo_cache"), latest_answers(spark, base))
+    answers = geocoder.accepted_answers(read_table(spark, base, "geocode_responses"))
+    return geo.cell_areas(read_table(spark, base, "geo_cache"), answers)
 
 
 def tag_business_area(spark: SparkSession, base: str) -> DataFrame:
