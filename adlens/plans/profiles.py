@@ -17,8 +17,15 @@ from adlens.sources.tables import read_table, table_path
 
 DEFAULT_DAY = "20260307"
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches: 2^14 HLL buckets, about 0.8% relative
+# standard error. A sketch starts as a short list and grows with the
+# cardinality it has seen, so rare tags stay small.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: str) -> F.Column:
+    """Estimated distinct non-null values of ``col`` from a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
 PROFILE_STORE_SCHEMA = "user_key string, tags string, day string"
 
@@ -88,14 +95,14 @@ def approx_audience_by_tag(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per tag from mergeable sketches.
 
     Each task sketches its own rows and only sketches cross the shuffle, so
-    a tag carried by most users costs no more than a rare one.
+    a tag carried by most users costs no more than a rare one, and a rare tag
+    costs only a few bytes.
     """
     log = T.with_app_names(keyed_events(spark, base), dictionary(spark, base, "whitespace"),
                            dictionary_lines(spark, base))
     rows = T.tag_rows(log, ["user_key"], profile_rules(channel=True), stop_words(spark, base),
                       stop_word_lines(spark, base))
-    return rows.groupBy("tag").agg(
-        F.approx_count_distinct("user_key", SKETCH_RSD).cast("double").alias("users_estimate"))
+    return rows.groupBy("tag").agg(distinct_estimate("user_key").alias("users_estimate"))
 
 
 def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFrame:
@@ -104,8 +111,7 @@ def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFra
     key = F.when(is_identified(), primary_id())
     return (log.select("provincename", "cityname", key.alias("user_key"))
             .groupBy("provincename", "cityname")
-            .agg(F.approx_count_distinct("user_key", SKETCH_RSD).cast("double")
-                 .alias("users_estimate")))
+            .agg(F.coalesce(distinct_estimate("user_key"), F.lit(0.0)).alias("users_estimate")))
 
 
 def stored_profiles(spark: SparkSession, path: str) -> DataFrame:
