@@ -9,9 +9,15 @@ from adlens.operators.dictionary import app_dictionary, stop_word_set
 from adlens.sources.tables import log_scan, read_table
 
 
-def events(spark: SparkSession, base: str) -> DataFrame:
-    """The stored ad log with nulls replaced as ingest would write them."""
-    return clean_log(balanced(log_scan(spark, base)))
+def events(spark: SparkSession, base: str, balance: bool = False) -> DataFrame:
+    """The stored ad log with nulls replaced as ingest would write them.
+
+    ``balance`` spreads an under-partitioned scan over all cores first; jobs
+    with heavy per-event work (tags, ids, geohash cells) ask for it, while
+    plain sums are cheaper without the extra shuffle.
+    """
+    scan = log_scan(spark, base)
+    return clean_log(balanced(scan) if balance else scan)
 
 
 def balanced(scan: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def located_events(spark: SparkSession, base: str) -> DataFrame:
     Coordinates are parsed from the stored text, so a null coordinate reads
     as 0 and falls outside the box either way.
     """
-    return geo.with_cells(geo.located(events(spark, base)))
+    return geo.with_cells(geo.located(events(spark, base, balance=True)))
 
 
 def filter_geo_bbox(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ from adlens.sources.tables import table_path
 
 def id_events(spark: SparkSession, base: str) -> DataFrame:
     """Identified events with at least one non-blank id, with ``ids`` and ``first_id``."""
-    return (events(spark, base).where(is_identified())
+    return (events(spark, base, balance=True).where(is_identified())
             .withColumn("ids", all_ids())
             .where(F.size("ids") > 0)
             .withColumn("first_id", F.col("ids")[0]))

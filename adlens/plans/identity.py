@@ -11,7 +11,7 @@ from adlens.plans import duck as _duck
 
 def identified_events(spark: SparkSession, base: str) -> DataFrame:
     """Events with at least one non-empty id column (nulls count as empty)."""
-    return events(spark, base).where(is_identified())
+    return events(spark, base, balance=True).where(is_identified())
 
 
 def user_primary_id(spark: SparkSession, base: str) -> DataFrame:

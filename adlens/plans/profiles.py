@@ -32,7 +32,7 @@ PROFILE_STORE_SCHEMA = "user_key string, tags string, day string"
 
 def keyed_events(spark: SparkSession, base: str) -> DataFrame:
     """Identified events with a non-null primary ``user_key``."""
-    return (events(spark, base).where(is_identified())
+    return (events(spark, base, balance=True).where(is_identified())
             .withColumn("user_key", primary_id())
             .where(F.col("user_key").isNotNull()))
 
@@ -107,7 +107,7 @@ def approx_audience_by_tag(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per province and city; unidentified rows add 0."""
-    log = events(spark, base)
+    log = events(spark, base, balance=True)
     key = F.when(is_identified(), primary_id())
     return (log.select("provincename", "cityname", key.alias("user_key"))
             .groupBy("provincename", "cityname")

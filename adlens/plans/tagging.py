@@ -13,44 +13,44 @@ KEYS = ["sessionid"]
 
 
 def tag_ad_slot(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.ad_slot_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.ad_slot_rule()])
 
 
 def tag_app(spark: SparkSession, base: str) -> DataFrame:
-    log = T.with_app_names(events(spark, base), dictionary(spark, base, "whitespace"),
+    log = T.with_app_names(events(spark, base, balance=True), dictionary(spark, base, "whitespace"),
                            dictionary_lines(spark, base))
     return T.tag_rows(log, KEYS, [T.app_rule()])
 
 
 def tag_app_stored(spark: SparkSession, base: str) -> DataFrame:
     catalog = read_table(spark, base, "app_catalog")
-    log = T.with_app_names(events(spark, base), catalog, catalog)
+    log = T.with_app_names(events(spark, base, balance=True), catalog, catalog)
     return T.tag_rows(log, KEYS, [T.app_rule()])
 
 
 def tag_channel(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.channel_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.channel_rule()])
 
 
 def tag_device_os(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.device_os_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.device_os_rule()])
 
 
 def tag_device_network(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.device_network_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.device_network_rule()])
 
 
 def tag_device_carrier(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.device_carrier_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.device_carrier_rule()])
 
 
 def tag_keywords(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.keyword_rule()], stop_words(spark, base),
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.keyword_rule()], stop_words(spark, base),
                       stop_word_lines(spark, base))
 
 
 def tag_region(spark: SparkSession, base: str) -> DataFrame:
-    return T.tag_rows(events(spark, base), KEYS, [T.region_rule()])
+    return T.tag_rows(events(spark, base, balance=True), KEYS, [T.region_rule()])
 
 
 def tag_custom(spark: SparkSession, base: str, rules: list | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def tag_custom(spark: SparkSession, base: str, rules: list | None = None) -> Dat
     if rules is None:
         rules = [T.ad_slot_rule(), T.channel_rule(), T.device_os_rule(),
                  T.device_network_rule(), T.device_carrier_rule(), T.region_rule()]
-    return T.tag_rows(events(spark, base), KEYS, rules)
+    return T.tag_rows(events(spark, base, balance=True), KEYS, rules)
 
 
 # DuckDB statements of the same results (see adlens.plans.duck).
