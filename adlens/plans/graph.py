@@ -25,7 +25,7 @@ from adlens.plans.common import (area_sources, dictionary, dictionary_lines, eve
                                  stop_word_lines, stop_words)
 from adlens.plans.profiles import (DEFAULT_DAY, read_profile_store, serialized_profiles,
                                    stored_profiles)
-from adlens.session import fresh_path
+from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sinks.files import write_parquet
 from adlens.sources.tables import table_path
 
@@ -45,13 +45,16 @@ def identity_edges(spark: SparkSession, base: str) -> DataFrame:
             .distinct())
 
 
-def _vertex_ids(spark: SparkSession, base: str) -> DataFrame:
-    return id_events(spark, base).select(F.explode("ids").alias("id"))
-
-
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
-    """Each device id with its component, named by the component's smallest id."""
-    return components_of(_vertex_ids(spark, base), identity_edges(spark, base))
+    """Each device id with its component, named by the component's smallest id.
+
+    The distinct edges are checkpointed once; since every id is the ``dst`` of
+    an edge from its event's first id (the first id with itself), they also
+    give the vertex set, and the log is scanned once.
+    """
+    ensure_checkpoint_dir(spark)
+    edges = identity_edges(spark, base).checkpoint(eager=True)
+    return components_of(edges.select(F.col("dst").alias("id")), edges)
 
 
 def component_members(spark: SparkSession, base: str) -> DataFrame:
