@@ -44,3 +44,17 @@ def test_partition_values_round_trip(spark):
         F.coalesce("provincename", F.lit("")).alias("provincename"),
         F.coalesce("cityname", F.lit("")).alias("cityname"), "cnt")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_kpi_table_columns_bind_by_name(spark):
+    from adlens.operators.kpi import KPI_COLUMNS
+    from adlens.sinks.jdbc import kpi_table_rows
+    values = dict(zip(KPI_COLUMNS, [10, 9, 8, 7, 6, 5, 4, 3.5, 2.5]))
+    df = spark.createDataFrame([("P", "C", *values.values())],
+                               "provincename string, cityname string, " + ", ".join(
+                                   f"{k} {'double' if k in ('ad_spend', 'ad_cost') else 'bigint'}"
+                                   for k in KPI_COLUMNS))
+    row = kpi_table_rows(df, ["provincename", "cityname"]).collect()[0].asDict()
+    assert row == {"provincename": "P", "cityname": "C", "requestcnt": 10.0, "iseffecnt": 9.0,
+                   "adrequest": 8.0, "isbillingcnt": 5.0, "successbid": 4.0, "showcnt": 7.0,
+                   "clickcnt": 6.0, "adcost": 3.5, "adpay": 2.5}
