@@ -17,6 +17,8 @@ from adlens.sources.tables import read_table, table_path
 
 DEFAULT_DAY = "20260307"
 
+PROFILE_STORE_SCHEMA = "user_key string, tags string, day string"
+
 # Size of the distinct-count sketches: 2^14 HLL buckets, about 0.8% relative
 # standard error. A sketch starts as a short list and grows with the
 # cardinality it has seen, so rare tags stay small.
@@ -27,8 +29,6 @@ def distinct_estimate(col: str) -> F.Column:
     """Estimated distinct non-null values of ``col`` from a mergeable HLL sketch."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
-PROFILE_STORE_SCHEMA = "user_key string, tags string, day string"
-
 
 def keyed_events(spark: SparkSession, base: str) -> DataFrame:
     """Identified events with a non-null primary ``user_key``."""
@@ -38,6 +38,8 @@ def keyed_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_rules(channel: bool = True) -> list:
+    """The tag rules of a user profile: ad slot, app, channel (optional), keywords,
+    the three device rules and region."""
     rules = [T.ad_slot_rule(), T.app_rule()]
     if channel:
         rules.append(T.channel_rule())
