@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.dictionary import upsert_dictionary
 from adlens.plans import duck as _duck
+from adlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, LOG_COLUMNS
 from adlens.plans.common import balanced, dictionary, stop_words
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
@@ -90,3 +91,29 @@ STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL
 APP_CATALOG_AFTER_UPSERT_SQL = f"""WITH n AS ({_TAB_DICT})
 SELECT appid, appname FROM app_catalog WHERE appid NOT IN (SELECT appid FROM n)
 UNION ALL SELECT appid, appname FROM n"""
+
+
+def _duck_int(field: str) -> str:
+    t = f"translate({field}, '０１２３４５６７８９', '0123456789')"
+    return f"coalesce(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END, 0)"
+
+
+def _duck_double(field: str) -> str:
+    t = f"regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    grammar = "[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)"
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '{grammar}') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[dDfF]$', '') AS DOUBLE) END, 0.0)")
+
+
+def _typed_column(i: int, name: str) -> str:
+    field = f"fields[{i + 1}]"
+    if name in INT_COLUMNS:
+        return f"{_duck_int(field)} AS \"{name}\""
+    if name in DOUBLE_COLUMNS:
+        return f"{_duck_double(field)} AS \"{name}\""
+    return f"coalesce({field}, '') AS \"{name}\""
+
+
+TYPED_LOG_FROM_LINES_SQL = (
+    f"SELECT {', '.join(_typed_column(i, c) for i, c in enumerate(LOG_COLUMNS))}\n"
+    f"FROM ({SPLIT_LOG_LINES_SQL})")

@@ -17,6 +17,7 @@ from tests.oracle import assert_same, duckdb_over
 CASES = [
     (ingest.log_split_lines, ingest.SPLIT_LOG_LINES_SQL),
     (ingest.log_rejected_lines, ingest.REJECTED_LOG_LINES_SQL),
+    (ingest.log_to_parquet, ingest.TYPED_LOG_FROM_LINES_SQL),
     (ingest.app_dict_load, ingest.APP_DICTIONARY_SQL),
     (ingest.app_dict_load_tab, ingest.APP_DICTIONARY_TAB_SQL),
     (ingest.stopwords_load, ingest.STOP_WORD_SET_SQL),
