@@ -109,3 +109,59 @@ def test_dictionary_rules_on_made_up_lines(spark):
     assert ws == {"a1": "News", "a2": "Mail", "cat": "Mail", "": "Tail"}
     dropped = {r.appid: r.appname for r in app_dictionary(df, "whitespace_drop_trailing").collect()}
     assert dropped == {"a1": "News", "a2": "Mail", "cat": "Mail"}
+
+
+def _python_lenient(s):
+    import re
+    if s is None:
+        return 0.0
+    t = s.strip("".join(chr(c) for c in range(0x21)))
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return 0.0
+
+
+def test_lenient_decimal_matches_a_plain_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up coordinate text from a number-like alphabet, spaces and tabs included.
+    text = st.text(alphabet="0123456789.+-eE \t\n　ax", max_size=8)
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(text, min_size=300, max_size=300))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r[0] for r in df.select(lenient_decimal("s")).collect()]
+        assert got == [_python_lenient(v) for v in values]
+
+    check()
+
+
+def _python_jvm_int(s):
+    import re
+    if s is None:
+        return 0
+    t = s.translate(str.maketrans("０１２３４５６７８９", "0123456789"))
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return 0
+    v = int(t)
+    return v if -2**31 <= v < 2**31 else 0
+
+
+def test_jvm_int_matches_a_plain_python_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up integer text: digits, full-width digits, signs, spaces, junk and long runs.
+    text = st.text(alphabet="0123456789+- １２x.", max_size=12)
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(text, min_size=300, max_size=300))
+    def check(values):
+        values = values + ["2147483647", "2147483648", "-2147483648", "-2147483649", "+0"]
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = [r[0] for r in df.select(jvm_int("s")).collect()]
+        assert got == [_python_jvm_int(v) for v in values]
+
+    check()
