@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 
 from adlens.operators.kpi import region_counts
 from adlens.functions.log import clean_log
@@ -49,10 +51,12 @@ def test_replayed_batch_is_written_once(spark):
     assert got == [("a", 5), ("b", 2)]
 
 
-def test_stream_profiles_equal_batch_profiles(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_profiles_equal_batch_profiles(spark, folder, sf0001, odd):
     from adlens.plans.profiles import user_profiles
-    got = {r.user_key: dict(r.tags) for r in jobs.user_profiles_stream(spark, sf0001).collect()}
-    want = {r.user_key: dict(r.tags) for r in user_profiles(spark, sf0001).collect()}
+    base = sf0001 if folder == "sf0.001" else odd
+    got = {r.user_key: dict(r.tags) for r in jobs.user_profiles_stream(spark, base).collect()}
+    want = {r.user_key: dict(r.tags) for r in user_profiles(spark, base).collect()}
     assert got == want and len(got) > 50
 
 
