@@ -61,7 +61,7 @@ def duck_rows(con, sql, columns, digits=6):
     return rows_of(recs, columns, digits)
 
 
-def assert_same(df, con, sql, digits=6, order_matters=False):
+def assert_same(df, con, sql, digits=6):
     got, cols = spark_rows(df, digits)
     want = duck_rows(con, sql, cols, digits)
     if got != want:

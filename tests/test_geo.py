@@ -107,3 +107,12 @@ def test_geocoder_rules_on_made_up_answers(spark):
     assert ba == [("A", 2), ("B", 1)]
     types = [tuple(r) for r in geocoder.type_part_counts(answers).collect()]
     assert types == [("type：food", 3), ("type：bar", 1), ("type：cafe", 1), ("type：shop", 1)]
+
+
+def test_poi_counts_come_largest_first(spark, sf001):
+    rows = [tuple(r) for r in geo.poi_business_area_counts(spark, sf001).collect()]
+    keyed = [(-cnt, key is None, key or "") for key, cnt in rows]
+    assert keyed == sorted(keyed)
+    rows = [tuple(r) for r in geo.poi_type_counts(spark, sf001).collect()]
+    keyed = [(-cnt, key.encode("utf-8")) for key, cnt in rows]
+    assert keyed == sorted(keyed)
