@@ -30,6 +30,7 @@ Repeated rows get equal scores; other columns pass through untouched.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,10 +46,12 @@ from adlens.llm.texts import char_blocks, labelled_sample, lower_letters, spread
 from adlens.session import ensure_checkpoint_dir
 
 LETTERS = 32
-GAP_PENALTY = 0.5
+GAP_PENALTY = 0.7
 # Places of the other three letters of a subsequence, at most two of them skipped over.
 SHAPES = [s for s in combinations(range(1, 6), 3)]
 LONGEST = 32
+# What a misjudged word costs the support vector machine, times the root of its count.
+COST = 10.0
 DIGITS = dict(zip("013457", "oieast"))
 
 
@@ -216,12 +219,19 @@ def constant_model(ones: float, rows: float) -> ToxicityModel:
     return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
 
-def training_words(rows: DataFrame, toxic: int, clean: int, max_words: int) -> tuple[list[str], list[str]]:
-    """Words tied to the toxic label, strongest first, and words of clean documents."""
-    words = (rows.select("label", F.explode(F.array_distinct(F.filter(
-        F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1))).alias("word"))
-        .groupBy("word").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
-        .checkpoint())
+def training_words(rows: DataFrame, toxic: int, clean: int,
+                   max_words: int) -> tuple[dict[str, int], dict[str, int]]:
+    """Words tied to the toxic label, strongest first, and words of clean documents.
+
+    A word counts once for each distinct word before it, so copies of a
+    document add no evidence. Each word comes with that count.
+    """
+    split = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    pairs = rows.select("label", split.alias("words")).select("label", F.explode(F.array_distinct(F.arrays_zip(
+        F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))).alias("pair"))
+    words = (pairs.where("pair.word is not null").groupBy("pair").agg(F.max("label").alias("t"), F.min("label").alias("c"))
+             .groupBy("pair.word").agg(F.sum("t").alias("t"), F.sum(1 - F.col("c")).alias("c"))
+             .checkpoint())
 
     def part(seen: F.Column, share: F.Column) -> F.Column:
         return F.when(seen > 0, seen * F.log(seen / share)).otherwise(0.0)
@@ -229,16 +239,18 @@ def training_words(rows: DataFrame, toxic: int, clean: int, max_words: int) -> t
     every = toxic + clean
     both = F.col("t") + F.col("c")
     ratio = 2 * (part(F.col("t"), both * toxic / every) + part(F.col("c"), both * clean / every))
+    # High enough that chance passes about one of all the words tested.
+    bound = 2 * math.log(max(2, words.count())) + 2
     tied = (words.where(F.col("t") / toxic > 4 * F.col("c") / clean).withColumn("ratio", ratio)
-            .where("ratio > 15").orderBy(F.desc("ratio"), "word").limit(max_words // 8))
+            .where(F.col("ratio") > bound).orderBy(F.desc("ratio"), "word").limit(max_words // 8))
     others = words.where("c > 0").orderBy(F.desc("c"), "word").limit(max_words // 4).unionByName(
         words.where("c > 0").orderBy(spread("word", "clean"), "word").limit(max_words // 2))
-    positive = [r["word"] for r in tied.collect()]
-    return positive, sorted({r["word"] for r in others.collect()} - set(positive))
+    positive = {r["word"]: r["t"] for r in tied.collect()}
+    return positive, {r["word"]: r["c"] for r in others.collect() if r["word"] not in positive}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 8000,
-                 max_words: int = 8000, marks: int = 96) -> ToxicityModel:
+                 max_words: int = 8000, marks: int = 192) -> ToxicityModel:
     """Learn from ``labels`` (doc_id and a 0/1 label) and the sentences of ``docs``.
 
     About ``max_rows`` labelled documents are used, half of each label where
@@ -252,9 +264,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return constant_model(toxic, toxic + clean)
-    positive, negative = training_words(rows, toxic, clean, max_words)
-    if not positive:
+    tied, others = training_words(rows, toxic, clean, max_words)
+    if not tied:
         return constant_model(toxic, toxic + clean)
+    positive, negative = list(tied), list(others)
     words = positive + negative
     # Landmarks: the strongest toxic words, and clean words spread over the rest.
     half = marks // 2
@@ -266,7 +279,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     features = kernel(kernel_rows(words), len(words), marks_, len(chosen)) @ whiten
     signs = np.where(np.arange(len(words)) < len(positive), 1.0, -1.0)
-    costs = np.where(signs > 0, 10.0 * max(1.0, len(negative) / len(positive) / 10), 10.0)
+    costs = COST * np.sqrt(np.array([*tied.values(), *others.values()], float))
     weights, bias = fit_machine(features, signs, costs)
     table = np.zeros(LETTERS ** 4, np.float32)
     np.add.at(table, marks_[1].astype(np.int64), marks_[2] * (whiten @ weights)[marks_[0].astype(np.int64)])
