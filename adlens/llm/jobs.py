@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adlens.llm.decontaminate import add_matches
 from adlens.llm.language_id import fit_languages
 from adlens.llm.line_dedup import remove_repeats
+from adlens.llm.neighbours import nearest
 from adlens.llm.packing import pack_documents
 from adlens.llm.quality_rules import fit_rules
 from adlens.llm.sharding import place_records
@@ -100,3 +101,8 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's token pieces, packed into sequences of at most 4096 tokens."""
     return pack_documents(read_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every 20th vector."""
+    return nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.texts import ROW_KEYS, row_keys, row_rank
+from adlens.llm.texts import ROW_KEYS, row_keys, row_rank, whole_groups
 from adlens.operators.graph import star_edges
 from adlens.session import fresh_path
 
@@ -129,22 +129,11 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         search = None
-        kept = [np.zeros(0, np.int64)] * 3
-        for batch in with_end(batches):
-            if batch is not None:
-                kept = [np.concatenate([k, c.to_numpy()]) for k, c in zip(kept, batch.columns)]
-            prints_, choice, key = kept
-            if not len(key):
-                continue
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (choice[1:] != choice[:-1])])
-            first = np.flatnonzero(new)
-            end = len(key) if batch is None else first[-1]  # the last list may go on in the next batch
-            kept = [k[end:] for k in kept]
-            if not end:
-                continue
-            first = first[first < end]
-            sizes = np.diff(np.append(first, end))
-            values = prints_[:end].view(np.uint64)
+        for table in whole_groups(batches, "choice", "bytes"):
+            values, choice, key = (c.to_numpy() for c in table.columns)
+            values = values.view(np.uint64)
+            first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (choice[1:] != choice[:-1])]))
+            sizes = np.diff(np.append(first, len(key)))
             number, size = np.repeat(np.arange(len(first)), sizes), np.repeat(sizes, sizes)
             short = (size > 1) & (size <= SMALL_LIST)
             found = [close_pairs(values[short], number[short], max_bits)]
@@ -158,12 +147,6 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return index.select("fingerprint", "choice", "bytes").mapInArrow(compare, "src long, dst long").distinct()
 
 
-def with_end(batches: Iterator) -> Iterator:
-    """The batches, then None."""
-    yield from batches
-    yield None
-
-
 def groups(prints: DataFrame, rank: Column, max_bits: int = 3) -> DataFrame:
     """``prints`` with column ``first``: the least ``rank`` in each row's near-duplicate group.
 

@@ -90,3 +90,24 @@ def row_keys() -> list[Column]:
 def row_rank(*more: str) -> Column:
     """Sorts rows by id, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), *more)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that rows with equal keys are never split."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held else table
+        new = np.zeros(len(table), bool)
+        new[0] = True
+        for key in keys:
+            values = table[key].to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        last = int(np.flatnonzero(new)[-1])
+        if last:
+            yield table.slice(0, last)
+        held = table.slice(last)
+    if held:
+        yield held
