@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the passages that an earlier document holds."""
-    return drop_repeats(docs)
+    cut = drop_repeats(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
