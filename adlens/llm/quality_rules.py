@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -30,29 +31,38 @@ from adlens.session import ensure_checkpoint_dir
 Rule = dict[str, tuple[float, float]]
 
 
-def statistics(text: Column | str = "text") -> dict[str, Column]:
-    """The statistics that rules may use, by name, as expressions over a text."""
+STATISTICS = ["length", "capitals", "symbols", "digits", "word_length", "distinct_words", "distinct_lines",
+              "words_per_line", "full_stops", "short_words"]
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def statistics(text: Column | str = "text") -> Column:
+    """The statistics that rules may use, as one struct over a text."""
     t = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    words = F.split(F.trim(t), r"\s+")
-    lines = F.split(t, "\n")
-    chars = F.greatest(F.length(t), F.lit(1))
-    n_words = F.greatest(F.size(words), F.lit(1))
-
-    def per_char(pattern: str) -> Column:
-        return F.regexp_count(t, F.lit(pattern)) / chars
-
-    return {
-        "length": F.log1p(F.length(t).cast("double")),
-        "capitals": per_char(r"\p{Lu}"),
-        "symbols": per_char(r"[^\p{L}\p{N}\s]"),
-        "digits": per_char(r"\p{N}"),
-        "word_length": chars / n_words,
-        "distinct_words": F.size(F.array_distinct(words)) / n_words,
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "words_per_line": F.log1p(n_words / F.size(lines)),
-        "full_stops": (F.length(t) - F.length(F.translate(t, ".", ""))) / n_words,
-        "short_words": F.regexp_count(t, F.lit(r"(?<!\S)\S{1,3}(?!\S)")) / n_words,
-    }
+
+    def count(parts: Column) -> Column:
+        t, words, lines = parts["text"], parts["words"], parts["lines"]
+        chars = F.greatest(F.length(t), F.lit(1))
+        values = [
+            F.log1p(F.length(t).cast("double")),
+            1 - F.length(F.regexp_replace(t, r"\p{Lu}+", "")) / chars,
+            F.length(F.regexp_replace(t, r"[\p{L}\p{N}\s]+", "")) / chars,
+            1 - F.length(F.regexp_replace(t, r"\p{N}+", "")) / chars,
+            chars / F.size(words),
+            F.size(F.array_distinct(words)) / F.size(words),
+            F.size(F.array_distinct(lines)) / F.size(lines),
+            F.log1p(F.size(words) / F.size(lines)),
+            (F.length(t) - F.length(F.translate(t, ".", ""))) / F.size(words),
+            F.size(F.filter(words, lambda w: F.length(w) <= 3)) / F.size(words),
+        ]
+        return F.struct(*[v.cast("double").alias(n) for n, v in zip(STATISTICS, values)])
+
+    return bind(F.struct(t.alias("text"), F.split(F.trim(t), r"\s+").alias("words"),
+                         F.split(t, "\n").alias("lines")), count)
 
 
 @dataclass
@@ -64,15 +74,13 @@ class RuleEnsemble:
 
     def add_score(self, docs: DataFrame, name: str, text: str = "text") -> DataFrame:
         """``docs`` with the probability of label 1 in column ``name``."""
-        used = {s for rule, _ in self.rules for s in rule}
-        stats = F.struct(*[c.cast("double").alias(s) for s, c in statistics(text).items() if s in used]
-                         or [F.lit(0.0).alias("none")])
-        packed = f"{name}__statistics"
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + F.when(matches(rule, lambda s: F.col(packed)[s]), F.lit(weight)).otherwise(0.0)
-        return (docs.withColumn(packed, stats)
-                .withColumn(name, 1.0 / (1.0 + F.exp(-total))).drop(packed))
+        def odds(stats: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule, weight in self.rules:
+                total = total + F.when(matches(rule, lambda s: stats[s]), F.lit(weight)).otherwise(0.0)
+            return total
+
+        return docs.withColumn(name, 1.0 / (1.0 + F.exp(-bind(statistics(text), odds))))
 
 
 def matches(rule: Rule, column) -> Column:
@@ -113,13 +121,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20
     where there are enough; weights restore the true shares.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    stats = statistics()
-    names = list(stats)
     drawn = labelled_sample(labels, label, max_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-            .select(F.col("label").cast("double").alias("label"), "weight",
-                    *[c.cast("double").alias(n) for n, c in stats.items()])
-            .checkpoint())
+            .select(F.col("label").cast("double").alias("label"), "weight", statistics().alias("stats"))
+            .select("label", "weight", "stats.*").checkpoint())
     shares = {r["label"]: r["w"] for r in rows.groupBy("label").agg(F.sum("weight").alias("w")).collect()}
     if len(shares) < 2:
         ones, every = shares.get(1.0, 0.0) + 0.5, sum(shares.values()) + 1.0
@@ -127,8 +132,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 20
     forest = RandomForestClassifier(
         labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7,
         featureSubsetStrategy="onethird", subsamplingRate=0.7, minInstancesPerNode=5,
-    ).fit(rows.withColumn("features", array_to_vector(F.array(*names))))
-    rules = tree_rules(forest.toDebugString, names)
+    ).fit(rows.withColumn("features", array_to_vector(F.array(*STATISTICS))))
+    rules = tree_rules(forest.toDebugString, STATISTICS)
     if not rules:
         return RuleEnsemble(math.log(shares[1.0] / shares[0.0]))
     held = F.array(*[matches(r, F.col).cast("double") for r in rules])
