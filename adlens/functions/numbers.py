@@ -17,12 +17,12 @@ _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 _ASCII_DIGITS = "0123456789"
 
 # Patterns as they appear inside SQL string literals (backslashes doubled).
-_TRIM = r"'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
-_INT_GRAMMAR = r"'^[+-]?[0-9]+$'"
-_DECIMAL_GRAMMAR = r"'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_TRIM = r"'^[\\x00-\\x20]+|[\\x00-\\x20]+\\z'"
+_INT_GRAMMAR = r"'^[+-]?[0-9]+\\z'"
+_DECIMAL_GRAMMAR = r"'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z'"
 # Double.parseDouble additionally takes NaN, Infinity and a d/f type suffix.
 _JVM_DOUBLE_GRAMMAR = (r"'^[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)"
-                       r"([eE][+-]?[0-9]+)?[dDfF]?)$'")
+                       r"([eE][+-]?[0-9]+)?[dDfF]?)\\z'")
 
 
 def jvm_trim_sql(expr: str) -> str:
@@ -42,7 +42,7 @@ def jvm_int_sql(expr: str) -> str:
 
 def jvm_double_sql(expr: str) -> str:
     t = jvm_trim_sql(expr)
-    body = f"regexp_replace({t}, '[dDfF]$', '')"
+    body = f"regexp_replace({t}, '[dDfF]\\\\z', '')"
     return (f"coalesce(CASE WHEN {t} rlike {_JVM_DOUBLE_GRAMMAR} "
             f"THEN try_cast({body} AS DOUBLE) END, 0.0D)")
 

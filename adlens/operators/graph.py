@@ -37,6 +37,18 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
             .select(a.alias("a"), b.alias("b")).distinct())
 
 
+def join_hubs(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key``, where ``one`` has a single row per key and ``many`` may have a hub.
+
+    ``one`` often ends in an aggregation by the key, whose partitions Spark would
+    reuse; it can't split a hub then. A second key, derived from the first,
+    makes both sides shuffle for the join, so adaptive execution can.
+    """
+    part = "hub__part"
+    return (many.withColumn(part, F.hash(key)).join(one.withColumn(part, F.hash(key)), [key, part], how)
+            .drop(part))
+
+
 def large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of each node to the node's smallest neighbour.
 
@@ -46,14 +58,14 @@ def large_star(e: DataFrame) -> DataFrame:
     sym = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(m, "u")
+    return (join_hubs(sym.where(F.col("v") > F.col("u")), m, "u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def small_star(e: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     m = e.groupBy("a").agg(F.min("b").alias("m"))
-    leaves = (e.join(m, "a").where(F.col("b") != F.col("m"))
+    leaves = (join_hubs(e, m, "a").where(F.col("b") != F.col("m"))
               .select(F.col("b").alias("a"), F.col("m").alias("b")))
     centre = m.select(F.col("a"), F.col("m").alias("b"))
     return leaves.unionByName(centre).distinct()

@@ -1,10 +1,9 @@
 """Joins against side tables whose size is checked before broadcasting.
 
-A side table is broadcast only after a row count proves it small. The count
-can be taken on a cheaper table that bounds it: the raw input it is derived
-from, whose row count Spark reads from Parquet metadata without scanning
-data. Beyond the bound the plain shuffle join runs, and adaptive execution
-still switches to a broadcast or splits skewed partitions from runtime sizes.
+A side table is broadcast only when the files it comes from are small. Spark
+knows their bytes without reading them. Beyond the bound the plain shuffle
+join runs, and adaptive execution still switches to a broadcast or splits
+skewed partitions from runtime sizes.
 """
 
 from __future__ import annotations
@@ -12,38 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Side tables up to this many rows are shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Side tables from up to this many bytes of input are shipped to every task.
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
-# Row counts of bound tables, keyed by their exact list of input files.
-_ROW_COUNTS: dict[tuple[str, ...], int] = {}
 
+def planned_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size; for a stored table, that of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-def bound_rows(table: DataFrame) -> int:
-    """Row count of a stored table; repeated calls on the same files reuse it.
 
-    The key is the full list of files the scan reads, so an added or
-    replaced file (stored tables are written as new files) is counted anew.
-    """
-    files = tuple(sorted(table.inputFiles()))
-    if not files:
-        return table.count()
-    if files not in _ROW_COUNTS:
-        _ROW_COUNTS[files] = table.count()
-    return _ROW_COUNTS[files]
-
-
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+def broadcast_if_small(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
                        bound: DataFrame | list[DataFrame] | None = None) -> DataFrame:
-    """Mark ``side`` for broadcast when it holds at most ``max_rows`` rows.
+    """Mark ``side`` for broadcast when its input holds at most ``max_bytes``.
 
-    ``bound`` is one or more stored tables whose total row count is at least
-    the side's (for example the unfiltered input the side is built from);
-    when given, they are counted instead of computing the side.
+    ``bound`` is one or more stored tables that ``side`` is built from; without
+    it, the side's own estimate counts.
     """
-    if bound is None:
-        n = side.limit(max_rows + 1).count()
-    else:
-        tables = bound if isinstance(bound, list) else [bound]
-        n = sum(bound_rows(t) for t in tables)
-    return F.broadcast(side) if n <= max_rows else side
+    tables = bound if isinstance(bound, list) else [bound or side]
+    return F.broadcast(side) if sum(map(planned_bytes, tables)) <= max_bytes else side

@@ -46,13 +46,10 @@ def parse_tag_pairs(df: DataFrame, keys: list[str]) -> DataFrame:
     unpaired piece, are skipped.
     """
     pieces = F.split(F.col("tags"), ",", -1)
-    n = F.size(pieces)
-    starts = F.when(n >= 2, F.sequence(F.lit(0), n - 2, F.lit(2))).otherwise(
-        F.array().cast("array<int>"))
-    pairs = F.transform(starts, lambda i: F.struct(F.get(pieces, i).alias("tag"),
-                                                   F.get(pieces, i + 1).alias("w")))
+    pairs = F.arrays_zip(F.filter(pieces, lambda _, i: i % 2 == 0).alias("tag"),
+                         F.filter(pieces, lambda _, i: i % 2 == 1).alias("w"))
     return (df.select(*keys, F.inline(pairs))
-            .where(F.col("w").rlike(r"^[+-]?[0-9]+$"))
+            .where(F.col("w").rlike(r"^[+-]?[0-9]+\z"))
             .select(*keys, "tag", F.col("w").try_cast("long").alias("weight"))
             .where(F.col("weight").isNotNull()))
 

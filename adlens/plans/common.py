@@ -9,33 +9,13 @@ from adlens.operators.dictionary import app_dictionary, stop_word_set
 from adlens.sources.tables import log_scan, read_table
 
 
-def events(spark: SparkSession, base: str, balance: bool = False) -> DataFrame:
-    """The stored ad log with nulls replaced as ingest would write them.
-
-    ``balance`` spreads an under-partitioned scan over all cores first; jobs
-    with heavy per-event work (tags, ids, geohash cells) ask for it, while
-    plain sums are cheaper without the extra shuffle.
-    """
-    scan = log_scan(spark, base)
-    return clean_log(balanced(scan) if balance else scan)
-
-
-def balanced(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    Parquet is split at row groups, so a small log stored in one row group is
-    read by one task and every per-event expression would run there. Large
-    inputs have far more partitions than cores and pass through unchanged.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    # The partition count comes from the planned scan; no data is read.
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+def events(spark: SparkSession, base: str) -> DataFrame:
+    """The stored ad log with nulls replaced as ingest would write them."""
+    return clean_log(log_scan(spark, base))
 
 
 def dictionary_lines(spark: SparkSession, base: str) -> DataFrame:
-    """The raw dictionary file; its row count bounds every dictionary built from it."""
+    """The raw dictionary file; its size bounds every dictionary built from it."""
     return read_table(spark, base, "app_dict_lines")
 
 

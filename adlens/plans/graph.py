@@ -18,6 +18,7 @@ from adlens.operators import geo
 from adlens.operators import tags as T
 from adlens.operators.graph import component_members as members_of
 from adlens.operators.graph import connected_components as components_of
+from adlens.operators.graph import join_hubs
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.profiles import profile_maps, sum_tag_weights, upsert_day
 from adlens.plans import geo as geo_plans
@@ -32,7 +33,7 @@ from adlens.sources.tables import table_path
 
 def id_events(spark: SparkSession, base: str) -> DataFrame:
     """Identified events with at least one non-blank id, with ``ids`` and ``first_id``."""
-    return (events(spark, base, balance=True).where(is_identified())
+    return (events(spark, base).where(is_identified())
             .withColumn("ids", all_ids())
             .where(F.size("ids") > 0)
             .withColumn("first_id", F.col("ids")[0]))
@@ -108,7 +109,7 @@ def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
 def component_attach(spark: SparkSession, base: str) -> DataFrame:
     """Every identity vertex row with the component of its id."""
     labels = connected_components(spark, base)
-    return (identity_vertices(spark, base).join(labels, "id")
+    return (join_hubs(identity_vertices(spark, base), labels, "id")
             .select("sessionid", "id", "component", "tag", "weight"))
 
 

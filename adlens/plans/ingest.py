@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.dictionary import upsert_dictionary
 from adlens.plans import duck as _duck
 from adlens.schema import DOUBLE_COLUMNS, INT_COLUMNS, LOG_COLUMNS
-from adlens.plans.common import balanced, dictionary, stop_words
+from adlens.plans.common import dictionary, stop_words
 from adlens.session import fresh_path
 from adlens.sinks.files import write_parquet
 from adlens.sources.raw_log import rejected_lines, split_lines, typed_log
@@ -15,7 +15,7 @@ from adlens.sources.tables import read_table
 
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return balanced(read_table(spark, base, "ad_log_lines"))
+    return read_table(spark, base, "ad_log_lines")
 
 
 def log_split_lines(spark: SparkSession, base: str) -> DataFrame:

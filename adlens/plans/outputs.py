@@ -48,7 +48,7 @@ def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse '(province,city,cnt)' lines: first field, the rest, last field."""
     m = r"^\(([^,]*),(.*),([^,]*)\)$"
     v = F.col("value")
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.regexp_extract(v, m, 1).alias("provincename"),
         F.regexp_extract(v, m, 2).alias("cityname"),
         F.regexp_extract(v, m, 3).cast("long").alias("cnt"))
@@ -67,7 +67,7 @@ def read_report_lines(spark: SparkSession, path: str, key: str, key_type: str) -
     n = F.size(parts)
     key_text = F.array_join(F.slice(parts, F.lit(1), n - 9), ",")
     vals = F.slice(parts, n - 8, F.lit(9))
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
             .select(key_text.cast(key_type).alias(key),
                     *[F.get(vals, i).cast("double").alias(k) for i, k in enumerate(KPI_COLUMNS)]))
 

@@ -32,7 +32,7 @@ def distinct_estimate(col: str) -> F.Column:
 
 def keyed_events(spark: SparkSession, base: str) -> DataFrame:
     """Identified events with a non-null primary ``user_key``."""
-    return (events(spark, base, balance=True).where(is_identified())
+    return (events(spark, base).where(is_identified())
             .withColumn("user_key", primary_id())
             .where(F.col("user_key").isNotNull()))
 
@@ -109,7 +109,7 @@ def approx_audience_by_tag(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per province and city; unidentified rows add 0."""
-    log = events(spark, base, balance=True)
+    log = events(spark, base)
     key = F.when(is_identified(), primary_id())
     return (log.select("provincename", "cityname", key.alias("user_key"))
             .groupBy("provincename", "cityname")
@@ -139,7 +139,9 @@ def profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
 
 def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
     """A day-partitioned profile store; ``day`` stays text ('yyyyMMdd')."""
-    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(path).select("user_key", "day", "tags")
+    rows = spark.read.schema(PROFILE_STORE_SCHEMA).parquet(path)
+    # A blank day is stored in the partition folder that reads back as null.
+    return rows.select("user_key", F.coalesce("day", F.lit("")).alias("day"), "tags")
 
 
 # DuckDB statements of the same results (see adlens.plans.duck).

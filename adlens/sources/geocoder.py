@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON text that is one object ends with '}' (JSON white space may follow).
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
-_NONZERO_INTEGER = r"^[+-]?0*[1-9][0-9]*$"
+_ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+_NONZERO_INTEGER = r"^[+-]?0*[1-9][0-9]*\z"
+
+# Follows a body to show that the parser read all of it.
+_LAST = 7_342_190_586
 
 
 def _is_string(v: Column) -> Column:
@@ -26,9 +29,17 @@ def _is_object(v: Column) -> Column:
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    """Add ``doc``, the body as a VARIANT (null when it is not valid JSON)."""
+    """Add ``doc``, the body as a VARIANT (null when it is not one valid JSON value).
+
+    The parser stops after the first value. The body is therefore read as the
+    first element of an array whose second is a known number: text after the
+    value breaks the array or hides the number. Objects that repeat a member
+    name are not valid.
+    """
     body = F.col("body")
-    doc = F.when(body.rlike(_ENDS_AS_OBJECT), F.try_parse_json(body))
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f",{_LAST}]")))
+    whole = F.try_variant_get(pair, "$[1]", "long") == _LAST
+    doc = F.when(body.rlike(_ENDS_AS_OBJECT) & whole, F.variant_get(pair, "$[0]", "variant"))
     return responses.withColumn("doc", doc)
 
 

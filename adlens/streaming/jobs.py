@@ -1,7 +1,7 @@
 """Running region counts, region KPIs and user profiles over a log stream.
 
-The log is read as a stream of Parquet files (``maxFilesPerTrigger`` sets
-the batch size). Totals live in the streaming state store under the
+The log is read as a stream of Parquet files, all that have arrived in one
+batch unless the caller sets a limit. Totals live in the streaming state store under the
 checkpoint location, so a stopped job resumes where it left off; results go
 to a ``KeyedChangeLog``. ``run_until_caught_up`` processes everything that
 has arrived and returns, which is how a scheduled job drives the stream.
@@ -20,19 +20,20 @@ from adlens.operators.profiles import profile_maps
 from adlens.plans.common import dictionary, dictionary_lines, stop_word_lines, stop_words
 from adlens.plans.profiles import DEFAULT_DAY, profile_rules, serialized_profiles
 from adlens.session import fresh_path
+from adlens.sources.tables import table_path
 from adlens.streaming.changelog import KeyedChangeLog
 
 REGION = ["provincename", "cityname"]
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str = "ad_events.parquet",
-               max_files_per_trigger: int = 1) -> DataFrame:
-    """Log files arriving in ``folder`` (names matching ``pattern``) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", pattern)
-            .parquet(folder))
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log stored at ``path``, one file or a folder that files arrive in, as a stream."""
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a single file only through a pattern; this one matches just ``path``.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_until_caught_up(updates: DataFrame, sink, checkpoint: str) -> None:
@@ -74,7 +75,7 @@ def region_counts_stream(spark: SparkSession, base: str, state: str | None = Non
     """Event counts per province and city, kept up to date as log files arrive."""
     checkpoint, table = _paths(spark, "region_counts_stream", state)
     sink = KeyedChangeLog(table, REGION)
-    run_until_caught_up(region_count_updates(log_stream(spark, base)), sink, checkpoint)
+    run_until_caught_up(region_count_updates(log_stream(spark, table_path(base, "ad_events"))), sink, checkpoint)
     return sink.current(spark, "provincename string, cityname string, cnt long")
 
 
@@ -82,7 +83,7 @@ def kpi_by_region_stream(spark: SparkSession, base: str, state: str | None = Non
     """Funnel KPIs per province and city, kept up to date as log files arrive."""
     checkpoint, table = _paths(spark, "kpi_by_region_stream", state)
     sink = KeyedChangeLog(table, REGION)
-    run_until_caught_up(region_kpi_updates(log_stream(spark, base)), sink, checkpoint)
+    run_until_caught_up(region_kpi_updates(log_stream(spark, table_path(base, "ad_events"))), sink, checkpoint)
     counts = ", ".join(f"{k} long" for k in KPI_COLUMNS[:7])
     return sink.current(spark, f"provincename string, cityname string, {counts}, "
                                "ad_spend double, ad_cost double")
@@ -135,5 +136,5 @@ def user_profiles_stream(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
     """
     checkpoint, table = _paths(spark, "user_profiles_stream", state)
     sink = ProfileStoreSink(table, day)
-    run_until_caught_up(user_tag_updates(spark, log_stream(spark, base), base), sink, checkpoint)
+    run_until_caught_up(user_tag_updates(spark, log_stream(spark, table_path(base, "ad_events")), base), sink, checkpoint)
     return profile_maps(sink.current_entries(spark), day)

@@ -40,14 +40,30 @@ def _union_find(vertices, edges):
 
 
 def test_small_graph(spark):
-    ids = [1, 2, 5, 6, 7, 9, 16, 21, 44, 133, 138, 158]
-    names = {i: f"{i:03d}" for i in ids}
-    edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138),
-             (5, 158), (7, 158)]
-    got = _components(spark, [names[i] for i in ids], [(names[a], names[b]) for a, b in edges])
-    first = {names[i] for i in [1, 2, 6, 9, 16, 21, 44, 133, 138]}
-    assert all(got[x] == "001" for x in first)
-    assert all(got[names[x]] == "005" for x in [5, 7, 158])
+    ring = [(f"r{i}", f"r{(i + 1) % 6}") for i in range(6)]
+    star = [("s3", f"s{i}") for i in (1, 2, 4, 5)]
+    got = _components(spark, [f"r{i}" for i in range(6)] + [f"s{i}" for i in range(1, 6)], ring + star)
+    assert got == {**{f"r{i}": "r0" for i in range(6)}, **{f"s{i}": "s1" for i in range(1, 6)}}
+
+
+def test_a_hub_is_split(spark):
+    """With low thresholds, the final plan of a join on a hub shows a split partition."""
+    from adlens.operators.graph import large_star
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        edges = spark.range(0, 40_000, 1, 8).selectExpr("id + 1 AS a", "0L AS b")
+        stars = large_star(edges)
+        stars.collect()
+        assert "skew=true" in stars._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
 
 
 def test_isolated_self_loop_duplicates_and_missing_endpoint(spark):

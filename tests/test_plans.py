@@ -54,18 +54,7 @@ def test_broadcast_only_below_bound(spark):
     small = spark.range(10)
     big_bound = spark.range(100)
     assert "broadcast" in small.hint("broadcast")._jdf.queryExecution().logical().toString().lower()
-    marked = broadcast_if_small(small, max_rows=50)
-    unmarked = broadcast_if_small(small, max_rows=50, bound=big_bound)
+    marked = broadcast_if_small(small, max_bytes=400)
+    unmarked = broadcast_if_small(small, max_bytes=400, bound=big_bound)
     assert "broadcast" in marked._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in unmarked._jdf.queryExecution().logical().toString().lower()
-
-
-def test_balancing_only_spreads_under_partitioned_scans(spark):
-    from adlens.plans.common import balanced
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert balanced(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = balanced(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))

@@ -24,7 +24,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001):
     parts[0].write.mode("append").parquet(folder)
 
     def run():
-        stream = jobs.log_stream(spark, folder, pattern="*.parquet")
+        stream = jobs.log_stream(spark, folder, max_files_per_trigger=1)
         sink = KeyedChangeLog(state + "/table", jobs.REGION)
         jobs.run_until_caught_up(jobs.region_count_updates(stream), sink, state + "/checkpoint")
         return sink.current(spark, "provincename string, cityname string, cnt long")
@@ -62,10 +62,17 @@ def test_stream_profiles_equal_batch_profiles(spark, folder, sf0001, odd):
 
 def test_stream_kpis_equal_batch_kpis(spark, sf0001):
     from adlens.plans.reports import kpi_by_region
-    cols = ["provincename", "cityname", "raw_requests", "wins"]
-    got = sorted(map(tuple, jobs.kpi_by_region_stream(spark, sf0001).select(*cols).collect()))
-    want = sorted(map(tuple, kpi_by_region(spark, sf0001).select(*cols).collect()))
-    assert got == want
+    want = kpi_by_region(spark, sf0001)
+    got = jobs.kpi_by_region_stream(spark, sf0001).select(*want.columns)
+    for a, b in zip(sorted(map(tuple, got.collect())), sorted(map(tuple, want.collect())), strict=True):
+        assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:])
+
+
+def test_streams_read_a_log_of_many_files(spark, sf0001):
+    base = fresh_path(spark, "test-many-files")
+    spark.read.parquet(f"{sf0001}/ad_events.parquet").repartition(5).write.parquet(f"{base}/ad_events.parquet")
+    want = region_counts(clean_log(spark.read.parquet(f"{sf0001}/ad_events.parquet")))
+    assert _counts(jobs.region_counts_stream(spark, base)) == _counts(want)
 
 
 def test_stream_upserts_changed_profiles_into_store(spark, sf0001):
