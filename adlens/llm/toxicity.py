@@ -146,13 +146,17 @@ def kernel_rows(words: list[str]) -> np.ndarray:
 
 def kernel(rows: np.ndarray, words: int, landmarks: np.ndarray, marks: int) -> np.ndarray:
     """Kernel values between words and landmarks, both as ``kernel_rows``."""
-    table = np.zeros((LETTERS ** 4, marks), np.float32) if marks else np.zeros((LETTERS ** 4, 0))
-    np.add.at(table, (landmarks[1].astype(np.int64), landmarks[0].astype(np.int64)), landmarks[2])
+    # Only the landmarks' own subsequences can match, so only those get a row.
+    known, place = np.unique(landmarks[1], return_inverse=True)
+    table = np.zeros((len(known), marks), np.float32)
+    np.add.at(table, (place, landmarks[0].astype(np.int64)), landmarks[2])
     values = np.zeros((words, marks))
-    order = np.argsort(rows[0], kind="stable")
-    word = rows[0, order].astype(np.int64)
+    at = np.minimum(np.searchsorted(known, rows[1]), len(known) - 1)
+    shared = np.flatnonzero(known[at] == rows[1])
+    shared = shared[np.argsort(rows[0, shared], kind="stable")]
+    word = rows[0, shared].astype(np.int64)
     first = np.flatnonzero(np.diff(word, prepend=-1))
-    each = table[rows[1, order].astype(np.int64)] * rows[2, order, None]
+    each = table[at[shared]] * rows[2, shared, None].astype(np.float32)
     if len(first):
         values[word[first]] = np.add.reduceat(each, first, axis=0)
     return values
