@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adlens.functions.geohash import geohash
 from adlens.functions.numbers import lenient_decimal
 from adlens.functions.text import is_blank
-from adlens.operators.joins import broadcast_if_small
+from adlens.operators.joins import broadcast_if_small, join_hubs
 from adlens.sources.geocoder import business_area_names
 
 CELL_PRECISION = 8
@@ -120,7 +120,7 @@ def attach_cell_areas(cells: DataFrame, areas: DataFrame, how: str = "left",
     The areas table grows with the data, so it is broadcast only after a size
     check; otherwise the join shuffles and adaptive execution splits hot cells.
     """
-    return cells.join(broadcast_if_small(areas, bound=bound), "geohash", how)
+    return join_hubs(cells, broadcast_if_small(areas, bound=bound), "geohash", how)
 
 
 def cache_misses(cells: DataFrame, cache: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import join_hubs
 from adlens.session import ensure_checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 100
@@ -37,18 +38,6 @@ def canonical_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
             .select(a.alias("a"), b.alias("b")).distinct())
 
 
-def join_hubs(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on ``key``, where ``one`` has a single row per key and ``many`` may have a hub.
-
-    ``one`` often ends in an aggregation by the key, whose partitions Spark would
-    reuse; it can't split a hub then. A second key, derived from the first,
-    makes both sides shuffle for the join, so adaptive execution can.
-    """
-    part = "hub__part"
-    return (many.withColumn(part, F.hash(key)).join(one.withColumn(part, F.hash(key)), [key, part], how)
-            .drop(part))
-
-
 def large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of each node to the node's smallest neighbour.
 

@@ -29,3 +29,15 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES
     """
     tables = bound if isinstance(bound, list) else [bound or side]
     return F.broadcast(side) if sum(map(planned_bytes, tables)) <= max_bytes else side
+
+
+def join_hubs(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key``, where ``one`` has a single row per key and ``many`` may have a hub.
+
+    ``one`` often ends in an aggregation by the key, whose partitions Spark would
+    reuse; it can't split a hub then. A second key, derived from the first,
+    makes both sides shuffle for the join, so adaptive execution can.
+    """
+    part = "hub__part"
+    return (many.withColumn(part, F.hash(key)).join(one.withColumn(part, F.hash(key)), [key, part], how)
+            .drop(part))

@@ -18,8 +18,7 @@ from adlens.operators import geo
 from adlens.operators import tags as T
 from adlens.operators.graph import component_members as members_of
 from adlens.operators.graph import connected_components as components_of
-from adlens.operators.graph import join_hubs
-from adlens.operators.joins import broadcast_if_small
+from adlens.operators.joins import broadcast_if_small, join_hubs
 from adlens.operators.profiles import profile_maps, sum_tag_weights, upsert_day
 from adlens.plans import geo as geo_plans
 from adlens.plans.common import (area_sources, dictionary, dictionary_lines, events,
@@ -88,7 +87,10 @@ def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
     ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
                                        dictionary_lines(spark, base)))
     areas = geo_plans.business_area_table(spark, base)
-    ev = ev.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash", "left")
+    # Events without a cell get a key that no cell has, so they don't pile up in one partition.
+    ev = geo.attach_cell_areas(
+        ev.withColumn("geohash", F.coalesce("geohash", F.concat(F.lit("#"), F.col("sessionid")))),
+        areas, bound=area_sources(spark, base))
     first = F.col("first_id")
     no_text = F.lit(None).cast("string")
     tag_entries = F.transform(
@@ -130,7 +132,7 @@ def first_id_tag_sums(spark: SparkSession, base: str) -> DataFrame:
     keyed = summed.withColumn(
         "geohash", F.coalesce(F.col("cell"), F.concat(F.lit("#"), F.col("first_id"))))
     areas = geo_plans.business_area_table(spark, base)
-    joined = keyed.join(broadcast_if_small(areas, bound=area_sources(spark, base)), "geohash", "left")
+    joined = geo.attach_cell_areas(keyed, areas, bound=area_sources(spark, base))
     tags = F.when(F.col("cell").isNull(), F.array(F.col("tag"))).otherwise(
         F.coalesce(F.col("areas"), F.array().cast("array<string>")))
     return sum_tag_weights(joined.select("first_id", F.explode(tags).alias("tag"), "weight"),
@@ -181,7 +183,7 @@ def unified_profile_store_upsert(spark: SparkSession, base: str, day: str = DEFA
 from adlens.plans import duck as _duck
 
 _FIRST_ID = f"{_duck.ALL_IDS}[1]"
-_ID_GRAPH = f"""
+ID_GRAPH_SQL = f"""
 idrows AS (SELECT sessionid, {_duck.ALL_IDS} AS ids FROM ad_events WHERE {_duck.IDENTIFIED}),
 edges AS (SELECT DISTINCT src, dst FROM (
   SELECT ids[1] AS src, unnest(ids) AS dst FROM idrows WHERE len(ids) > 0)),
@@ -194,9 +196,9 @@ reach(id, comp) AS (
 ),
 labels AS (SELECT id, min(comp) AS component FROM reach GROUP BY id)"""
 
-ID_EDGES_SQL = f"WITH {_ID_GRAPH}\nSELECT src, dst FROM edges"
-COMPONENT_LABELS_SQL = f"WITH RECURSIVE {_ID_GRAPH}\nSELECT id, component FROM labels"
-COMPONENT_MEMBER_LISTS_SQL = (f"WITH RECURSIVE {_ID_GRAPH}\n"
+ID_EDGES_SQL = f"WITH {ID_GRAPH_SQL}\nSELECT src, dst FROM edges"
+COMPONENT_LABELS_SQL = f"WITH RECURSIVE {ID_GRAPH_SQL}\nSELECT id, component FROM labels"
+COMPONENT_MEMBER_LISTS_SQL = (f"WITH RECURSIVE {ID_GRAPH_SQL}\n"
                               "SELECT component, list(id ORDER BY id) AS members, "
                               "count(*)::BIGINT AS size FROM labels GROUP BY component")
 
@@ -207,7 +209,7 @@ _VERTEX_TAGS = _duck.tags_sql(
     where=f"WHERE ({_duck.IDENTIFIED}) AND len({_duck.ALL_IDS}) > 0", extra_ctes=_AREA_CTES)
 
 IDENTITY_VERTEX_ROWS_SQL = (_VERTEX_TAGS.rstrip() + f""",
-{_ID_GRAPH.strip()}
+{ID_GRAPH_SQL.strip()}
 SELECT k.s AS sessionid, k.f AS id, tag, 1::BIGINT AS weight FROM tagged
 UNION ALL
 SELECT sessionid, ids[1] AS id, unnest(ids) AS tag, 0::BIGINT AS weight FROM idrows WHERE len(ids) > 0
@@ -219,8 +221,16 @@ ATTACHED_COMPONENTS_SQL = (IDENTITY_VERTEX_ROWS_SQL.replace(
     "\nSELECT k.s AS sessionid", ",\nvrows AS (\nSELECT k.s AS sessionid", 1).rstrip()
     + "\n)\nSELECT v.sessionid, v.id, l.component, v.tag, v.weight FROM vrows v JOIN labels l USING (id)")
 
+UNIFIED_TAG_WEIGHTS_SQL = (_VERTEX_TAGS.rstrip() + f""",
+{ID_GRAPH_SQL.strip()}
+SELECT component, tag, sum(weight)::BIGINT AS weight FROM (
+  SELECT l.component, t.tag, 1 AS weight FROM tagged t JOIN labels l ON t.k.f = l.id
+  UNION ALL SELECT component, id AS tag, 0 AS weight FROM labels)
+GROUP BY 1, 2
+""").replace("WITH ", "WITH RECURSIVE ", 1)
+
 UNIFIED_PROFILE_MAPS_SQL = (_VERTEX_TAGS.rstrip() + f""",
-{_ID_GRAPH.strip()},
+{ID_GRAPH_SQL.strip()},
 summed AS (
   SELECT component, tag, sum(weight)::BIGINT AS weight FROM (
     SELECT l.component, t.tag, 1 AS weight FROM tagged t JOIN labels l ON t.k.f = l.id
@@ -232,7 +242,7 @@ FROM summed GROUP BY component
 """).replace("WITH ", "WITH RECURSIVE ", 1)
 
 UNIFIED_PROFILE_STORE_AFTER_UPSERT_SQL = (_VERTEX_TAGS.rstrip() + f""",
-{_ID_GRAPH.strip()},
+{ID_GRAPH_SQL.strip()},
 summed AS (
   SELECT component, tag, sum(weight)::BIGINT AS weight FROM (
     SELECT l.component, t.tag, 1 AS weight FROM tagged t JOIN labels l ON t.k.f = l.id

@@ -157,7 +157,8 @@ _USER_TAGS_STORED_DICT = _duck.tags_sql(
 
 _SUMMED = "summed AS (SELECT k AS user_key, tag, count(*)::BIGINT AS weight FROM tagged GROUP BY 1, 2)\n"
 
-USER_PROFILES_SQL = (_USER_TAGS.rstrip() + ",\n" + _SUMMED
+SUMMED_USER_TAGS_SQL = _USER_TAGS.rstrip() + ",\n" + _SUMMED
+USER_PROFILES_SQL = (SUMMED_USER_TAGS_SQL
                      + f"SELECT user_key, '{DEFAULT_DAY}' AS day, "
                        "map_from_entries(list({'k': tag, 'v': weight})) AS tags "
                        "FROM summed GROUP BY user_key")
