@@ -76,12 +76,16 @@ def pois(doc: Column) -> Column:
     return F.filter(F.coalesce(items, F.array().cast("array<variant>")), _is_object)
 
 
-def poi_business_area(poi: Column) -> Column:
-    """The POI's business area: a string as is, other JSON as compact text."""
+def poi_business_area(poi: Column, body: Column, place: Column) -> Column:
+    """The business area of the POI at ``place``: a string as is, other JSON as compact text.
+
+    A VARIANT sorts the members of an object, so that text comes from the ``body``.
+    """
     ba = F.variant_get(poi, "$.businessarea", "variant")
+    path = F.concat(F.lit("$.regeocode.pois["), place.cast("string"), F.lit("].businessarea"))
     return (F.when(ba.isNull(), F.lit(None).cast("string"))
             .when(_is_string(ba), F.variant_get(ba, "$", "string"))
-            .otherwise(F.to_json(ba)))
+            .otherwise(F.coalesce(F.call_function("get_json_object", body, path), F.to_json(ba))))
 
 
 def poi_type(poi: Column) -> Column:
@@ -93,8 +97,9 @@ def poi_type(poi: Column) -> Column:
 def business_area_poi_counts(answers: DataFrame) -> DataFrame:
     """(businessarea, cnt): POIs per business area over parsed answers, largest
     first; POIs whose area is exactly '[]' are left out, a missing area is null."""
-    keys = answers.select(F.explode(pois(F.col("doc"))).alias("poi")).select(
-        poi_business_area(F.col("poi")).alias("businessarea"))
+    items = F.try_variant_get("doc", "$.regeocode.pois", "array<variant>")
+    keys = (answers.select("body", F.posexplode(items).alias("place", "poi")).where(_is_object(F.col("poi")))
+            .select(poi_business_area(F.col("poi"), F.col("body"), F.col("place")).alias("businessarea")))
     counts = (keys.where(~F.col("businessarea").eqNullSafe("[]"))
               .groupBy("businessarea").agg(F.count(F.lit(1)).alias("cnt")))
     return counts.orderBy(F.desc("cnt"), F.asc_nulls_last("businessarea"))

@@ -116,3 +116,12 @@ def test_poi_counts_come_largest_first(spark, sf001):
     rows = [tuple(r) for r in geo.poi_type_counts(spark, sf001).collect()]
     keyed = [(-cnt, key.encode("utf-8")) for key, cnt in rows]
     assert keyed == sorted(keyed)
+
+
+def test_other_business_areas_keep_their_members_in_order(spark):
+    from adlens.sources import geocoder
+    # A made-up answer.
+    body = ('{"status":"1","regeocode":{"pois":[3, {"businessarea": {"b": 1, "a": ["x"]}},'
+            '{"businessarea":null},{"businessarea":7},{"type":"shop"},{"businessarea": [ ]}]}}')
+    counts = geocoder.business_area_poi_counts(geocoder.accepted_answers(_answers(spark, [body])))
+    assert {tuple(r) for r in counts.collect()} == {('{"b":1,"a":["x"]}', 1), ("null", 1), ("7", 1), (None, 1)}
