@@ -179,7 +179,8 @@ def pack(cut: DataFrame, capacity: int = 4096, max_docs: int | None = None,
         return group.drop(columns="packing_group").assign(
             sequence_id=(number << 32) + sequence, offset=offset)
 
-    dealt = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    # The place in the stored table tells repeated rows apart, so they spread too.
+    dealt = F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(groups))
     return (cut.withColumn("packing_group", dealt).groupBy("packing_group")
             .applyInPandas(place, schema.schema))
 

@@ -10,8 +10,8 @@ All steps are DataFrame and SQL expressions. The map has one row per slot, so
 its size never depends on the data.
 
 Defined cases: a null text has size zero plus the fixed cost of a record.
-Records without an id share one slot. Repeated records are placed each for
-itself. Without records the map deals out the slots evenly.
+Records without an id are spread over the slots by their text. Repeated records
+are placed each for itself. Without records the map deals out the slots evenly.
 """
 
 from __future__ import annotations
@@ -95,9 +95,10 @@ def place_records(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), text))
     path = fresh_path(spark, "record-sizes")
     docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-                virtual_slot("doc_id", slots).alias("slot")).write.parquet(path)
+                virtual_slot(key, slots).alias("slot")).write.parquet(path)
     records = spark.read.parquet(path)
     sizes = slot_sizes(records, slots)
     slot_map = store_map(edit_map(sizes, shards), fresh_path(spark, "slot-map"))
