@@ -13,8 +13,9 @@ and the join that marks its occurrences is split by adaptive execution. No
 task ever holds all occurrences of a line.
 
 Defined cases: null texts stay null and empty ones empty. Blank lines never
-count as repeated. Rows without an id rank last. Rows with equal id and text
-are one document and get the same result. Other columns pass through.
+count as repeated, but a run goes on across them and takes them along. Rows
+without an id rank last. Rows with equal id and text are one document and get
+the same result. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -36,19 +37,20 @@ SEPARATORS = {"line": "\n", "paragraph": "\n\n"}
 
 
 def units_of(separator: str):
-    """A column of the units of a text: place, start, end, words and digest."""
+    """A column of a text's units with words: place among these, start, end, words and digest."""
 
     @F.arrow_udf("array<struct<place:int,start:int,end:int,words:int,digest:binary>>")
     def units(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             ends, rows = [0], []
             for text in pc.fill_null(texts, ""):
-                at = 0
-                for place, unit in enumerate(text.as_py().split(separator)):
+                at = place = 0
+                for unit in text.as_py().split(separator):
                     words = unit.lower().split()
                     if words:
                         rows.append((place, at, at + len(unit), len(words),
                                      xxhash.xxh3_128_digest(" ".join(words))))
+                        place += 1
                     at += len(unit) + len(separator)
                 ends.append(len(rows))
             columns = list(zip(*rows)) or [()] * 5
@@ -128,5 +130,5 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 50,
 def drop_repeats(docs: DataFrame, unit: str = "line", min_words: int = 50) -> DataFrame:
     """``docs`` without repeated passages; a document with nothing left goes too."""
     cut = remove_repeats(docs, unit, min_words, "removed__spans")
-    emptied = (F.size("removed__spans") > 0) & (F.trim("text") == "")
+    emptied = (F.size("removed__spans") > 0) & ~F.col("text").rlike(r"(?U)\S")
     return cut.where(~F.coalesce(emptied, F.lit(False))).select(*[f"`{c}`" for c in docs.columns])

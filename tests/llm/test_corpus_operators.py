@@ -125,6 +125,16 @@ def test_repeated_passages_stay_with_the_first_document(spark):
     assert line_dedup.remove_repeats(empty(docs)).count() == 0
 
 
+def test_repeated_passage_runs_on_across_blank_lines(spark):
+    passage = "\n\n".join(made_up(seed, 30) for seed in (31, 32, 33))
+    rows = [(1, passage), (2, f"own start\n\n{passage}\n \nown end"), (3, f"\n{passage}\n\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_repeats(docs).collect()}
+    assert got[1].text == passage and got[2].text == "own start\n\n \nown end"
+    assert [tuple(s) for s in got[2].removed] == [(11, 11 + len(passage))]
+    assert {r.doc_id for r in line_dedup.drop_repeats(docs).collect()} == {1, 2}
+
+
 def test_shards_are_even_and_edits_move_little(spark, odd_docs):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("é"), (F.col("id") % 50).cast("int")).alias("text"))
     got = sharding.place_records(docs, 7, 512).toPandas()
