@@ -43,7 +43,9 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for chars, offsets in char_blocks(texts):
         low = letters[chars]
         keep = low > 0
-        keep[1:] |= keep[:-1]
+        gap = np.concatenate([[False], keep])[:len(keep)]
+        gap[offsets[:-1][offsets[:-1] < len(low)]] = False  # a text starts without one
+        keep |= gap
         kept_before = np.concatenate([[0], np.cumsum(keep)])
         low = low[keep]
         offsets = kept_before[offsets]

@@ -8,6 +8,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -272,3 +273,12 @@ def test_languages_on_held_out_rows(spark, odd_docs):
     got = {r.doc_id: r.found for r in model.add_language(odd_docs, "found").collect()}
     assert [got[i].language for i in (2, 3, 4)] == ["und"] * 3 and all(0 <= f.score <= 1 for f in got.values())
     assert {r.found.language for r in language_id.fit_languages(empty(docs)).add_language(docs, "found").collect()} == {"und"}
+
+
+def test_text_without_letters_has_no_language_whatever_comes_before():
+    model = language_id.LanguageModel(["aa", "bb"], np.ones((language_id.BUCKETS, 2), np.float32), np.array([1.0, 0.0]))
+    got = model.predict(pa.array(["abc", "123", "", "abc", " abc", "?"])).to_pylist()
+    assert [r["language"] for r in got] == ["aa", "und", "und", "aa", "aa", "und"]
+    assert [r["score"] == 0 for r in got] == [False, True, True, False, False, True]
+    sizes = [np.diff(offsets).tolist() for _, offsets in language_id.grams(pa.array(["abc", " abc", "1"]))]
+    assert sizes == [[3, 3, 0]]
