@@ -5,15 +5,19 @@ are likely to be neighbours of each other. Each round brings the members of
 every neighbour list together, compares them, and keeps the best of all that
 was found. It starts from random lists and every round is a few Spark joins.
 
-Queries search the graph greedily. Each keeps a pool of the best vectors found,
+Queries search the graph greedily, from their own place and from the longest
+vectors, which can have large products with queries far away from them. Each
+query keeps a pool of the best vectors found,
 asks the neighbours of the best unasked ones, and ends when all were asked.
 All queries of a block move together, one Spark round per step. The final
 scores are computed in double precision on the original vectors.
 
 For the graph, vectors get one more component that gives all of them the same
 length, so that a large inner product and a small distance mean the same. They
-travel as 8-bit codes. Every vector is indexed; equal ones share one place in
-the graph and are told apart again in the results.
+travel as 8-bit codes on each vector's own scale, with the added component
+apart, so one very long vector does not blur the others. Every vector is
+indexed; equal ones share one place in the graph and are told apart again in
+the results.
 
 Defined cases: vectors that are null, zero or of an uncommon length, or that
 hold nulls or non-finite numbers, take no part. With fewer than ``k`` other
@@ -35,6 +39,8 @@ from adlens.llm.texts import whole_groups
 from adlens.session import fresh_path
 
 QUERY_BLOCK = 32_768
+# How many of the longest vectors a search starts from.
+LONGEST = 24
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -80,17 +86,22 @@ def graph_nodes(rows: DataFrame, copies: int) -> DataFrame:
                 yield pa.array([], pa.binary())
                 continue
             x = matrix(batch, np.float64) / math.sqrt(longest)
-            x = np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x ** 2).sum(axis=1)))])
-            scale = np.abs(x).max(axis=1) / 127
+            square = (x ** 2).sum(axis=1)
+            # One minus the added component, in a form that stays exact for short vectors.
+            missing = square / (1 + np.sqrt(np.maximum(0, 1 - square)))
+            scale = np.maximum(np.abs(x).max(axis=1) / 127, np.finfo(np.float32).tiny)
             codes = np.rint(x / scale[:, None]).astype(np.int8)
-            yield pa.array([s.tobytes() + c.tobytes() for s, c in zip(scale.astype(np.float32), codes)], pa.binary())
+            heads = np.stack([scale, missing], axis=1).astype(np.float32)
+            yield pa.array([h.tobytes() + c.tobytes() for h, c in zip(heads, codes)], pa.binary())
 
     return stored(nodes.withColumn("code", code("vector")), "graph-nodes")
 
 
-def decoded(codes: pa.ChunkedArray) -> np.ndarray:
+def decoded(codes: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, and what each one's added component lacks to one."""
     joined = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-    return joined[:, 4:].view(np.int8) * joined[:, :4].copy().view(np.float32)
+    heads = joined[:, :8].copy().view(np.float32)
+    return joined[:, 8:].view(np.int8) * heads[:, :1], heads[:, 1]
 
 
 def compare_members(best: int):
@@ -100,7 +111,7 @@ def compare_members(best: int):
         for table in whole_groups(batches, "centre"):
             centre = table["centre"].to_numpy()
             member, worst = table["member"].to_numpy(), table["worst"].to_numpy()
-            vectors = decoded(table["code"])
+            vectors, missing = decoded(table["code"])
             first = np.flatnonzero(np.concatenate([[True], centre[1:] != centre[:-1]]))
             sizes = np.diff(np.append(first, len(centre)))
             for at in range(0, len(first), 512):
@@ -109,7 +120,9 @@ def compare_members(best: int):
                 real = np.arange(size.max()) < size[:, None]
                 rows = np.where(real, rows, 0)
                 x = vectors[rows]
-                near = np.matmul(x, x.transpose(0, 2, 1))
+                left, right = missing[rows][:, :, None], missing[rows][:, None, :]
+                # The inner product with the added components, less one: small differences survive.
+                near = np.matmul(x, x.transpose(0, 2, 1)) - (left + right - left * right)
                 ids = member[rows]
                 near[~real[:, None, :] | ~real[:, :, None] | (ids[:, :, None] == ids[:, None, :])] = -9
                 top = np.argpartition(-near, min(best, near.shape[2]) - 1, axis=2)[:, :, :best]
@@ -168,8 +181,10 @@ def greedy_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, width:
     size, whose vectors every task knows.
     """
     lists_ = stored(lists(graph, 24, -1).groupBy("centre").agg(F.collect_list("member").alias("members")), "lists")
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    longest = nodes.select("node", "vector").orderBy(square.desc(), "node").limit(LONGEST).toArrow()
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    pools = [search_block(nodes, lists_, queries.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == b), width, max_steps)
+    pools = [search_block(nodes, lists_, longest, queries.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == b), width, max_steps)
              for b in range(blocks)]
     everything = pools[0]
     for pool in pools[1:]:
@@ -177,14 +192,27 @@ def greedy_search(nodes: DataFrame, graph: DataFrame, queries: DataFrame, width:
     return everything
 
 
-def search_block(nodes: DataFrame, lists_: DataFrame, queries: DataFrame, width: int, max_steps: int) -> DataFrame:
+def starts(vectors: np.ndarray, ids: np.ndarray, longest: pa.Table) -> pa.Table:
+    """The first pool: each query's own node, and the longest vectors where they are longer than the query."""
+    query = np.arange(len(ids), dtype=np.int32)
+    far = matrix(longest["vector"], np.float32) if len(ids) else vectors
+    longer = (far ** 2).sum(axis=1) > 1.01 * (vectors ** 2).sum(axis=1)[:, None]
+    row, column = np.nonzero(longer)
+    return pa.table({
+        "query": np.concatenate([query, query[row]]),
+        "node": np.concatenate([ids, longest["node"].to_numpy()[column]]),
+        "score": np.concatenate([np.full(len(ids), np.inf, np.float32), (vectors @ far.T)[longer]]),
+        "asked": np.zeros(len(ids) + len(row), bool)})
+
+
+def search_block(nodes: DataFrame, lists_: DataFrame, longest: pa.Table, queries: DataFrame, width: int,
+                 max_steps: int) -> DataFrame:
     spark = nodes.sparkSession
     block = queries.select("node", "vector").toArrow()
     ids = block["node"].to_numpy()
-    vectors = spark.sparkContext.broadcast(matrix(block["vector"], np.float32) if len(ids) else np.zeros((0, 1)))
-    pool = spark.createDataFrame(pa.table({
-        "query": np.arange(len(ids), dtype=np.int32), "node": ids, "score": np.full(len(ids), 9.0, np.float32),
-        "asked": np.zeros(len(ids), bool)}))
+    own = matrix(block["vector"], np.float32) if len(ids) else np.zeros((0, 1), np.float32)
+    vectors = spark.sparkContext.broadcast(own)
+    pool = spark.createDataFrame(starts(own, ids, longest))
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     for _ in range(max_steps):
         state = pool.groupBy("query").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("worst"),

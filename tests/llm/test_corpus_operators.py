@@ -226,6 +226,25 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert neighbours.nearest(empty(table), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 6)) @ rng.normal(size=(6, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 40 == 0, k=10, width=40).collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    hits = []
+    for query, got in found.items():
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        best = np.argsort(-score)[:10]
+        assert (7 in got) == (7 in best)
+        hits.append(len(set(best) & set(got)) / 10)
+    assert len(hits) == 50 and np.mean(hits) >= 0.9
+
+
 def held_out_accuracy(scored, label, cut=0.5):
     rows = scored.where("doc_id >= 300").collect()
     return np.mean([(r.found >= cut) == (r[label] == 1) for r in rows])
