@@ -52,6 +52,7 @@ SHAPES = [s for s in combinations(range(1, 6), 3)]
 LONGEST = 32
 # What a misjudged word costs the support vector machine, times the root of its count.
 COST = 10.0
+SENTENCE_END = r"[.!?]+\s+|[\n。！？]+"
 DIGITS = dict(zip("013457", "oieast"))
 
 
@@ -223,19 +224,42 @@ def constant_model(ones: float, rows: float) -> ToxicityModel:
     return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
 
-def training_words(rows: DataFrame, toxic: int, clean: int,
-                   max_words: int) -> tuple[dict[str, int], dict[str, int]]:
+def distinct_sentences(rows: DataFrame) -> DataFrame:
+    """(doc_id, label, words) of each sentence, without those that nearly equal an earlier one of their label.
+
+    Sentences are nearly equal if they share three of their four lowest hashes
+    of neighbouring words. A set phrase alone does not make them so.
+    """
+    split = F.filter(F.split(F.lower("sentence"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    sentences = (rows.select("doc_id", "label", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
+                 .select("doc_id", "label", F.struct("doc_id", "place").alias("at"), split.alias("words"))
+                 .where(F.size("words") > 0))
+    pairs = F.transform(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b")),
+                        lambda p: F.xxhash64(p["a"], p["b"]))
+    lowest = F.slice(F.array_sort(F.array_distinct(pairs)), 1, 4)
+    keys = F.when(F.size("lowest") < 4, F.array(F.xxhash64("words"))).otherwise(
+        F.transform("lowest", lambda h: F.xxhash64(F.array_remove("lowest", h))))
+    sentences = sentences.withColumn("lowest", lowest).withColumn("keys", keys).drop("lowest").checkpoint()
+    keyed = sentences.select("label", "at", F.explode("keys").alias("key"))
+    first = keyed.groupBy("label", "key").agg(F.min("at").alias("first"))
+    copies = keyed.join(first, ["label", "key"]).where("at > first").select("at").distinct()
+    return sentences.join(copies, "at", "left_anti").select("doc_id", "label", "words")
+
+
+def training_words(rows: DataFrame, max_words: int) -> tuple[dict[str, int], dict[str, int]]:
     """Words tied to the toxic label, strongest first, and words of clean documents.
 
-    A word counts once for each distinct word before it, so copies of a
-    document add no evidence. Each word comes with that count.
+    Each word comes with the number of documents that hold it in a sentence of
+    their own, so copies add no evidence.
     """
-    split = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
-    pairs = rows.select("label", split.alias("words")).select("label", F.explode(F.array_distinct(F.arrays_zip(
-        F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))).alias("pair"))
-    words = (pairs.where("pair.word is not null").groupBy("pair").agg(F.max("label").alias("t"), F.min("label").alias("c"))
-             .groupBy("pair.word").agg(F.sum("t").alias("t"), F.sum(1 - F.col("c")).alias("c"))
-             .checkpoint())
+    held = distinct_sentences(rows).groupBy("doc_id", "label").agg(
+        F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")).checkpoint()
+    counts = {r["label"]: r["count"] for r in held.groupBy("label").count().collect()}
+    toxic, clean = counts.get(1, 0), counts.get(0, 0)
+    if not toxic or not clean:
+        return {}, {}
+    words = (held.select("label", F.explode("words").alias("word")).groupBy("word")
+             .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).checkpoint())
 
     def part(seen: F.Column, share: F.Column) -> F.Column:
         return F.when(seen > 0, seen * F.log(seen / share)).otherwise(0.0)
@@ -263,12 +287,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     ensure_checkpoint_dir(docs.sparkSession)
     drawn = labelled_sample(labels, label, max_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
-        "text", F.col("label").cast("int").alias("label"), "weight").checkpoint()
+        "doc_id", "text", F.col("label").cast("int").alias("label"), "weight").checkpoint()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return constant_model(toxic, toxic + clean)
-    tied, others = training_words(rows, toxic, clean, max_words)
+    tied, others = training_words(rows, max_words)
     if not tied:
         return constant_model(toxic, toxic + clean)
     positive, negative = list(tied), list(others)

@@ -280,6 +280,21 @@ def test_classifiers_on_held_out_rows(labelled, odd_docs):
         assert fit(labelled, empty(known)).add_score(labelled, "found").where("found = 0.5").count() == 400
 
 
+def test_set_phrases_are_learned_and_copies_are_not(spark):
+    # Made-up sentences: an invented insult always after the same word, and another word in near copies only.
+    copied = made_up(70, 40)
+    rows = [(i, made_up(2000 + i, 30) + (" total snarfle " + made_up(3000 + i, 5) if i % 4 == 0 else ""), int(i % 4 == 0))
+            for i in range(300)]
+    rows += [(300 + i, f"{copied} wimbrock {made_up(71, 9)} {WORDS[i % 20]}", 1) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit_toxicity(docs, docs)
+    asked = spark.createDataFrame([("sun moon total snarfle",), ("sun snarfle",), ("sun moon wimbrock",)], "text string")
+    scores = [r.found for r in machine.add_score(asked, "found").collect()]
+    assert min(scores[:2]) > 0.5 and scores[2] < min(scores[:2])
+    strong, _ = toxicity.training_words(docs.withColumnRenamed("toxic", "label"), 8000)
+    assert "snarfle" in strong and "wimbrock" not in strong
+
+
 def test_languages_on_held_out_rows(spark, odd_docs):
     sounds = {"aa": ["kala", "tuuli", "vesi", "maa"], "bb": ["chrz", "szcz", "brzo", "krz"]}  # made-up languages
     rng = np.random.default_rng(4)
