@@ -1,8 +1,8 @@
 """Corpus jobs over stored tables: each takes (spark, base) and returns its whole result.
 
 ``base`` holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id,
-quality, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
-embedding) as ``<name>.parquet``. Tokenizer files are looked up in the folder
+quality, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
+embedding) and ``pages`` (page_id, url, html) as ``<name>.parquet``. Tokenizer files are looked up in the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.decontaminate import add_matches
 from adlens.llm.language_id import fit_languages
+from adlens.llm.lexical_search import search_items
 from adlens.llm.line_dedup import remove_repeats
 from adlens.llm.neighbours import nearest
 from adlens.llm.packing import pack_documents
@@ -22,8 +23,11 @@ from adlens.llm.quality_rules import fit_rules
 from adlens.llm.sharding import place_records
 from adlens.llm.simhash_dedup import near_duplicate_groups
 from adlens.llm.texts import held_out
+from adlens.llm.token_alignment import token_alignment
 from adlens.llm.token_counts import add_token_count, stored_vocabulary
 from adlens.llm.toxicity import fit_toxicity
+from adlens.llm.warc import archived_records, record_chunks, write_archives
+from adlens.session import fresh_path
 from adlens.sources.tables import read_table
 
 QUALITY_CUT = 0.3
@@ -106,3 +110,25 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every 20th vector."""
     return nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment(read_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Archive all web pages, read the archives back and list their records."""
+    pages = read_table(spark, base, "pages")
+    records = pages.select(F.col("page_id").alias("key"), F.col("url").alias("address"), F.col("html").alias("payload"))
+    archives = write_archives(record_chunks(records), fresh_path(spark, "pages"))
+    kind = dict(pages.dtypes)["page_id"]
+    return archived_records(archives).select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def benchmark_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
