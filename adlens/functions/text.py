@@ -49,6 +49,6 @@ def split_drop_trailing(c: Column, pattern: str) -> Column:
     Text made only of separators gives an empty array; empty text gives one
     empty piece.
     """
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{pattern})+\z", "")
     return (F.when((stripped == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -56,7 +56,7 @@ def with_cells(located_events: DataFrame, precision: int = CELL_PRECISION) -> Da
 
 def split_areas(text: Column) -> Column:
     """Comma-separated area names; trailing empty pieces are dropped."""
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")
     return (F.when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ",", -1)))
 

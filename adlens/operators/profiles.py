@@ -55,13 +55,8 @@ def parse_tag_pairs(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upsert_day(store: DataFrame, batch: DataFrame, day: str) -> DataFrame:
-    """The store after writing ``batch`` (one day's profiles) into it.
-
-    Only rows of that day can be replaced, so other days pass through without
-    a shuffle; the anti join touches the one day alone.
-    """
+    """All rows of ``day`` after writing ``batch`` (that day's profiles) into the store."""
     cols = ["user_key", "day", "tags"]
-    other_days = store.where(F.col("day") != F.lit(day)).select(*cols)
-    same_day = (store.where(F.col("day") == F.lit(day)).select(*cols)
-                .join(batch.select("user_key"), "user_key", "left_anti"))
-    return other_days.unionByName(same_day).unionByName(batch.select(*cols))
+    others = (store.where(F.col("day") == F.lit(day)).select(*cols)
+              .join(batch.select("user_key"), "user_key", "left_anti"))
+    return others.unionByName(batch.select(*cols))

@@ -19,14 +19,12 @@ from adlens.operators import tags as T
 from adlens.operators.graph import component_members as members_of
 from adlens.operators.graph import connected_components as components_of
 from adlens.operators.joins import broadcast_if_small, join_hubs
-from adlens.operators.profiles import profile_maps, sum_tag_weights, upsert_day
+from adlens.operators.profiles import profile_maps, sum_tag_weights
 from adlens.plans import geo as geo_plans
 from adlens.plans.common import (area_sources, dictionary, dictionary_lines, events,
                                  stop_word_lines, stop_words)
-from adlens.plans.profiles import (DEFAULT_DAY, read_profile_store, serialized_profiles,
-                                   stored_profiles)
-from adlens.session import ensure_checkpoint_dir, fresh_path
-from adlens.sinks.files import write_parquet
+from adlens.plans.profiles import DEFAULT_DAY, keep_profiles, serialized_profiles, store_day
+from adlens.session import ensure_checkpoint_dir
 from adlens.sources.tables import table_path
 
 
@@ -162,6 +160,11 @@ def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) ->
     return profile_maps(unified_tag_sums(spark, base), day, key="component")
 
 
+def kept_unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
+    """``unified_profiles``, written into a new version of the profile store (``out``) as well."""
+    return keep_profiles(spark, base, unified_profiles(spark, base, day), day, out)
+
+
 def unified_profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
                                  out: str | None = None, store: str | None = None) -> DataFrame:
     """Store the day's unified profiles in the profile store; return the new store.
@@ -171,11 +174,7 @@ def unified_profile_store_upsert(spark: SparkSession, base: str, day: str = DEFA
     """
     summed = unified_tag_sums(spark, base).withColumnRenamed("component", "user_key")
     batch = serialized_profiles(summed, day)
-    merged = upsert_day(stored_profiles(spark, store or table_path(base, "profile_store")),
-                        batch, day)
-    target = out or fresh_path(spark, "profile_store")
-    write_parquet(merged, target, partition_by=["day"])
-    return read_profile_store(spark, target)
+    return store_day(spark, batch, day, store or table_path(base, "profile_store"), out)
 
 
 # DuckDB statements of the same results (see adlens.plans.duck). Components

@@ -14,7 +14,7 @@ from adlens.operators.kpi import KPI_COLUMNS, region_counts as count_regions
 from adlens.plans.common import events
 from adlens.plans.reports import (FUNNEL_KPIS_BY_DEVICE_TYPE_SQL, FUNNEL_KPIS_BY_MEDIA_SQL,
                                   kpi_by_device_type, kpi_by_media)
-from adlens.session import fresh_path
+from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sinks.files import csv_line, tuple_line, write_json, write_lines
 
 REGION_COUNT_SCHEMA = "provincename string, cityname string, cnt bigint"
@@ -45,10 +45,13 @@ def region_counts_json_partitioned(spark: SparkSession, base: str,
 
 
 def read_tuple_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Parse '(province,city,cnt)' lines: first field, the rest, last field."""
-    m = r"^\(([^,]*),(.*),([^,]*)\)$"
+    """Parse '(province,city,cnt)' lines: first field, the rest, last field.
+
+    Rows end at a line end after a parenthesis, so names may hold line ends.
+    """
+    m = r"(?s)^\(([^,]*),(.*),([^,)]*)\)?\z"
     v = F.col("value")
-    return spark.read.text(path, lineSep="\n").select(
+    return spark.read.text(path, lineSep=")\n").select(
         F.regexp_extract(v, m, 1).alias("provincename"),
         F.regexp_extract(v, m, 2).alias("cityname"),
         F.regexp_extract(v, m, 3).cast("long").alias("cnt"))
@@ -88,6 +91,24 @@ def device_report_text(spark: SparkSession, base: str, out: str | None = None) -
     return read_report_lines(spark, target, "devicetype", "int")
 
 
+def kept_kpi_by_media(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """``kpi_by_media``, also written as headerless text lines (to ``out``)."""
+    return keep_report(spark, kpi_by_media(spark, base), "appname", out or fresh_path(spark, "media_report"))
+
+
+def kept_kpi_by_device_type(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """``kpi_by_device_type``, also written as headerless text lines (to ``out``)."""
+    return keep_report(spark, kpi_by_device_type(spark, base), "devicetype", out or fresh_path(spark, "device_report"))
+
+
+def keep_report(spark: SparkSession, report: DataFrame, key: str, out: str) -> DataFrame:
+    """Write a report's lines and return its rows; it is computed once for both."""
+    ensure_checkpoint_dir(spark)
+    report = report.checkpoint()
+    write_lines(report.select(csv_line([key], KPI_COLUMNS)), out, single_file=True)
+    return report
+
+
 # DuckDB statements of what the files read back as (see adlens.plans.duck).
 
 _KPI_AS_DOUBLES_SQL = ", ".join(f"{k}::DOUBLE AS {k}" for k in KPI_COLUMNS)

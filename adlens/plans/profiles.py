@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from adlens.functions.identity import is_identified, primary_id
 from adlens.operators import tags as T
 from adlens.operators.profiles import (parse_tag_pairs, profile_maps, serialize_entries,
-                                       sum_tag_weights, upsert_day)
+                                       serialize_maps, sum_tag_weights, upsert_day)
 from adlens.plans import duck as _duck
 from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
 from adlens.session import fresh_path
-from adlens.sinks.files import read_parquet_or_empty, write_parquet
+from adlens.sinks.day_store import read_days, replace_day
 from adlens.sources.tables import read_table, table_path
 
 DEFAULT_DAY = "20260307"
@@ -118,7 +118,17 @@ def approx_distinct_devices_by_region(spark: SparkSession, base: str) -> DataFra
 
 def stored_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The profile store at ``path``; a store that does not exist yet is empty."""
-    return read_parquet_or_empty(spark, path, PROFILE_STORE_SCHEMA).select("user_key", "day", "tags")
+    return read_days(spark, path, PROFILE_STORE_SCHEMA).select("user_key", "day", "tags")
+
+
+def store_day(spark: SparkSession, batch: DataFrame, day: str, store: str, out: str | None = None) -> DataFrame:
+    """Write serialized profiles of one day into a new version of ``store``, and return it.
+
+    Rows of the same users and day are replaced. Only that day's rows are written.
+    """
+    target = out or fresh_path(spark, "profile_store")
+    replace_day(spark, store, target, day, upsert_day(stored_profiles(spark, store), batch, day))
+    return stored_profiles(spark, target)
 
 
 def profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
@@ -126,22 +136,24 @@ def profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
     """Write one day's profiles into the profile store and return the new store.
 
     ``store`` defaults to the ``profile_store`` table under ``base``; a missing
-    store starts empty. The merged store goes to a new location (never over
-    the files being read), partitioned by day.
+    store starts empty. The new version goes to a new location.
     """
     batch = serialized_profiles(user_tag_rows(spark, base), day)
-    store = stored_profiles(spark, store or table_path(base, "profile_store"))
-    merged = upsert_day(store, batch, day)
-    target = out or fresh_path(spark, "profile_store")
-    write_parquet(merged, target, partition_by=["day"])
-    return read_profile_store(spark, target)
+    return store_day(spark, batch, day, store or table_path(base, "profile_store"), out)
+
+
+def keep_profiles(spark: SparkSession, base: str, found: DataFrame, day: str, out: str | None = None) -> DataFrame:
+    """Store one day's profile maps, also in the profile store, and return them as stored."""
+    path = fresh_path(spark, "profiles")
+    found.write.parquet(path)
+    kept = spark.read.parquet(path)
+    store_day(spark, serialize_maps(kept), day, table_path(base, "profile_store"), out)
+    return kept
 
 
-def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
-    """A day-partitioned profile store; ``day`` stays text ('yyyyMMdd')."""
-    rows = spark.read.schema(PROFILE_STORE_SCHEMA).parquet(path)
-    # A blank day is stored in the partition folder that reads back as null.
-    return rows.select("user_key", F.coalesce("day", F.lit("")).alias("day"), "tags")
+def kept_user_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY, out: str | None = None) -> DataFrame:
+    """``user_profiles``, written into a new version of the profile store (``out``) as well."""
+    return keep_profiles(spark, base, user_profiles(spark, base, day), day, out)
 
 
 # DuckDB statements of the same results (see adlens.plans.duck).

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import broadcast_if_small
-from adlens.operators.kpi import kpi_flags, kpi_report, region_counts as count_regions
+from adlens.operators.kpi import KPI_COLUMNS, kpi_flags, kpi_report, region_counts as count_regions, sum_kpis
 from adlens.plans import duck as _duck
 from adlens.plans.common import dictionary, dictionary_lines, events
 
@@ -50,6 +50,19 @@ def kpi_by_device_type(spark: SparkSession, base: str) -> DataFrame:
     return kpi_report(events(spark, base), ["devicetype"])
 
 
+def kpi_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel KPIs by region, device type and network, with every subtotal.
+
+    A column that a row totals over is null. The log is summed once at the finest
+    level, and the subtotals are built from those few rows.
+    """
+    keys = ["provincename", "cityname", "devicetype", "networkmannername"]
+    region, device, network = [keys[:2], keys[:1], []], [keys[2:3], []], [keys[3:], []]
+    levels = [[F.col(c) for c in r + d + n] for r in region for d in device for n in network]
+    finest = kpi_report(events(spark, base), keys)
+    return finest.groupingSets(levels, *keys).agg(*sum_kpis()).select(*keys, *KPI_COLUMNS)
+
+
 def kpi_by_isp(spark: SparkSession, base: str) -> DataFrame:
     return kpi_report(events(spark, base), ["ispname"])
 
@@ -112,6 +125,10 @@ _EVENTS_TEXT_CLEANED = """(SELECT * REPLACE (coalesce(provincename, '') AS provi
 
 FUNNEL_KPIS_BY_REGION_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["provincename", "cityname"])
 FUNNEL_KPIS_BY_DEVICE_TYPE_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["devicetype"])
+FUNNEL_KPI_CUBE_SQL = _duck.funnel_kpis(
+    _EVENTS_TEXT_CLEANED, ["provincename", "cityname", "devicetype", "networkmannername"]).replace(
+    "GROUP BY provincename, cityname, devicetype, networkmannername",
+    "GROUP BY GROUPING SETS ((provincename, cityname), (provincename), ()), CUBE (devicetype), CUBE (networkmannername)")
 FUNNEL_KPIS_BY_ISP_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["ispname"])
 FUNNEL_KPIS_BY_NETWORK_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["networkmannername"])
 FUNNEL_KPIS_BY_OS_SQL = _duck.funnel_kpis(_EVENTS_TEXT_CLEANED, ["client"])

@@ -40,8 +40,11 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False,
 
 
 def csv_line(key_cols: list[str], value_cols: list[str]) -> F.Column:
-    """'key,...,v1,...,vn' with values printed as doubles, nothing quoted."""
-    parts = [F.col(c).cast("string") for c in key_cols]
+    """'key,...,v1,...,vn' with values printed as doubles, nothing quoted.
+
+    Line ends in keys are written as blanks, so every row keeps to one line.
+    """
+    parts = [F.translate(F.col(c).cast("string"), "\r\n", "  ") for c in key_cols]
     parts += [F.col(c).cast("double").cast("string") for c in value_cols]
     return F.concat_ws(",", *parts).alias("value")
 

@@ -66,14 +66,15 @@ def user_tag_updates(spark: SparkSession, stream: DataFrame, base: str) -> DataF
     return rows.groupBy("user_key", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
-def _paths(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+def state_paths(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    """Where a stream keeps its checkpoint and its table."""
     root = state or fresh_path(spark, name)
     return f"{root}/checkpoint", f"{root}/table"
 
 
 def region_counts_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Event counts per province and city, kept up to date as log files arrive."""
-    checkpoint, table = _paths(spark, "region_counts_stream", state)
+    checkpoint, table = state_paths(spark, "region_counts_stream", state)
     sink = KeyedChangeLog(table, REGION)
     run_until_caught_up(region_count_updates(log_stream(spark, table_path(base, "ad_events"))), sink, checkpoint)
     return sink.current(spark, "provincename string, cityname string, cnt long")
@@ -81,7 +82,7 @@ def region_counts_stream(spark: SparkSession, base: str, state: str | None = Non
 
 def kpi_by_region_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     """Funnel KPIs per province and city, kept up to date as log files arrive."""
-    checkpoint, table = _paths(spark, "kpi_by_region_stream", state)
+    checkpoint, table = state_paths(spark, "kpi_by_region_stream", state)
     sink = KeyedChangeLog(table, REGION)
     run_until_caught_up(region_kpi_updates(log_stream(spark, table_path(base, "ad_events"))), sink, checkpoint)
     counts = ", ".join(f"{k} long" for k in KPI_COLUMNS[:7])
@@ -134,7 +135,7 @@ def user_profiles_stream(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
     holding many events is spread over many state keys. Changed profiles are
     upserted into the profile store log; the result is read from the entries.
     """
-    checkpoint, table = _paths(spark, "user_profiles_stream", state)
+    checkpoint, table = state_paths(spark, "user_profiles_stream", state)
     sink = ProfileStoreSink(table, day)
     run_until_caught_up(user_tag_updates(spark, log_stream(spark, table_path(base, "ad_events")), base), sink, checkpoint)
     return profile_maps(sink.current_entries(spark), day)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from adlens.functions.geohash import GEOHASH_ALPHABET, geohash
+from adlens.operators import geo as geo_ops
 from adlens.plans import geo
 from tests.oracle import assert_same, duckdb_over
 
@@ -125,3 +126,10 @@ def test_other_business_areas_keep_their_members_in_order(spark):
             '{"businessarea":null},{"businessarea":7},{"type":"shop"},{"businessarea": [ ]}]}}')
     counts = geocoder.business_area_poi_counts(geocoder.accepted_answers(_answers(spark, [body])))
     assert {tuple(r) for r in counts.collect()} == {('{"b":1,"a":["x"]}', 1), ("null", 1), ("7", 1), (None, 1)}
+
+
+def test_areas_split_verbatim_whatever_the_line_ends(spark):
+    # Made-up area lists.
+    rows = spark.createDataFrame([("a,\n",), ("a,b,,",), (",,",), ("\n,a\r\n,",), ("a",)], "areas string")
+    got = [r[0] for r in rows.select(geo_ops.split_areas(F.col("areas"))).collect()]
+    assert got == [["a", "\n"], ["a", "b"], [], ["\n", "a\r\n"], ["a"]]

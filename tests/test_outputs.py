@@ -58,3 +58,23 @@ def test_kpi_table_columns_bind_by_name(spark):
     assert row == {"provincename": "P", "cityname": "C", "requestcnt": 10.0, "iseffecnt": 9.0,
                    "adrequest": 8.0, "isbillingcnt": 5.0, "successbid": 4.0, "showcnt": 7.0,
                    "clickcnt": 6.0, "adcost": 3.5, "adpay": 2.5}
+
+
+def test_names_with_line_ends_keep_their_rows(spark):
+    # Made-up names with every kind of line end, parentheses and commas.
+    rows = [("P", "a\rb", 1), ("P", "a\nb", 2), ("P\r\n", "(x),\n(y", 3), ("", "\u2028,\n", 4), ("Q", "", 5)]
+    out = fresh_path(spark, "test-line-ends")
+    table = spark.createDataFrame(rows, outputs.REGION_COUNT_SCHEMA)
+    outputs.write_lines(table.select(outputs.tuple_line(table.columns)), out)
+    assert sorted(map(tuple, outputs.read_tuple_lines(spark, out).collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("job,plain,key", [(outputs.kept_kpi_by_media, reports.kpi_by_media, "appname"),
+                                           (outputs.kept_kpi_by_device_type, reports.kpi_by_device_type, "devicetype")])
+def test_kept_reports_are_returned_and_written(spark, odd, job, plain, key):
+    out = fresh_path(spark, "test-kept")
+    rows = {r[0]: tuple(r) for r in job(spark, odd, out).collect()}
+    assert {r[0]: tuple(r) for r in plain(spark, odd).collect()}.keys() == rows.keys()
+    kind = "int" if key == "devicetype" else "string"
+    written = {r[0]: tuple(r) for r in outputs.read_report_lines(spark, out, key, kind).collect()}
+    assert written == rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlens.session import fresh_path
 from adlens.plans import identity, profiles, tagging
 from tests.oracle import assert_same, duckdb_over
 
@@ -110,3 +111,25 @@ def test_upsert_creates_a_missing_store_and_repeats_cleanly(spark, sf0001):
     again = profiles.profile_store_upsert(spark, sf0001, store=first_out,
                                           out=fresh_path(spark, "test-store-v2"))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_kept_profiles_are_returned_and_in_the_store(spark, sf0001):
+    out = fresh_path(spark, "test-kept-profiles")
+    rows = profiles.kept_user_profiles(spark, sf0001, out=out)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, profiles.user_profiles(spark, sf0001).collect()))
+    day = profiles.stored_profiles(spark, out).where(f"day = '{profiles.DEFAULT_DAY}'")
+    assert set(map(tuple, profiles.profile_serialize(spark, sf0001).collect())) <= set(map(tuple, day.collect()))
+
+
+def test_a_new_store_version_writes_one_day_only(spark):
+    # Made-up profiles of three days, one of them blank.
+    def table(*rows):
+        return spark.createDataFrame(rows, "user_key string, day string, tags string")
+
+    first, second, third = (fresh_path(spark, "test-days") for _ in range(3))
+    table(("u", "1", "a,1"), ("v", "1", "b,1"), ("u", "2", "c,1"), ("u", "", "d,1")).write.parquet(first)
+    profiles.store_day(spark, table(("u", "1", "new,1")), "1", first, second)
+    assert spark.read.parquet(f"{second}/days/*").count() == 2
+    found = profiles.store_day(spark, table(("w", "3", "e,1")), "3", second, third).collect()
+    assert spark.read.parquet(f"{third}/days/*").count() == 1
+    assert sorted(map(tuple, found)) == [("u", "", "d,1"), ("u", "1", "new,1"), ("u", "2", "c,1"), ("v", "1", "b,1"), ("w", "3", "e,1")]
