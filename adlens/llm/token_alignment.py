@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -42,7 +43,7 @@ from adlens.session import fresh_path
 
 CACHED_WORDS = 200_000
 # Texts are aligned in blocks of about this many bytes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 # A long document is entered about every so many A tokens.
 LANE_TOKENS = 1024
 # How the byte-level tokenizer splits a text before it merges bytes.
@@ -89,18 +90,16 @@ class TokenizerPair:
         return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.large_binary())
 
     def ids(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
-        """Both tokenizers' ids of each text, as little-endian 32-bit numbers."""
+        """Both tokenizers' ids of each text, as 32-bit numbers."""
         chunks = [[c[1:] for c in CHUNKS.findall(" " + t)] if t.startswith(" ") or AFTER_BLANK.search(t)
                   else t.split(" ") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list(set().union(*chunks).difference(self.known))
-        a = self.a.encode_ordinary_batch([" " + c for c in new], num_threads=1)
-        b = self.b.encode(new, num_threads=1)
-        for chunk, x, y in zip(new, a, b):
+        for chunk, b in zip(new, self.b.encode(new, num_threads=1)):
             # An empty chunk is a lone space, to which the second tokenizer adds none.
-            y = y if chunk else [self.b.piece_to_id("▁")]
-            self.known[chunk] = np.array(x, "<i4").tobytes(), np.array(y, "<i4").tobytes()
+            b = b if chunk else [self.b.piece_to_id("▁")]
+            self.known[chunk] = (array("i", self.a.encode_ordinary(" " + chunk)).tobytes(), array("i", b).tobytes())
         found = [list(zip(*map(self.known.__getitem__, c))) for c in chunks]
         return [b"".join(f[0]) for f in found], [b"".join(f[1]) for f in found]
 
@@ -130,7 +129,7 @@ class Tokens:
     @staticmethod
     def of(found: list[bytes], table: pa.Array, texts: list[bytes]) -> tuple[Tokens, np.ndarray]:
         """The tokens, and whether each document's give its text."""
-        ids = np.frombuffer(b"".join(found), "<i4")
+        ids = np.frombuffer(b"".join(found), np.int32)
         offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int64)
         ends, data = joined(table, ids)
         at = ends[offsets].tolist()
