@@ -31,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.texts import byte_blocks
+from adlens.llm.texts import byte_blocks, hashed_runs
 from adlens.session import ensure_checkpoint_dir
 
 ITEM_BLOCK_BYTES = 16_000_000
@@ -43,24 +43,8 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """A 64-bit number for each word of some UTF-8 texts, and row offsets in words."""
     low = data | np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
     inside = ((low >= 48) & (low <= 57)) | ((low >= 97) & (low <= 122)) | (low >= 128)
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < len(data)]
-    starts[heads] = inside[heads]
-    first = np.flatnonzero(starts)
-    words_before = np.concatenate([[0], np.cumsum(starts)])
-    if not len(first):
-        return np.zeros(0, np.uint64), words_before[offsets]
-    # Bytes outside words add nothing; inside, each adds its value times a power
-    # that depends on its place in the word.
-    places = np.arange(len(low))
-    place = places - np.maximum.accumulate(np.where(starts, places, 0))
-    powers = np.cumprod(np.full(max(1, int(place[inside].max()) + 1), 0x9E3779B97F4A7C15, np.uint64))
-    terms = np.where(inside, (low.astype(np.uint64) + np.uint64(1)) * powers[np.where(inside, place, 0)],
-                     np.uint64(0))
-    hashes = np.add.reduceat(terms, first)
-    hashes ^= hashes >> np.uint64(29)
-    return hashes * np.uint64(0xBF58476D1CE4E5B9), words_before[offsets]
+    hashes, first = hashed_runs(low, inside, offsets)
+    return hashes, np.searchsorted(first, offsets)
 
 
 @dataclass

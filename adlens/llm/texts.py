@@ -31,6 +31,27 @@ def byte_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         row = end
 
 
+def hashed_runs(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit number for each run of bytes marked ``inside``, and where it starts; no run crosses rows."""
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    starts[heads] = inside[heads]
+    first = np.flatnonzero(starts)
+    if not len(first):
+        return np.zeros(0, np.uint64), first
+    # Bytes outside runs add nothing; inside, each adds its value times a power
+    # that depends on its place in the run.
+    places = np.arange(len(data))
+    place = places - np.maximum.accumulate(np.where(starts, places, 0))
+    powers = np.cumprod(np.full(max(1, int(place[inside].max()) + 1), 0x9E3779B97F4A7C15, np.uint64))
+    terms = np.where(inside, (data.astype(np.uint64) + np.uint64(1)) * powers[np.where(inside, place, 0)],
+                     np.uint64(0))
+    hashes = np.add.reduceat(terms, first)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9), first
+
+
 def char_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Code points and row offsets (in characters) of each block of whole texts."""
     for data, offsets in byte_blocks(texts):
