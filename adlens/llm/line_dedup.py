@@ -211,15 +211,16 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     spark = docs.sparkSession
     line = min_words // 2 + 1
     more = min_words - line
-    path, first_path, ends_path = (fresh_path(spark, name) for name in ("lines", "first-lines", "run-ends"))
+    path, first_path, ends_path, context_path = (
+        fresh_path(spark, name) for name in ("lines", "first-lines", "run-ends", "line-contexts"))
     (docs.select("doc_id", *row_keys(), F.explode(lines_of(line, more)("text")).alias("line"))
      .select("doc_id", *ROW_KEYS, "line.*").write.parquet(path))
     lines = spark.read.parquet(path)
     rank = row_rank(*ROW_KEYS, "place")
     (lines.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("times"))
      .where("times > 1").select("digest", "first").write.parquet(first_path))
-    # The stored first places give the join an exchange on both sides, so a line
-    # that very many documents share can be split.
+    # Stored first places and contexts give their joins an exchange on both sides,
+    # so a line that very many documents share can be split.
     first = [F.col("first")[k].alias(name) for k, name in zip([*ROW_KEYS, "place"], [*FIRST_KEYS, "first__place"])]
     repeated = (lines.join(spark.read.parquet(first_path), "digest").where(rank > F.col("first"))
                 .select(*ROW_KEYS, "place", *first).dropDuplicates([*ROW_KEYS, "place"]))
@@ -227,10 +228,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     ends = spark.read.parquet(ends_path)
     texts = docs.select("text", *[k.alias(name) for k, name in zip(row_keys(), FIRST_KEYS)])
     wanted = ends.groupBy(*FIRST_KEYS).agg(F.collect_set("first__place").alias("places"))
-    context = (texts.join(wanted, FIRST_KEYS).select(*FIRST_KEYS, F.explode(around(line, more)("text", "places")).alias("found"))
-               .select(*FIRST_KEYS, F.col("found.place").alias("first__place"), "found.before", "found.words")
-               .dropDuplicates([*FIRST_KEYS, "first__place"]))
-    found = (ends.join(context, [*FIRST_KEYS, "first__place"]).groupBy(*ROW_KEYS)
+    (texts.join(wanted, FIRST_KEYS).select(*FIRST_KEYS, F.explode(around(line, more)("text", "places")).alias("found"))
+     .select(*FIRST_KEYS, F.col("found.place").alias("first__place"), "found.before", "found.words")
+     .dropDuplicates([*FIRST_KEYS, "first__place"]).write.parquet(context_path))
+    found = (ends.join(spark.read.parquet(context_path), [*FIRST_KEYS, "first__place"]).groupBy(*ROW_KEYS)
              .agg(F.collect_list(F.struct("run", "place", "before", "words")).alias("repeated__ends")))
     columns = [F.col("cut__text.text").alias("text") if c == "text" else F.col(f"`{c}`")
                for c in docs.columns if c != removed]
