@@ -246,6 +246,35 @@ def distinct_sentences(rows: DataFrame) -> DataFrame:
     return sentences.join(copies, "at", "left_anti").select("doc_id", "label", "words")
 
 
+def unexplained(held: DataFrame, words: list[str], documents: int) -> list[str]:
+    """Those of ``words``, strongest first, that do not merely stand beside stronger ones.
+
+    A word that recurs in toxic documents by chance, such as one of their language
+    or topic, comes in few of them, and always beside the insults that made them
+    toxic. A word is kept if it is in at least a third as many toxic documents as
+    the strongest, or if it tells documents toxic that no stronger word does.
+    ``held`` has the words of the labelled sample, so few rows are collected.
+    """
+    if not words:
+        return []
+    both = held.select("doc_id", "label", F.explode(F.array_intersect("words", F.lit(words))).alias("word"))
+    holders: dict[str, dict] = {}
+    for row in both.toLocalIterator():
+        holders.setdefault(row["word"], {})[row["doc_id"]] = row["label"]
+    toxic = {doc for own in holders.values() for doc, label in own.items() if label}
+    share = max(1, len(toxic)) / documents
+    kept, seen, most = [], set(), sum(holders.get(words[0], {}).values())
+    for word in words:
+        labels = [label for doc, label in holders.get(word, {}).items() if doc not in seen]
+        t, c = sum(labels), len(labels) - sum(labels)
+        ratio = 2 * sum(n * math.log(n / ((t + c) * part)) for n, part in ((t, share), (c, 1 - share)) if n)
+        new = t > (t + c) * share and ratio > 2 * math.log(len(words)) + 2
+        if new or 3 * sum(holders.get(word, {}).values()) >= most:
+            kept.append(word)
+            seen.update(holders.get(word, {}))
+    return kept
+
+
 def training_words(rows: DataFrame, max_words: int) -> tuple[dict[str, int], dict[str, int]]:
     """Words tied to the toxic label, strongest first, and words of clean documents.
 
@@ -274,6 +303,7 @@ def training_words(rows: DataFrame, max_words: int) -> tuple[dict[str, int], dic
     others = words.where("c > 0").orderBy(F.desc("c"), "word").limit(max_words // 4).unionByName(
         words.where("c > 0").orderBy(spread("word", "clean"), "word").limit(max_words // 2))
     positive = {r["word"]: r["t"] for r in tied.collect()}
+    positive = {w: positive[w] for w in unexplained(held, [*positive], every)}
     return positive, {r["word"]: r["c"] for r in others.collect() if r["word"] not in positive}
 
 
