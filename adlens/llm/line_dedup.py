@@ -143,9 +143,11 @@ def repeated_words(words: np.ndarray, ends: list[dict], line: int, min_words: in
     """Word ranges of the repeated runs that are long enough, joined where they touch."""
     runs: dict[int, list[int]] = {}
     for end in ends:
-        if found := agreeing(words, end["place"], end["before"], np.frombuffer(end["words"], np.uint32), line):
-            run = runs.setdefault(end["run"], [*found])
-            run[:] = min(run[0], found[0]), max(run[1], found[1])
+        other = np.frombuffer(end["words"], np.uint32)
+        for at in end["at"]:
+            if found := agreeing(words, at["place"], end["before"], other, line):
+                run = runs.setdefault(at["run"], [*found])
+                run[:] = min(run[0], found[0]), max(run[1], found[1])
     joined: list[list[int]] = []
     for start, end in sorted(r for r in runs.values() if r[1] - r[0] >= min_words):
         if joined and start <= joined[-1][1]:
@@ -224,7 +226,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
     first = [F.col("first")[k].alias(name) for k, name in zip([*ROW_KEYS, "place"], [*FIRST_KEYS, "first__place"])]
     repeated = (lines.join(spark.read.parquet(first_path), "digest").where(rank > F.col("first"))
                 .select(*ROW_KEYS, "place", *first).dropDuplicates([*ROW_KEYS, "place"]))
-    run_ends(repeated, line).write.parquet(ends_path)
+    # A text that repeats one line many times needs the words around it only once.
+    (run_ends(repeated, line).groupBy(*ROW_KEYS, *FIRST_KEYS, "first__place")
+     .agg(F.collect_list(F.struct("run", "place")).alias("at")).write.parquet(ends_path))
     ends = spark.read.parquet(ends_path)
     texts = docs.select("text", *[k.alias(name) for k, name in zip(row_keys(), FIRST_KEYS)])
     wanted = ends.groupBy(*FIRST_KEYS).agg(F.collect_set("first__place").alias("places"))
@@ -232,7 +236,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "
      .select(*FIRST_KEYS, F.col("found.place").alias("first__place"), "found.before", "found.words")
      .dropDuplicates([*FIRST_KEYS, "first__place"]).write.parquet(context_path))
     found = (ends.join(spark.read.parquet(context_path), [*FIRST_KEYS, "first__place"]).groupBy(*ROW_KEYS)
-             .agg(F.collect_list(F.struct("run", "place", "before", "words")).alias("repeated__ends")))
+             .agg(F.collect_list(F.struct("at", "before", "words")).alias("repeated__ends")))
     columns = [F.col("cut__text.text").alias("text") if c == "text" else F.col(f"`{c}`")
                for c in docs.columns if c != removed]
     return (docs.withColumns(dict(zip(ROW_KEYS, row_keys()))).join(found, ROW_KEYS, "left")
