@@ -16,12 +16,13 @@ STAGES = dict(corpus_pipeline.STAGES)
 def base(spark, tmp_path_factory):
     """Made-up documents: a third shouted, a copy, a shared passage, a benchmark passage and odd rows.
 
+    The words before the shared passage differ, so it is no longer than it looks.
     The last columns have names that the stages could use themselves.
     """
     texts = {i: made_up(1000 + i, 80) for i in range(300)}
     rows = [(i, t.upper() + "!!!" if i in SHOUTED else t) for i, t in texts.items()]
-    rows += [(300, "  ".join(texts[1].split())), (301, f"{made_up(301, 80)}\n{PASSAGE}"),
-             (302, f"{made_up(302, 80)}\n{PASSAGE}"), (303, f"{made_up(303, 80)} {ITEM}"),
+    rows += [(300, "  ".join(texts[1].split())), (301, f"{made_up(301, 80)} one\n{PASSAGE}"),
+             (302, f"{made_up(302, 80)} two\n{PASSAGE}"), (303, f"{made_up(303, 80)} {ITEM}"),
              (304, None), (305, ""), (None, made_up(306, 80)), (307, made_up(307, 80)), (307, made_up(307, 80))]
     folder = str(tmp_path_factory.mktemp("corpus"))
     docs = spark.createDataFrame([(i, t, None, "site", len(t or ""), 0.5, "kept", "kept") for i, t in rows],
@@ -55,7 +56,7 @@ def test_one_document_of_each_group_of_copies_stays(spark, base):
 
 def test_repeated_passage_leaves_the_later_document(spark, base):
     texts = {r.doc_id: r for r in after(spark, base, "repeated_passages")}
-    assert PASSAGE in texts[301].text and texts[302].text == made_up(302, 80)
+    assert PASSAGE in texts[301].text and texts[302].text == f"{made_up(302, 80)} two"
     assert texts[302].n_chars == len(texts[302].text) and texts[302].unit == "kept"
 
 
