@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from adlens.functions.identity import primary_id
 from adlens.operators.joins import join_hubs
+from adlens.operators.overlap import MIN_SHARE, shared_users
 from adlens.plans import duck as _duck
 from adlens.plans.common import events
 from adlens.plans.graph import ID_GRAPH_SQL, connected_components
@@ -99,6 +100,11 @@ def lookalike_audience(spark: SparkSession, base: str, seed: DataFrame | None =
     return lookalike_scores(user_tag_rows(spark, base), seed if seed is not None else clicking_users(spark, base))
 
 
+def audience_overlap(spark: SparkSession, base: str, min_share: float = MIN_SHARE) -> DataFrame:
+    """Estimated users that any two audiences with ``min_share`` of all profiles have in common."""
+    return shared_users(user_tag_rows(spark, base), min_share)
+
+
 # DuckDB statements of the same results (see adlens.plans.duck).
 
 AUDIENCE_RETENTION_SQL = r"""
@@ -143,3 +149,14 @@ sums AS (
   FROM vectors LEFT JOIN goal USING (tag) WHERE NOT in_seed GROUP BY user_key)
 SELECT user_key, CASE WHEN lengths > 0 THEN dot / lengths ELSE 0 END AS similarity FROM sums
 """
+# Exact counts; the job's estimates differ by at most 5% of the users in either audience.
+SHARED_USERS_SQL = SUMMED_USER_TAGS_SQL + """,
+large AS (
+  SELECT tag, count(*) AS users FROM summed GROUP BY tag
+  HAVING 100 * count(*) >= (SELECT count(DISTINCT user_key) FROM summed)
+), shared AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n FROM summed a JOIN summed b USING (user_key)
+  WHERE a.tag < b.tag GROUP BY ALL)
+SELECT a.tag AS tag_a, b.tag AS tag_b, coalesce(n, 0) AS shared, a.users + b.users - coalesce(n, 0) AS either
+FROM large a JOIN large b ON a.tag < b.tag LEFT JOIN shared s ON s.tag_a = a.tag AND s.tag_b = b.tag
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import geo
 from adlens.operators.kpi import kpi_flag_columns, sum_kpis, KPI_COLUMNS
+from adlens.operators.nearby import EARTH_RADIUS_M, places_in_reach
 from adlens.operators.tags import business_area_rule, tag_rows
 from adlens.plans import duck as _duck
 from adlens.plans.common import area_sources, events
@@ -15,6 +16,8 @@ from adlens.sinks.files import write_parquet
 from adlens.sources import geocoder
 from adlens.sources.tables import read_table
 
+NEARBY_RADIUS_M = 5_000.0
+
 
 def located_events(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned events inside the service area, with parsed coordinates and cell.
@@ -30,6 +33,14 @@ def filter_geo_bbox(spark: SparkSession, base: str) -> DataFrame:
     return geo.located(raw).select("sessionid", "long", "lat", "lon_value", "lat_value")
 
 
+def nearby_areas(spark: SparkSession, base: str, radius_m: float = NEARBY_RADIUS_M) -> DataFrame:
+    """Each located event with every business area at most ``radius_m`` away, in any cell."""
+    answers = geocoder.accepted_answers(read_table(spark, base, "geocode_responses"))
+    places = answers.select(F.inline(geocoder.business_area_places(F.col("doc"))))
+    points = filter_geo_bbox(spark, base).select("sessionid", "lon_value", "lat_value")
+    return places_in_reach(points, places, radius_m).select("sessionid", "area", "distance_m")
+
+
 def geo_cell_assign(spark: SparkSession, base: str) -> DataFrame:
     return located_events(spark, base).select("sessionid", "geohash")
 
@@ -160,3 +171,19 @@ parts AS (
   WHERE json_type(p, '$.type') = 'VARCHAR' AND json_extract_string(p, '$.type') != ''
 )
 SELECT 'type：' || part AS type, count(*)::BIGINT AS cnt FROM parts WHERE part != '' GROUP BY 1"""
+NEARBY_AREAS_SQL = f"""WITH {_duck.LOCATED_EVENTS}, {_duck.ACCEPTED_ANSWERS},
+elements AS (
+  SELECT unnest(from_json(json_extract(body, '$.regeocode.addressComponent.businessAreas'), '["JSON"]')) AS e
+  FROM acc WHERE json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY'
+), located AS (
+  SELECT DISTINCT json_extract_string(e, '$.name') AS area, json_extract_string(e, '$.location') AS spot FROM elements
+  WHERE json_type(e, '$.name') = 'VARCHAR' AND json_type(e, '$.location') = 'VARCHAR'
+), places AS (
+  SELECT area, radians(split_part(spot, ',', 1)::DOUBLE) AS x, radians(split_part(spot, ',', 2)::DOUBLE) AS y FROM located
+  WHERE area != '' AND regexp_full_match(spot, '[+-]?[0-9]+([.][0-9]*)?,[+-]?[0-9]+([.][0-9]*)?')
+), spots AS (SELECT DISTINCT lon_value, lat_value, radians(lon_value) AS u, radians(lat_value) AS v FROM loc),
+near AS (
+  SELECT lon_value, lat_value, area,
+    min(2 * {EARTH_RADIUS_M} * asin(sqrt(sin((y - v) / 2) ** 2 + cos(y) * cos(v) * sin((x - u) / 2) ** 2))) AS distance_m
+  FROM spots, places GROUP BY ALL)
+SELECT sessionid, area, distance_m FROM loc JOIN near USING (lon_value, lat_value) WHERE distance_m <= {NEARBY_RADIUS_M}"""

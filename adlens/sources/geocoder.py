@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A JSON text that is one object ends with '}' (JSON white space may follow).
 _ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
 _NONZERO_INTEGER = r"^[+-]?0*[1-9][0-9]*\z"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+_LOCATION = rf"^{_NUMBER},{_NUMBER}\z"
 
 # Follows a body to show that the parser read all of it.
 _LAST = 7_342_190_586
@@ -70,6 +72,25 @@ def business_area_names(doc: Column) -> Column:
     return F.filter(names, lambda n: n.isNotNull() & (n != ""))
 
 
+def business_area_places(doc: Column) -> Column:
+    """(area, lon, lat) of each business area that has a name and a readable location.
+
+    A location is a string of two plain decimal numbers, longitude first, within
+    180 and 90 degrees.
+    """
+    areas = F.try_variant_get(doc, "$.regeocode.addressComponent.businessAreas", "array<variant>")
+
+    def place(e: Column) -> Column:
+        name, spot = F.variant_get(e, "$.name", "variant"), F.variant_get(e, "$.location", "variant")
+        text = F.when(_is_string(spot), F.variant_get(e, "$.location", "string"))
+        parts = F.split(F.when(text.rlike(_LOCATION), text), ",")
+        return F.struct(F.when(_is_string(name), F.variant_get(e, "$.name", "string")).alias("area"),
+                        parts[0].cast("double").alias("lon"), parts[1].cast("double").alias("lat"))
+
+    return F.filter(F.transform(F.coalesce(areas, F.array().cast("array<variant>")), place),
+                    lambda p: (p["area"] != "") & p["lon"].between(-180, 180) & p["lat"].between(-90, 90))
+
+
 def pois(doc: Column) -> Column:
     """The POI objects of an answer (other elements are skipped)."""
     items = F.try_variant_get(doc, "$.regeocode.pois", "array<variant>")

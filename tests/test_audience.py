@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from adlens.operators.overlap import shared_users
 from adlens.plans import audience, graph
 from tests.oracle import assert_same, duckdb_over
 
@@ -43,3 +44,38 @@ def test_lookalikes_of_made_up_users(spark):
     assert got == pytest.approx({"u": 1.0, "v": 0.0, "w": 0.0, "z": x / math.hypot(x, y)})
     nobody = audience.lookalike_scores(tags, seed.where("false")).collect()
     assert {r["similarity"] for r in nobody} == {0.0} and len(nobody) == 5
+
+
+def assert_close(got, exact):
+    """``exact`` holds (tag_a, tag_b, shared users, users in either)."""
+    found = {(r["tag_a"], r["tag_b"]): r["shared_estimate"] for r in got}
+    assert len(found) == len(got) and found.keys() == {(a, b) for a, b, *_ in exact}
+    for a, b, shared, either in exact:
+        assert found[a, b] >= 0 and abs(found[a, b] - shared) <= 0.05 * either
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_overlaps_match_exact_counts(spark, folder, sf001, odd):
+    base = sf001 if folder == "sf0.01" else odd
+    assert_close(audience.audience_overlap(spark, base).collect(),
+                 duckdb_over(base).execute(audience.SHARED_USERS_SQL).fetchall())
+
+
+def test_overlaps_of_audiences_beyond_a_sketch(spark):
+    """Nested, equal, separate and just too small audiences among 200,000 users."""
+    n = 200_000
+    bounds = {"all": (0, n), "half": (0, n // 2), "same half": (0, n // 2), "rest": (n // 2, n), "least": (0, n // 100),
+              "too few": (0, n // 100 - 1), "middle": (n // 4, n // 4 * 3)}
+    members = spark.range(n).selectExpr(
+        "'user ' || id AS user_key",
+        "explode(filter(array(%s), t -> t IS NOT NULL)) AS tag" % ", ".join(
+            f"IF(id >= {low} AND id < {high}, '{tag}', NULL)" for tag, (low, high) in bounds.items()))
+    del bounds["too few"]
+    exact = []
+    for a, (i, j) in bounds.items():
+        for b, (k, m) in bounds.items():
+            if a < b:
+                shared = max(0, min(j, m) - max(i, k))
+                exact.append((a, b, shared, j - i + m - k - shared))
+    assert_close(shared_users(members).collect(), exact)
+    assert shared_users(members.where("false")).collect() == []
