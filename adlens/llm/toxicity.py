@@ -12,19 +12,23 @@ machine. Landmarks and weights then fold into one table with a weight per
 subsequence. That gives exactly the machine's decision for any string, and a
 text costs ten table look-ups per letter however many landmarks there are.
 
-Labels come for whole documents, but one word makes a sentence toxic. Each word
-of a labelled sentence is an example: those tied to the toxic label by a
-likelihood-ratio test are positive, words of clean documents are negative. A
-document scores as its most toxic word, turned into a probability on the
-labelled documents.
+Labels come for whole documents, but single words make them toxic. Each word of
+a labelled sentence is an example. Those tied to the toxic label by a
+likelihood-ratio test are the first positive ones; words of toxic documents that
+the machine finds close to them, such as inflected forms and compounds, then
+join them, and it learns again. Words of clean documents are negative. A
+document scores by its two most toxic words, as clean documents may quote one.
+How much each of the two counts is learned from the labelled documents.
 
 Before matching, letters lose case and accents, digits that stand for letters
 are read as those, signs inside words are dropped, and letters spelled one by
-one with blanks between them are joined.
+one with blanks between them are joined. Scripts without blanks between words are
+read in pairs of neighbouring signs.
 
 Defined cases: null, empty and letterless texts get the score of a text
 without any toxic word. Without labels of both kinds every score is the
-smoothed share of label 1. Words over 32 letters are read in pieces of 32.
+smoothed share of label 1. Words over 32 letters are read in pieces of 32, each
+overlapping the next by half.
 Repeated rows get equal scores; other columns pass through untouched.
 """
 
@@ -50,31 +54,55 @@ GAP_PENALTY = 0.7
 # Places of the other three letters of a subsequence, at most two of them skipped over.
 SHAPES = [s for s in combinations(range(1, 6), 3)]
 LONGEST = 32
+STEP = LONGEST // 2
 # What a misjudged word costs the support vector machine, times the root of its count.
-COST = 10.0
+COST = 3.0
+# Words of toxic documents with a higher margin than this join the positive examples.
+NEAR = -0.4
+NO_WORD = -1.0
 SENTENCE_END = r"[.!?]+\s+|[\n。！？]+"
+# Signs of scripts that put no blanks between words: kana and Chinese characters.
+UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
 DIGITS = dict(zip("013457", "oieast"))
 
 
 @lru_cache(maxsize=1)
 def letter_codes() -> np.ndarray:
-    """Per code point: 0 white space, 1 to 31 a letter, 255 a sign to drop.
+    """Per code point two codes; the first is 0 for white space, 1 to 31 for a letter, 255 for a sign to drop.
 
-    a to z are 1 to 26; accents are dropped and other scripts share 27 to 31.
+    a to z are 1 to 26, without accents, and have 255 as their second code. A
+    letter of another script is one of 155 pairs, so neighbours in an alphabet differ.
     """
     low = lower_letters()
-    table = np.full(len(low), 255, np.uint8)
+    table = np.full((len(low), 2), 255, np.uint8)
     for code in np.flatnonzero(low):
         base = unicodedata.normalize("NFD", chr(low[code]))[0]
-        table[code] = ord(base) - 96 if "a" <= base <= "z" else 27 + int(low[code]) % 5
+        if "a" <= base <= "z":
+            table[code, 0] = ord(base) - 96
+        else:
+            table[code] = 27 + ord(base) // 31 % 5, 1 + ord(base) % 31
     for digit, letter in DIGITS.items():
-        table[ord(digit)] = ord(letter) - 96
+        table[ord(digit), 0] = ord(letter) - 96
     for code in range(len(table)):
         if chr(code).isspace():
-            table[code] = 0
+            table[code] = 0, 255
     return table
 
 
+def sign_pairs(unspaced: np.ndarray, codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes and text numbers with each run of ``unspaced`` signs written as its pairs of neighbours."""
+    before = np.zeros(len(text), bool)
+    before[1:] = unspaced[1:] & unspaced[:-1] & (text[1:] == text[:-1])
+    after = np.append(before[1:], False)
+    copies = np.where(after, 4, np.where(before, 0, 1))  # a blank, both signs, a blank
+    source = np.repeat(np.arange(len(text)), copies)
+    place = np.arange(len(source)) - np.repeat(np.cumsum(copies) - copies, copies)
+    blank = after[source] & (place % 3 == 0)
+    codes = codes[source + (place == 2)]
+    codes[blank] = 0, 255
+    return codes, text[source]
+
+
 def word_stream(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words as one run of codes, each framed by a 0 on either side.
 
@@ -83,13 +111,18 @@ def word_stream(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """
     codes = letter_codes()[chars]
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    kept = codes != 255
-    codes, text = codes[kept], text[kept]
-    letter = codes > 0
+    kept = codes[:, 0] != 255
+    codes, text, chars = codes[kept], text[kept], chars[kept]
+    unspaced = np.zeros(len(chars), bool)
+    for low, high in UNSPACED:
+        unspaced |= (chars >= low) & (chars <= high)
+    if unspaced.any():
+        codes, text = sign_pairs(unspaced, codes, text)
+    letter = codes[:, 0] > 0
     word = np.cumsum(~letter | (np.diff(text, prepend=-1) != 0))[letter]
     codes, text = codes[letter], text[letter]
     if not len(codes):
-        return codes, np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
+        return np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
     first = np.flatnonzero(np.diff(word, prepend=-1))
     sizes = np.diff(np.append(first, len(codes)))
     # Letters spelled out one by one belong to one word.
@@ -98,14 +131,19 @@ def word_stream(chars: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     joined[1:] &= sizes[:-1] == 1
     first = first[~joined]
     sizes = np.diff(np.append(first, len(codes)))
-    parts = -(-sizes // LONGEST)
+    parts = np.maximum(1, -(-(sizes - STEP) // STEP))
     piece = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first = np.repeat(first, parts) + piece * LONGEST
-    sizes = np.diff(np.append(first, len(codes)))
-    framed = np.zeros(len(codes) + 2 * len(first), np.uint8)
+    ends = np.repeat(first + sizes, parts)
+    first = np.repeat(first, parts) + piece * STEP
+    sizes = np.minimum(LONGEST, ends - first)
     number = np.repeat(np.arange(len(first)), sizes)
-    framed[np.arange(len(codes)) + 2 * number + 1] = codes
-    return framed, first + 2 * np.arange(len(first)), np.bincount(text[first], minlength=len(offsets) - 1)
+    both = codes[np.arange(len(number)) + (first - np.cumsum(sizes) + sizes)[number]]
+    used = both != 255
+    number = np.repeat(number, used.sum(axis=1))
+    framed = np.zeros(len(number) + 2 * len(first), np.uint8)
+    framed[np.arange(len(number)) + 2 * number + 1] = both[used]
+    lengths = np.bincount(number, minlength=len(first)) + 2
+    return framed, np.cumsum(lengths) - lengths, np.bincount(text[first], minlength=len(offsets) - 1)
 
 
 def subsequences(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -132,16 +170,14 @@ def word_sizes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def kernel_rows(words: list[str]) -> np.ndarray:
     """Each word's weighted subsequences as (word, subsequence, weight) columns."""
-    rows = []
-    letters = letter_codes()
-    codes = [np.concatenate([[0], c[(c > 0) & (c < 255)][:LONGEST], [0]])
-             for c in (letters[[ord(x) for x in w]] for w in words)]
-    starts = np.cumsum([0] + [len(c) for c in codes[:-1]]).astype(np.int64)
-    stream = np.concatenate(codes).astype(np.uint8)
-    scale = word_sizes(stream, starts)
-    for at, found, weight in subsequences(stream, starts):
-        word = np.searchsorted(starts, at, "right") - 1
-        rows.append(np.stack([word, found, weight / scale[word]]))
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    codes, starts, pieces = word_stream(chars, np.cumsum([0, *map(len, words)]))
+    owner = np.repeat(np.arange(len(words)), pieces)
+    scale = word_sizes(codes, starts)
+    rows = [np.zeros((3, 0))]
+    for at, found, weight in subsequences(codes, starts):
+        piece = np.searchsorted(starts, at, "right") - 1
+        rows.append(np.stack([owner[piece], found, weight / scale[piece]]))
     return np.concatenate(rows, axis=1)
 
 
@@ -183,45 +219,64 @@ def fit_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray,
 
 @dataclass
 class ToxicityModel:
-    """A weight per subsequence, the bias, and the line from margins to log odds."""
+    """A weight per subsequence, the bias, and the line from a text's two highest margins to log odds."""
 
     table: np.ndarray
     bias: float
-    slope: float
+    slopes: np.ndarray
     offset: float
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """The machine's decision for each text's most toxic word; -1 without words."""
-        out = []
+        """The machine's decisions for each text's two most toxic words; -1 for a missing word."""
+        out = [np.zeros((0, 2))]
         for chars, offsets in char_blocks(texts):
             codes, starts, words = word_stream(chars, offsets)
-            best = np.full(len(words), -1.0)
+            best = np.full((len(words), 2), NO_WORD)
             if len(starts):
                 sums = np.zeros(len(codes), np.float32)
                 for at, found, weight in subsequences(codes, starts):
                     sums[at] += self.table[found] * np.float32(weight)
                 each = np.add.reduceat(sums, starts) / word_sizes(codes, starts) + self.bias
                 full = np.flatnonzero(words)
-                best[full] = np.maximum.reduceat(each, (np.cumsum(words) - words)[full])
-            out.append(np.maximum(best, -1.0))
-        return np.concatenate(out or [np.zeros(0)])
+                first = (np.cumsum(words) - words)[full]
+                best[full, 0] = np.maximum.reduceat(each, first)
+                # Take each text's strongest word out once to find the next one.
+                text = np.repeat(np.arange(len(words)), words)
+                top = np.flatnonzero(each == best[text, 0].astype(each.dtype))
+                each[top[np.diff(text[top], prepend=-1) != 0]] = NO_WORD
+                best[full, 1] = np.maximum.reduceat(each, first)
+            out.append(np.maximum(best, NO_WORD))
+        return np.concatenate(out)
+
+    def add_margins(self, docs: DataFrame, name: str, text: str = "text") -> DataFrame:
+        """``docs`` with ``margins`` as an array in column ``name``."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("array<double>")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                found = shared.value.margins(texts)
+                yield pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * 2, found.ravel())
+
+        return docs.withColumn(name, both(F.col(text)))
 
     def add_score(self, docs: DataFrame, name: str, text: str = "text") -> DataFrame:
         """``docs`` with the probability of being toxic in column ``name``."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
-        def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield pa.array(shared.value.margins(texts), pa.float64())
+                model = shared.value
+                odds = model.margins(texts) @ model.slopes + model.offset
+                yield pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))), pa.float64())
 
-        odds = margin.asNondeterministic()(F.col(text)) * F.lit(self.slope) + F.lit(self.offset)
-        return docs.withColumn(name, 1.0 / (1.0 + F.exp(-odds)))
+        return docs.withColumn(name, score(F.col(text)))
 
 
 def constant_model(ones: float, rows: float) -> ToxicityModel:
     share = (ones + 0.5) / (rows + 1.0)
-    return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
+    return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, np.zeros(2), float(np.log(share / (1 - share))))
 
 
 def distinct_sentences(rows: DataFrame) -> DataFrame:
@@ -230,7 +285,9 @@ def distinct_sentences(rows: DataFrame) -> DataFrame:
     Sentences are nearly equal if they share three of their four lowest hashes
     of neighbouring words. A set phrase alone does not make them so.
     """
-    split = F.filter(F.split(F.lower("sentence"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    signs = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in UNSPACED)
+    paired = F.regexp_replace(F.lower("sentence"), f"([{signs}])(?=([{signs}]))", " $1$2 ")
+    split = F.filter(F.split(paired, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
     sentences = (rows.select("doc_id", "label", F.posexplode(F.split("text", SENTENCE_END)).alias("place", "sentence"))
                  .select("doc_id", "label", F.struct("doc_id", "place").alias("at"), split.alias("words"))
                  .where(F.size("words") > 0))
@@ -275,8 +332,8 @@ def unexplained(held: DataFrame, words: list[str], documents: int) -> list[str]:
     return kept
 
 
-def training_words(rows: DataFrame, max_words: int) -> tuple[dict[str, int], dict[str, int]]:
-    """Words tied to the toxic label, strongest first, and words of clean documents.
+def training_words(rows: DataFrame, max_words: int, marks: int = 384) -> tuple[dict[str, int], dict[str, int]]:
+    """Words tied to the toxic label or close to such words, and words of clean documents.
 
     Each word comes with the number of documents that hold it in a sentence of
     their own, so copies add no evidence.
@@ -304,11 +361,40 @@ def training_words(rows: DataFrame, max_words: int) -> tuple[dict[str, int], dic
         words.where("c > 0").orderBy(spread("word", "clean"), "word").limit(max_words // 2))
     positive = {r["word"]: r["t"] for r in tied.collect()}
     positive = {w: positive[w] for w in unexplained(held, [*positive], every)}
-    return positive, {r["word"]: r["c"] for r in others.collect() if r["word"] not in positive}
+    negative = {r["word"]: r["c"] for r in others.collect()}
+    # Forms of a learned word are each too rare to pass the test, but resemble it.
+    leaning = words.where((F.col("t") > 1) & (F.col("t") / toxic > 2 * F.col("c") / clean))
+    for _ in range(2 if positive else 0):
+        machine = fit_words(positive, {w: n for w, n in negative.items() if w not in positive}, marks)
+        close = (machine.add_margins(leaning, "margins", "word").where(F.col("margins")[0] > NEAR)
+                 .orderBy(F.desc("t"), "word").limit(max_words // 8).collect())
+        positive = {r["word"]: r["t"] for r in close} or positive
+    return positive, {w: n for w, n in negative.items() if w not in positive}
+
+
+def fit_words(tied: dict[str, int], others: dict[str, int], marks: int) -> ToxicityModel:
+    """A machine that tells the words ``tied`` to the toxic label from ``others``; its scores are not calibrated."""
+    positive, negative = list(tied), list(others)
+    words = positive + negative
+    # Landmarks: the most frequent toxic words, and clean words spread over the rest.
+    half = marks // 2
+    chosen = positive[:half] + negative[::max(1, len(negative) // half)][:half]
+    landmarks = kernel_rows(chosen)
+    values, vectors = np.linalg.eigh(kernel(landmarks, len(chosen), landmarks, len(chosen)))
+    kept = values > 1e-6 * values.max()
+    whiten = vectors[:, kept] / np.sqrt(values[kept])
+    blocks = [words[i:i + 1000] for i in range(0, len(words), 1000)]
+    features = np.concatenate([kernel(kernel_rows(b), len(b), landmarks, len(chosen)) @ whiten for b in blocks])
+    signs = np.where(np.arange(len(words)) < len(positive), 1.0, -1.0)
+    costs = COST * np.sqrt(np.array([*tied.values(), *others.values()], float))
+    weights, bias = fit_machine(features, signs, costs)
+    table = np.zeros(LETTERS ** 4, np.float32)
+    np.add.at(table, landmarks[1].astype(np.int64), landmarks[2] * (whiten @ weights)[landmarks[0].astype(np.int64)])
+    return ToxicityModel(table, bias, np.array([1.0, 0.0]), 0.0)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 8000,
-                 max_words: int = 8000, marks: int = 192) -> ToxicityModel:
+                 max_words: int = 8000, marks: int = 384) -> ToxicityModel:
     """Learn from ``labels`` (doc_id and a 0/1 label) and the sentences of ``docs``.
 
     About ``max_rows`` labelled documents are used, half of each label where
@@ -322,43 +408,42 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_r
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
         return constant_model(toxic, toxic + clean)
-    tied, others = training_words(rows, max_words)
+    tied, others = training_words(rows, max_words, marks)
     if not tied:
         return constant_model(toxic, toxic + clean)
-    positive, negative = list(tied), list(others)
-    words = positive + negative
-    # Landmarks: the strongest toxic words, and clean words spread over the rest.
-    half = marks // 2
-    chosen = positive[:half] + negative[::max(1, len(negative) // half)][:half]
-    marks_ = kernel_rows(chosen)
-    among = kernel(marks_, len(chosen), marks_, len(chosen))
-    values, vectors = np.linalg.eigh(among)
-    kept = values > 1e-6 * values.max()
-    whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = kernel(kernel_rows(words), len(words), marks_, len(chosen)) @ whiten
-    signs = np.where(np.arange(len(words)) < len(positive), 1.0, -1.0)
-    costs = COST * np.sqrt(np.array([*tied.values(), *others.values()], float))
-    weights, bias = fit_machine(features, signs, costs)
-    table = np.zeros(LETTERS ** 4, np.float32)
-    np.add.at(table, marks_[1].astype(np.int64), marks_[2] * (whiten @ weights)[marks_[0].astype(np.int64)])
-    model = ToxicityModel(table, bias, 1.0, 0.0)
-    scored = model.add_score(rows, "score").select(
-        "label", "weight", F.log(F.col("score") / (1 - F.col("score"))).alias("margin")).toPandas()
-    model.slope, model.offset = fit_line(*(scored[c].to_numpy(float) for c in ("margin", "label", "weight")))
+    model = fit_words(tied, others, marks)
+    scored = model.add_margins(rows, "margins").select("label", "weight", "margins").toPandas()
+    model.slopes, model.offset = fit_line(np.stack(scored["margins"].to_numpy()),
+                                          *(scored[c].to_numpy(float) for c in ("label", "weight")))
     return model
 
 
-def fit_line(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and offset from margins to log odds: a ridge-penalised logistic fit."""
-    x = np.column_stack([margins, np.ones(len(margins))])
+def fit_line(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and offset from two margins to log odds: a ridge-penalised logistic fit.
+
+    The second margin has the higher penalty, so the strongest word decides
+    where it suffices. No slope is negative: a toxic word never lowers a score.
+    """
+    slopes, offset = logistic(margins, labels, weights, np.array([1e-2, 1e-1]))
+    if slopes.min() < 0:
+        kept = int(slopes.argmax())
+        one, offset = logistic(margins[:, [kept]], labels, weights, np.array([1e-2]))
+        slopes = np.zeros(2)
+        slopes[kept] = max(0.0, one[0])
+    return slopes, offset
+
+
+def logistic(x: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: np.ndarray) -> tuple[np.ndarray, float]:
+    x = np.column_stack([x, np.ones(len(x))])
     weights = weights / weights.mean()
-    w = np.zeros(2)
+    ridge = np.append(ridge, 1e-6)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (weights * (p - labels)) + np.array([1e-2 * w[0], 0])
-        curve = (x * (weights * p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag([1e-2, 1e-6])
+        gradient = x.T @ (weights * (p - labels)) + ridge * w
+        curve = (x * (weights * p * (1 - p) + 1e-9)[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(curve, gradient)
         w -= np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    return float(w[0]), float(w[1])
+    return w[:-1], float(w[-1])
