@@ -16,7 +16,8 @@ are placed each for itself. Without records the map deals out the slots evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.session import fresh_path
@@ -86,9 +87,24 @@ def store_map(slot_map: DataFrame, path: str) -> DataFrame:
     return stored.where(F.col("version") == stored.agg(F.max("version")).first()[0])
 
 
-def place_records(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
+def last_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of the map stored at ``path``, or None before the first."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return stored.where(F.col("version") == stored.agg(F.max("version")).first()[0])
+
+
+def place_records(docs: DataFrame, shards: int, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, virtual_slot, shard, slot) of every record.
 
+    With ``map_path``, the last map stored there is edited and the new version is
+    added to it, so most records stay on the shard of the run before. Keep
+    ``slots`` the same for all runs. Without it, the layout starts afresh.
+
     ``slot`` is the record's place in its shard, without gaps from 0. It is the
     place within the record's virtual slot after all earlier slots of the
     shard, so no shard is ever sorted as a whole.
@@ -101,7 +117,8 @@ def place_records(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame
                 virtual_slot(key, slots).alias("slot")).write.parquet(path)
     records = spark.read.parquet(path)
     sizes = slot_sizes(records, slots)
-    slot_map = store_map(edit_map(sizes, shards), fresh_path(spark, "slot-map"))
+    current = last_map(spark, map_path) if map_path else None
+    slot_map = store_map(edit_map(sizes, shards, current), map_path or fresh_path(spark, "slot-map"))
     before = F.sum("rows").over(Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.join(slot_map, "slot").select("slot", "shard", F.coalesce(before, F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy("slot").orderBy("doc_id", "text_crc32")) - 1
