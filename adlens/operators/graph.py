@@ -10,19 +10,25 @@ which cuts the lineage and lets a lost executor resume from the last round.
 
 The rounds stop when the edges form stars around each component's smallest
 node: no node is both a leaf and a centre and every leaf has one edge.
+
 Vertex ids are strings and components are named by their smallest id in
-binary order.
+binary order. Since ids are long and every round moves each edge several times,
+the rounds run on 64-bit numbers of the ids. Numbers are hashes; they are checked
+to differ for all ids, and drawn anew if two ids ever share one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.joins import join_hubs
 from adlens.session import ensure_checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 100
+MAX_DRAWS = 20
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -84,19 +90,41 @@ def star_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     raise ComponentsDidNotConverge(f"components did not converge in {max_rounds} rounds")
 
 
+def id_number(id_col: str, draw: int) -> Column:
+    """A 64-bit number for an id, another one in each ``draw``; null for null."""
+    return F.when(F.col(id_col).isNotNull(), F.xxhash64(F.lit(draw), F.col(id_col)))
+
+
+def injective_draw(ids: DataFrame, number: Callable[[str, int], Column] = id_number) -> int:
+    """The first draw that gives each of the distinct ``ids`` a number of its own."""
+    for draw in range(MAX_DRAWS):
+        shared = ids.groupBy(number("id", draw).alias("n")).count().where(F.col("count") > 1)
+        if shared.limit(1).count() == 0:
+            return draw
+    raise RuntimeError(f"ids still share numbers after {MAX_DRAWS} draws")
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
                          src: str = "src", dst: str = "dst",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """(id, component) for every vertex and edge endpoint; component = smallest id."""
-    stars = star_edges(edges, src, dst, max_rounds)
-    # Every edge endpoint is a leaf (a) or a centre (b) of the stars, so the
-    # checkpointed stars stand in for the edges here.
-    ids = (vertices.select(F.col(id_col).alias("id"))
-           .unionByName(stars.select(F.col("a").alias("id")))
-           .unionByName(stars.select(F.col("b").alias("id")))
-           .where(F.col("id").isNotNull()).distinct())
-    return (ids.join(stars, ids["id"] == stars["a"], "left")
-            .select("id", F.coalesce(F.col("b"), F.col("id")).alias("component")))
+                         max_rounds: int = DEFAULT_MAX_ROUNDS, all_listed: bool = False) -> DataFrame:
+    """(id, component) for every vertex and edge endpoint; component = smallest id.
+
+    With ``all_listed``, ``vertices`` must hold every endpoint, and the edges
+    aren't searched for more.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    ids = vertices.select(F.col(id_col).alias("id"))
+    if not all_listed:
+        linked = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
+        ids = ids.unionByName(linked.select(F.explode(F.array(src, dst)).alias("id")))
+    ids = ids.where(F.col("id").isNotNull()).distinct().checkpoint(eager=True)
+    draw = injective_draw(ids)
+    stars = star_edges(edges.select(id_number(src, draw).alias("src"), id_number(dst, draw).alias("dst")),
+                       max_rounds=max_rounds)
+    roots = (ids.withColumn("n", id_number("id", draw)).join(stars, F.col("n") == F.col("a"), "left")
+             .select("id", F.coalesce("b", "n").alias("root")))
+    names = roots.groupBy("root").agg(F.min("id").alias("component"))
+    return join_hubs(roots, names, "root").select("id", "component")
 
 
 def component_members(labels: DataFrame) -> DataFrame:

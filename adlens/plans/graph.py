@@ -52,7 +52,7 @@ def connected_components(spark: SparkSession, base: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     edges = identity_edges(spark, base).checkpoint(eager=True)
-    return components_of(edges.select(F.col("dst").alias("id")), edges)
+    return components_of(edges.select(F.col("dst").alias("id")), edges, all_listed=True)
 
 
 def component_members(spark: SparkSession, base: str) -> DataFrame:

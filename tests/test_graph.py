@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from adlens.operators.graph import ComponentsDidNotConverge, component_members, connected_components
+from adlens.operators import graph as operators
+from adlens.operators.graph import (ComponentsDidNotConverge, component_members, connected_components,
+                                    id_number, injective_draw)
 from adlens.plans import graph
 from tests.oracle import assert_same, duckdb_over
 
@@ -99,6 +102,23 @@ def test_round_limit_raises(spark):
         connected_components(v, e, max_rounds=1).collect()
 
 
+def test_ids_that_share_a_number_are_numbered_anew(spark):
+    ids = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+
+    def number(col, draw):
+        return F.length(col) if draw < 2 else id_number(col, draw)
+
+    assert injective_draw(ids, number) == 2
+
+
+def test_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
+    seen = []
+    rounds = operators.star_edges
+    monkeypatch.setattr(operators, "star_edges", lambda edges, *a, **b: seen.append(edges.dtypes) or rounds(edges, *a, **b))
+    assert _components(spark, ["a", "b"], [("b", "a")]) == {"a": "a", "b": "a"}
+    assert seen == [[("src", "bigint"), ("dst", "bigint")]]
+
+
 def test_members_sorted(spark):
     labels = spark.createDataFrame([("b", "a"), ("a", "a"), ("c", "a"), ("x", "x")],
                                    "id string, component string")
