@@ -21,10 +21,9 @@ from adlens.operators.graph import connected_components as components_of
 from adlens.operators.joins import broadcast_if_small, join_hubs
 from adlens.operators.profiles import profile_maps, sum_tag_weights
 from adlens.plans import geo as geo_plans
-from adlens.plans.common import (area_sources, dictionary, dictionary_lines, events,
-                                 stop_word_lines, stop_words)
+from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
 from adlens.plans.profiles import DEFAULT_DAY, keep_profiles, serialized_profiles, store_day
-from adlens.session import ensure_checkpoint_dir
+from adlens.session import ensure_checkpoint_dir, fresh_path
 from adlens.sources.tables import table_path
 
 
@@ -75,6 +74,16 @@ def _event_cells(df: DataFrame) -> DataFrame:
     return staged.withColumn("geohash", F.when(inside, cell)).drop("lon_value", "lat_value")
 
 
+def stored_areas(spark: SparkSession, base: str) -> DataFrame:
+    """The areas of each cell, stored so that their own size decides how they are joined.
+
+    The geocoder answers they come from are many times larger.
+    """
+    path = fresh_path(spark, "cell-areas")
+    geo_plans.business_area_table(spark, base).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
     """Vertex rows: the first id carries the event's tags (weight 1) and all the
     event's ids (weight 0); every other id gets one row with a null tag.
@@ -84,11 +93,11 @@ def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
     """
     ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
                                        dictionary_lines(spark, base)))
-    areas = geo_plans.business_area_table(spark, base)
+    areas = stored_areas(spark, base)
     # Events without a cell get a key that no cell has, so they don't pile up in one partition.
     ev = geo.attach_cell_areas(
         ev.withColumn("geohash", F.coalesce("geohash", F.concat(F.lit("#"), F.col("sessionid")))),
-        areas, bound=area_sources(spark, base))
+        areas)
     first = F.col("first_id")
     no_text = F.lit(None).cast("string")
     tag_entries = F.transform(
@@ -129,8 +138,8 @@ def first_id_tag_sums(spark: SparkSession, base: str) -> DataFrame:
     summed = rows.groupBy("first_id", "tag", "cell").agg(F.sum("weight").alias("weight"))
     keyed = summed.withColumn(
         "geohash", F.coalesce(F.col("cell"), F.concat(F.lit("#"), F.col("first_id"))))
-    areas = geo_plans.business_area_table(spark, base)
-    joined = geo.attach_cell_areas(keyed, areas, bound=area_sources(spark, base))
+    areas = stored_areas(spark, base)
+    joined = geo.attach_cell_areas(keyed, areas)
     tags = F.when(F.col("cell").isNull(), F.array(F.col("tag"))).otherwise(
         F.coalesce(F.col("areas"), F.array().cast("array<string>")))
     return sum_tag_weights(joined.select("first_id", F.explode(tags).alias("tag"), "weight"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from adlens.operators import graph as operators
 from adlens.operators.graph import (ComponentsDidNotConverge, component_members, connected_components,
                                     id_number, injective_draw)
+from adlens.operators.joins import planned_bytes
 from adlens.plans import graph
+from adlens.sources.tables import read_table
 from tests.oracle import assert_same, duckdb_over
 
 
@@ -111,6 +113,12 @@ def test_ids_that_share_a_number_are_numbered_anew(spark):
     assert injective_draw(ids, number) == 2
 
 
+def test_areas_are_weighed_without_their_answers(spark, sf001):
+    """The geocoder's answers are far larger than the areas, whose size decides on a broadcast."""
+    answers = read_table(spark, sf001, "geocode_responses")
+    assert planned_bytes(graph.stored_areas(spark, sf001)) * 2 < planned_bytes(answers)
+
+
 def test_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
     seen = []
     rounds = operators.star_edges
