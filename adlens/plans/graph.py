@@ -84,20 +84,31 @@ def stored_areas(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
-    """Vertex rows: the first id carries the event's tags (weight 1) and all the
-    event's ids (weight 0); every other id gets one row with a null tag.
-
-    All three kinds of row come from one array per event, so the log is
-    scanned once.
-    """
+def tagged_events(spark: SparkSession, base: str) -> DataFrame:
+    """Events with ids and all that their tags need: app names and business areas."""
     ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
                                        dictionary_lines(spark, base)))
-    areas = stored_areas(spark, base)
     # Events without a cell get a key that no cell has, so they don't pile up in one partition.
-    ev = geo.attach_cell_areas(
+    return geo.attach_cell_areas(
         ev.withColumn("geohash", F.coalesce("geohash", F.concat(F.lit("#"), F.col("sessionid")))),
-        areas)
+        stored_areas(spark, base))
+
+
+def with_components(spark: SparkSession, base: str) -> DataFrame:
+    """``tagged_events`` with the component that all ids of the event lie in.
+
+    An event is one row here and many once its tags are listed, so labels are
+    joined before that.
+    """
+    labels = connected_components(spark, base).withColumnRenamed("id", "first_id")
+    return join_hubs(tagged_events(spark, base), labels, "first_id")
+
+
+def vertex_rows(ev: DataFrame, stop: DataFrame, *keys: str) -> DataFrame:
+    """Vertex rows (keys, id, tag, weight) of ``tagged_events``.
+
+    All kinds of row come from one array per event, so the log is scanned once.
+    """
     first = F.col("first_id")
     no_text = F.lit(None).cast("string")
     tag_entries = F.transform(
@@ -108,11 +119,20 @@ def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
         first.alias("id"), x.alias("tag"), no_text.alias("word"), F.lit(0).cast("long").alias("weight")))
     other_ids = F.transform(F.slice(F.col("ids"), 2, F.size("ids") - 1), lambda x: F.struct(
         x.alias("id"), no_text.alias("tag"), no_text.alias("word"), F.lit(0).cast("long").alias("weight")))
-    rows = ev.select("sessionid", F.inline(F.concat(tag_entries, id_tags, other_ids)))
+    rows = ev.select(*keys, F.inline(F.concat(tag_entries, id_tags, other_ids)))
     word_ok = F.col("word").isNull() | T.keyword_length_ok(F.col("word"))
     rows = rows.where((F.col("weight") == 0) | (F.col("tag").isNotNull() & word_ok))
-    stop = broadcast_if_small(stop_words(spark, base), bound=stop_word_lines(spark, base))
-    return rows.join(stop, "word", "left_anti").select("sessionid", "id", "tag", "weight")
+    return rows.join(stop, "word", "left_anti").select(*keys, "id", "tag", "weight")
+
+
+def _stop(spark: SparkSession, base: str) -> DataFrame:
+    return broadcast_if_small(stop_words(spark, base), bound=stop_word_lines(spark, base))
+
+
+def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
+    """Vertex rows: the first id carries the event's tags (weight 1) and all the
+    event's ids (weight 0); every other id gets one row with a null tag."""
+    return vertex_rows(tagged_events(spark, base), _stop(spark, base), "sessionid")
 
 
 def component_attach(spark: SparkSession, base: str) -> DataFrame:
@@ -123,45 +143,21 @@ def component_attach(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_id_tag_sums(spark: SparkSession, base: str) -> DataFrame:
-    """(first_id, tag, weight) summed over events, business areas included.
-
-    Tag rows and cell rows are summed per (first id, tag, cell) in one pass
-    over the log, so the area table is joined to one row per id and cell. A
-    single left join then replaces each cell row by its areas; rows without
-    a cell carry a join key that no cell has (spread by first id), so a
-    shuffled join does not pile them into one partition.
-    """
-    ev = _event_cells(T.with_app_names(id_events(spark, base), dictionary(spark, base),
-                                       dictionary_lines(spark, base)))
-    rows = T.tag_rows(ev, ["first_id"], _unified_rules() + [T.cell_rule()],
-                      stop_words(spark, base), stop_word_lines(spark, base), with_cells=True)
-    summed = rows.groupBy("first_id", "tag", "cell").agg(F.sum("weight").alias("weight"))
-    keyed = summed.withColumn(
-        "geohash", F.coalesce(F.col("cell"), F.concat(F.lit("#"), F.col("first_id"))))
-    areas = stored_areas(spark, base)
-    joined = geo.attach_cell_areas(keyed, areas)
-    tags = F.when(F.col("cell").isNull(), F.array(F.col("tag"))).otherwise(
-        F.coalesce(F.col("areas"), F.array().cast("array<string>")))
-    return sum_tag_weights(joined.select("first_id", F.explode(tags).alias("tag"), "weight"),
-                           key="first_id")
+    """(first_id, tag, weight) summed over events, business areas included."""
+    return sum_tag_weights(T.tag_rows(
+        tagged_events(spark, base), ["first_id"], [*_unified_rules(), T.business_area_rule()],
+        stop_words(spark, base), stop_word_lines(spark, base)), key="first_id")
 
 
 def unified_tag_sums(spark: SparkSession, base: str) -> DataFrame:
     """(component, tag, weight): summed tags per component plus member ids at weight 0.
 
-    Labels are joined once, to the per-id tag sums; every joined row also
-    emits its id as a weight-0 tag (repeats sum to 0), so members need no
-    second pass over the labels.
+    Every id lies in the component of its events' first id, so the vertex rows
+    hold all members. Joined by first id, the events of a device are together, and
+    most of its equal tags are summed before they move.
     """
-    labels = connected_components(spark, base)
-    sums = first_id_tag_sums(spark, base)
-    joined = labels.join(sums, labels["id"] == sums["first_id"], "left")
-    entries = F.array(
-        F.struct(F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight")),
-        F.struct(F.col("tag").alias("tag"), F.col("weight").cast("long").alias("weight")))
-    rows = (joined.select("component", F.inline(entries))
-            .where(F.col("tag").isNotNull()))
-    return sum_tag_weights(rows, key="component")
+    rows = vertex_rows(with_components(spark, base), _stop(spark, base), "component")
+    return sum_tag_weights(rows.where(F.col("tag").isNotNull()), key="component")
 
 
 def unified_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) -> DataFrame:

@@ -119,6 +119,21 @@ def test_areas_are_weighed_without_their_answers(spark, sf001):
     assert planned_bytes(graph.stored_areas(spark, sf001)) * 2 < planned_bytes(answers)
 
 
+def _listings_and_shuffles(spark, job, base) -> tuple[int, int]:
+    """How often the job lists array entries as rows, and how often it shuffles such rows."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return plan.count("Generate "), plan[:plan.index("Generate ")].count("Exchange hashpartitioning")
+
+
+def test_listed_tags_are_shuffled_once(spark, sf0001):
+    assert _listings_and_shuffles(spark, graph.unified_tag_sums, sf0001) == (1, 1)
+
+
 def test_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
     seen = []
     rounds = operators.star_edges
