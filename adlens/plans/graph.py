@@ -137,8 +137,7 @@ def identity_vertices(spark: SparkSession, base: str) -> DataFrame:
 
 def component_attach(spark: SparkSession, base: str) -> DataFrame:
     """Every identity vertex row with the component of its id."""
-    labels = connected_components(spark, base)
-    return (join_hubs(identity_vertices(spark, base), labels, "id")
+    return (vertex_rows(with_components(spark, base), _stop(spark, base), "sessionid", "component")
             .select("sessionid", "id", "component", "tag", "weight"))
 
 

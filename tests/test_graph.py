@@ -130,6 +130,11 @@ def _listings_and_shuffles(spark, job, base) -> tuple[int, int]:
     return plan.count("Generate "), plan[:plan.index("Generate ")].count("Exchange hashpartitioning")
 
 
+def test_components_are_attached_before_tags_are_listed(spark, sf0001):
+    """An event has many tags, so it gets its component while it is one row."""
+    assert _listings_and_shuffles(spark, graph.component_attach, sf0001) == (1, 0)
+
+
 def test_listed_tags_are_shuffled_once(spark, sf0001):
     assert _listings_and_shuffles(spark, graph.unified_tag_sums, sf0001) == (1, 1)
 
