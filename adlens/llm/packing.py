@@ -36,51 +36,71 @@ from tokenizers import Tokenizer
 
 from adlens.session import fresh_path
 
-CACHED_WORDS = 400_000
+# Texts are tokenised in blocks of about this many bytes, which bounds a task's memory.
+BLOCK_BYTES = 16_000_000
 SEQUENCES_PER_GROUP = 2000
-# What the tokenizer takes for one word; the file's own split pattern.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# What the tokenizer takes for one word (the file's own split pattern), or the end of a line.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n")
 PIECES = ("piece int, start long, length long, ids_crc32 long")
 
 
 class WordTokenizer:
-    """Token ids of whole texts, one cached lookup per word.
+    """Token ids of whole texts, where each different word of a block is encoded once.
 
     The tokenizer drops white space and never joins words, so a text's ids are
     those of its words in turn. Plain Latin words take a faster route to the
     same ids: their merges are run by ``tiktoken`` over the file's vocabulary,
-    with a space for the end of the word. All other words are encoded by the
-    tokenizer itself.
+    with a space for the end of the word, for all of them in one call. All
+    other words are encoded by the tokenizer itself.
     """
 
-    plain = regex.compile(r"[\x21-\x7EÀ-ÖØ-öø-ÿ]+")
+    plain = r"^[\x21-\x7EÀ-ÖØ-öø-ÿ]+$"
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = word_merges(self.tokenizer, self.special)
-        self.known: dict[bytes, bytes] = {}
-
-    def word(self, chunk: bytes) -> bytes:
-        text = chunk.decode("utf-8", "replace")
-        if self.plain.fullmatch(text) and not any(s in text for s in self.special):
-            text = unicodedata.normalize("NFC", text).lower()
-            ids = self.merges.encode_ordinary("".join([w + " " for w in WORDS.findall(text)]))
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self.line_end, = self.merges.encode_ordinary("\n ")
+
+    def plain_words(self, words: pa.Array) -> pa.Array:
+        """The ids of plain words, which are encoded as one text with a word a line."""
+        text = unicodedata.normalize("NFC", "\n".join([*words.to_pylist(), ""])).lower()
+        ids = np.array(self.merges.encode_ordinary(" ".join(WORDS.findall(text)) + " "), "<u4")
+        ends = np.flatnonzero(ids == self.line_end)
+        offsets = 4 * np.append(0, ends - np.arange(len(ends)))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [
+            None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids[ids != self.line_end])])
+
+    def words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        plain = pc.match_substring_regex(words, self.plain)
+        for token in self.special:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        others = [np.array(self.tokenizer.encode(w.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+                  for w in words.filter(pc.invert(plain)).cast(pa.large_binary()).to_pylist()]
+        found = pa.concat_arrays([self.plain_words(words.filter(plain)), pa.array(others, pa.large_binary())])
+        place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        return found.take(pa.array(place))
+
+    def texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null reads as empty."""
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        block = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
+        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(block)) + 1):
+            if len(rows):
+                split = pc.ascii_split_whitespace(texts.slice(rows[0], len(rows)))
+                words = split.flatten().dictionary_encode()
+                ids = self.words(words.dictionary).take(words.indices)
+                starts = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1]
+                data = memoryview(ids.buffers()[2] or b"")
+                bounds = starts[np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))].tolist()
+                for start, end in zip(bounds, bounds[1:]):
+                    yield bytes(data[start:end])
 
     def ids(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        chunks = text.split()
-        known = self.known
-        for chunk in set(chunks).difference(known):
-            known[chunk] = self.word(chunk)
-        found = b"".join(map(known.__getitem__, chunks))
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return found
+        """The ids of one text."""
+        return next(self.texts(pa.array([text.decode("utf-8", "replace")])))
 
 
 def word_merges(tokenizer: Tokenizer, special: list[str]) -> tiktoken.Encoding:
@@ -106,8 +126,8 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_token
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(pc.fill_null(batch.column(1), "").cast(pa.large_binary())):
-                ids = tokenizer.ids(text.as_py()) + end
+            for row, text_ids in enumerate(tokenizer.texts(batch.column(1))):
+                ids = text_ids + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append(row)

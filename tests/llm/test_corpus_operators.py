@@ -183,6 +183,24 @@ def test_fast_word_route_gives_the_tokenizers_ids(text):
     assert got == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("block_bytes", [50, 16_000_000])
+def test_new_words_of_a_block_are_encoded_in_one_call(monkeypatch, block_bytes):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "BLOCK_BYTES", block_bytes)
+    tokenizer, plain, calls = packing.WordTokenizer(path), Tokenizer.from_file(path), []
+
+    class Counted:
+        def encode_ordinary(self, text, merges=tokenizer.merges):
+            calls.append(text)
+            return merges.encode_ordinary(text)
+
+    tokenizer.merges = Counted()
+    texts = [made_up(1, 300), None, "", " \n\t ", "It's 日本語,\nit's <|endoftext|>\x0b½ x. ", made_up(2, 300) + "!", "x"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.texts(pa.array(["cut off", *texts]).slice(1))]
+    assert got == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(calls) <= (len(texts) if block_bytes == 50 else 1)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_holds(rule):
     lengths = np.random.default_rng(1).integers(1, 100, 500)
