@@ -4,7 +4,8 @@ A passage may stand inside a line or be wrapped differently, so texts are first
 laid out in lines of their own: runs of 26 words (for passages of 50), starting
 where the words themselves decide. Of every 25 neighbouring starts, that whose
 line has the smallest digest is taken. Any 50 words thus hold a whole line, and
-equal words hold equal lines, wherever they stand.
+equal words hold equal lines, wherever they stand. Only where a text repeats a few
+words over and over are lines left out that would find nothing more.
 
 Digests are grouped over all documents, and the line that ranks first, by
 document id and then place, is the one that stays. Neighbouring lines that
@@ -51,10 +52,29 @@ def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes, first, inside
 
 
+def needed(starts: np.ndarray, digests: np.ndarray, line: int) -> np.ndarray:
+    """Which lines to keep where a text repeats a few words over and over.
+
+    There one line recurs every few words. Away from both ends of such a stretch
+    each of them agrees with the line's first occurrence in the same way, so one
+    in every ``line`` words covers what all of them would. A first occurrence
+    begins its stretch, and so always stays.
+    """
+    gaps = np.diff(starts)
+    inner = np.zeros(len(starts), bool)
+    inner[1:-1] = (digests[:-2] == digests[1:-1]) & (digests[1:-1] == digests[2:]) & (gaps[:-1] == gaps[1:])
+    begin = np.maximum.accumulate(np.where(inner, 0, starts))
+    end = np.minimum.accumulate(np.where(inner, starts[-1:], starts)[::-1])[::-1]
+    deep = inner & (starts - begin >= 2 * line) & (end - starts >= 2 * line)
+    part = (starts - begin) // line
+    return ~deep | (part != np.roll(part, 1))
+
+
 def line_starts(words: np.ndarray, offsets: np.ndarray, line: int, among: int) -> tuple[np.ndarray, np.ndarray]:
     """Words at which lines of ``line`` words start, and the lines' digests.
 
-    ``among`` neighbouring starts give at least one line. It must not exceed
+    ``among`` neighbouring starts give at least one line, but for those that
+    ``needed`` leaves out. It must not exceed
     ``line`` - 1, which keeps neighbouring texts apart.
     """
     count = len(words)
@@ -73,7 +93,8 @@ def line_starts(words: np.ndarray, offsets: np.ndarray, line: int, among: int) -
     smallest = np.lib.stride_tricks.sliding_window_view(padded, among).min(axis=1)
     best = np.lib.stride_tricks.sliding_window_view(smallest, among).max(axis=1)
     starts = np.flatnonzero((best == digests) & (digests != top))
-    return starts, digests[starts]
+    kept = starts[needed(starts, digests[starts], line)]
+    return kept, digests[kept]
 
 
 def lines_of(line: int, among: int):

@@ -52,6 +52,18 @@ def test_short_repeats_stay_and_repeats_within_a_text_go(spark):
     assert 3 <= len(got[4].text.split()) < 10
 
 
+def test_words_repeated_over_and_over_need_few_lines(spark):
+    rows = [(0, f"{rare(1, 30)} {'over again ' * 2000}{rare(2, 30)}"), (1, f"{rare(3, 40)} {'over again ' * 1500}{rare(4, 50)}"),
+            (2, "again over " * 900)]
+    data = np.frombuffer(rows[0][1].encode(), np.uint8)
+    words, _, _ = line_dedup.spaced_words(data, np.array([0, len(data)]))
+    starts, digests = line_dedup.line_starts(words, np.array([0, len(words)]), 26, 24)
+    assert len(starts) < 300 and np.diff(starts).max() < 50 and len(set(digests)) < 20
+    left = {r.doc_id: r.text.split() for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc, own in ((0, 60), (1, 90), (2, 0)):
+        assert sum(word.startswith("w") for word in left[doc]) == own and len(left[doc]) < own + 60
+
+
 def test_odd_rows_keep_their_texts(spark):
     rows = [(None, made_up(1, 80), "kept"), (1, made_up(1, 80), "kept"), (2, None, "kept"), (3, "", "kept"), (4, " \n", "kept"),
             (5, made_up(5, 90), "kept"), (5, made_up(5, 90), "kept")]
