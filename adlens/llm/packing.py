@@ -34,10 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adlens.llm.texts import BLOCK_BYTES
 from adlens.session import fresh_path
 
-# Texts are tokenised in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 16_000_000
 SEQUENCES_PER_GROUP = 2000
 # What the tokenizer takes for one word (the file's own split pattern), or the end of a line.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+|\n")
