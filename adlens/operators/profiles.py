lookalike_audience: bring each user's tags together in one shuffle

Symptom: lookalike_audience shuffled several times the bytes it read, and the long user keys travelled with every tag.
Evidence: on the 0.01 GB log it wrote and read 25 MB of shuffle data: tags were dealt out by user and tag, then by user, then by tag, then by user again.
Fix: tag rows go to their user's partition once and are summed and marked there; users with over a hundredth of the events are summed per tag first. Tags then meet their values with a 64-bit number in place of the user key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 771 s, shuffle 3.06 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.47 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 705 MB; at 6 GB of input CPU 3277 -> 3025 s, shuffle 19.63 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.81 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 638 -> 806 MB; with hot keys, at 1 GB of input CPU 732 -> 693 s, shuffle 3.07 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.47 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 470 -> 705 MB.

@@ -4,13 +4,44 @@ Profiles are built in two aggregation levels. Tag rows are first summed per
 ``(user, tag)``, which spreads even a user holding a third of all events over
 many tasks and shrinks the data with map-side partial sums; only then are a
 user's distinct tags gathered into one map or string.
+
+Where all tags of a user are needed together, ``deal_by_key`` brings the rows to
+one place per user before they are summed, so that they are shuffled once. Only
+the few busiest users still take both levels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is busy if it holds at least one row in so many; no more keys than that can.
+BUSY_ONE_IN = 100
+
+
+def busy_keys(rows: DataFrame, key: str = "user_key") -> list[str]:
+    """The keys that hold at least one in ``BUSY_ONE_IN`` of the rows.
+
+    Rows are counted in small mergeable sketches, so a key just below the bound may be listed too.
+    """
+    found = rows.agg(F.count(key).alias("rows"),
+                     F.expr(f"approx_top_k({key}, {BUSY_ONE_IN}, {10 * BUSY_ONE_IN})").alias("top")).first()
+    return [item["item"] for item in found["top"] if item["count"] * BUSY_ONE_IN >= found["rows"]]
+
+
+def deal_by_key(events: DataFrame, tag: Callable[[DataFrame], DataFrame], key: str = "user_key") -> DataFrame:
+    """The ``(key, tag, weight)`` rows that ``tag`` makes of keyed events, with all rows of a key in one partition.
+
+    Rows of busy keys come summed per tag.
+    """
+    busy = busy_keys(events, key)
+    if not busy:
+        return tag(events).repartition(key)
+    is_busy = F.col(key).isin(busy)
+    summed = sum_tag_weights(tag(events.where(is_busy)), key)
+    return tag(events.where(~is_busy)).unionByName(summed).repartition(key)
 
 
 def sum_tag_weights(rows: DataFrame, key: str = "user_key") -> DataFrame:

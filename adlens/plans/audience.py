@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from adlens.functions.identity import primary_id
+from adlens.operators.graph import injective_draw
 from adlens.operators.joins import join_hubs
 from adlens.operators.overlap import MIN_SHARE, shared_users
 from adlens.plans import duck as _duck
@@ -69,35 +70,48 @@ def clicking_users(spark: SparkSession, base: str) -> DataFrame:
             .select("user_key").distinct())
 
 
+def user_number(key: str, draw: int) -> Column:
+    """A 64-bit number for a user key, null included; another one in each ``draw``."""
+    return F.xxhash64(F.lit(draw), F.col(key))
+
+
 def lookalike_scores(tags: DataFrame, seed: DataFrame) -> DataFrame:
     """Cosine similarity of each user outside ``seed`` to the seed's summed tag vector.
 
     ``tags`` holds one (user_key, tag, weight) row per user and tag. A tag counts
     its weight times ln(users / users with the tag), so tags that everyone has
     count nothing. Only the number of users and the seed vector's length, two
-    numbers, pass through the driver.
+    numbers, pass through the driver. Every tag of every user meets its tag's value,
+    and for that, users go by 64-bit numbers, which differ for all of them.
     """
     ensure_checkpoint_dir(tags.sparkSession)
-    marked = (tags.join(seed.select("user_key").distinct().withColumn("in_seed", F.lit(True)), "user_key", "left")
+    # Hashing the seed's keys spares sorting the tag rows, of which there are many more.
+    seed_keys = seed.select("user_key").distinct().withColumn("in_seed", F.lit(True)).hint("shuffle_hash")
+    marked = (tags.join(seed_keys, "user_key", "left")
               .withColumn("in_seed", F.col("in_seed").isNotNull()).checkpoint())
-    users = marked.select("user_key").distinct().count()
+    users = marked.select(F.col("user_key").alias("id"), "in_seed").distinct().checkpoint()
+    draw = injective_draw(users, user_number)
     seeded = F.sum(F.when(F.col("in_seed"), F.col("weight")).otherwise(0))
-    per_tag = (marked.groupBy("tag").agg(F.log(F.lit(float(users)) / F.count(F.lit(1))).alias("rarity"),
+    per_tag = (marked.groupBy("tag").agg(F.log(F.lit(float(users.count())) / F.count(F.lit(1))).alias("rarity"),
                                          seeded.alias("seeded"))
                .select("tag", "rarity", (F.col("seeded") * F.col("rarity")).alias("seed_value"))
                .checkpoint())
     seed_length = per_tag.agg(F.sqrt(F.sum(F.col("seed_value") ** 2))).first()[0] or 0.0
     value = F.col("weight") * F.col("rarity")
-    per_user = (join_hubs(marked.where(~F.col("in_seed")), per_tag, "tag")
-                .groupBy("user_key").agg(F.sum(value * F.col("seed_value")).alias("dot"),
-                                         F.sqrt(F.sum(value * value)).alias("length")))
+    others = marked.where(~F.col("in_seed")).select(user_number("user_key", draw).alias("user"), "tag", "weight")
+    per_user = (join_hubs(others, per_tag, "tag")
+                .groupBy("user").agg(F.sum(value * F.col("seed_value")).alias("dot"),
+                                     F.sqrt(F.sum(value * value)).alias("length")))
     lengths = F.col("length") * F.lit(float(seed_length))
-    return per_user.select("user_key", F.when(lengths > 0, F.col("dot") / lengths).otherwise(0.0).alias("similarity"))
+    names = users.where(~F.col("in_seed")).select(F.col("id").alias("user_key"), user_number("id", draw).alias("user"))
+    return (names.join(per_user, "user")
+            .select("user_key", F.when(lengths > 0, F.col("dot") / lengths).otherwise(0.0).alias("similarity")))
 
 
 def lookalike_audience(spark: SparkSession, base: str, seed: DataFrame | None = None) -> DataFrame:
     """Users outside the seed audience, by default everyone who clicked, with their similarity to it."""
-    return lookalike_scores(user_tag_rows(spark, base), seed if seed is not None else clicking_users(spark, base))
+    tags = user_tag_rows(spark, base, by_user=True)
+    return lookalike_scores(tags, seed if seed is not None else clicking_users(spark, base))
 
 
 def audience_overlap(spark: SparkSession, base: str, min_share: float = MIN_SHARE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.identity import is_identified, primary_id
 from adlens.operators import tags as T
-from adlens.operators.profiles import (parse_tag_pairs, profile_maps, serialize_entries,
+from adlens.operators.profiles import (deal_by_key, parse_tag_pairs, profile_maps, serialize_entries,
                                        serialize_maps, sum_tag_weights, upsert_day)
 from adlens.plans import duck as _duck
 from adlens.plans.common import dictionary, dictionary_lines, events, stop_word_lines, stop_words
@@ -48,16 +48,24 @@ def profile_rules(channel: bool = True) -> list:
     return rules
 
 
-def user_tag_rows(spark: SparkSession, base: str, stored_dict: bool = False) -> DataFrame:
-    """``(user_key, tag, weight)`` summed per user and tag."""
+def user_tag_rows(spark: SparkSession, base: str, stored_dict: bool = False, by_user: bool = False) -> DataFrame:
+    """``(user_key, tag, weight)`` summed per user and tag.
+
+    With ``by_user``, all rows of a user are in one partition, so later steps per
+    user need no shuffle. Rows then come in another order, and so would the entries
+    of maps gathered from them.
+    """
     if stored_dict:
         names = bound = read_table(spark, base, "app_catalog")
     else:
         names, bound = dictionary(spark, base, "whitespace"), dictionary_lines(spark, base)
-    log = T.with_app_names(keyed_events(spark, base), names, bound)
-    rows = T.tag_rows(log, ["user_key"], profile_rules(channel=not stored_dict),
-                      stop_words(spark, base), stop_word_lines(spark, base))
-    return sum_tag_weights(rows)
+
+    def tag(log: DataFrame) -> DataFrame:
+        return T.tag_rows(T.with_app_names(log, names, bound), ["user_key"], profile_rules(channel=not stored_dict),
+                          stop_words(spark, base), stop_word_lines(spark, base))
+
+    log = keyed_events(spark, base)
+    return sum_tag_weights(deal_by_key(log, tag) if by_user else tag(log))
 
 
 def user_profiles(spark: SparkSession, base: str, day: str = DEFAULT_DAY) -> DataFrame:

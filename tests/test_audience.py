@@ -46,6 +46,25 @@ def test_lookalikes_of_made_up_users(spark):
     assert {r["similarity"] for r in nobody} == {0.0} and len(nobody) == 5
 
 
+def test_lookalikes_keep_users_without_a_key_and_ignore_unknown_seeds(spark):
+    rows = [(None, "x", 1), (None, "y", 1), ("", "y", 2), ("s", "x", 1), ("t", "z", 1)]
+    tags = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    seed = spark.createDataFrame([("s",), (None,), ("nobody",)], "user_key string")
+    got = {r["user_key"]: r["similarity"] for r in audience.lookalike_scores(tags, seed).collect()}
+    assert got == pytest.approx({None: math.sqrt(0.5), "": 0.0, "t": 0.0})
+    assert audience.lookalike_scores(tags.where("false"), seed).collect() == []
+
+
+def test_lookalikes_match_tags_to_numbered_users(spark):
+    """No user key, often a long text, goes along with each of its tags."""
+    rows = [("s", "x", 1), ("u", "x", 1), ("u", "y", 1)]
+    tags = spark.createDataFrame(rows, "user_key string, tag string, weight long")
+    found = audience.lookalike_scores(tags, tags.where("user_key = 's'"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    aggregated = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert len(aggregated) == 1 and "Aggregate [user#" in aggregated[0]
+
+
 def assert_close(got, exact):
     """``exact`` holds (tag_a, tag_b, shared users, users in either)."""
     found = {(r["tag_a"], r["tag_b"]): r["shared_estimate"] for r in got}

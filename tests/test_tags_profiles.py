@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from adlens.operators.profiles import busy_keys, deal_by_key, sum_tag_weights
 from adlens.session import fresh_path
 from adlens.plans import identity, profiles, tagging
 from tests.oracle import assert_same, duckdb_over
@@ -133,3 +137,27 @@ def test_a_new_store_version_writes_one_day_only(spark):
     found = profiles.store_day(spark, table(("w", "3", "e,1")), "3", second, third).collect()
     assert spark.read.parquet(f"{third}/days/*").count() == 1
     assert sorted(map(tuple, found)) == [("u", "", "d,1"), ("u", "1", "new,1"), ("u", "2", "c,1"), ("v", "1", "b,1"), ("w", "3", "e,1")]
+
+
+def test_rows_of_a_user_are_dealt_out_once_and_those_of_busy_users_summed(spark):
+    # Made-up events: one id holds half of them, and 300 users have one or two each.
+    events = spark.range(900).selectExpr("IF(id % 2 = 0, 'IM: 0', 'IM: ' || (1 + id % 300)) AS user_key",
+                                         "'T' || id % 3 AS tag", "1L AS weight")
+    assert busy_keys(events) == ["IM: 0"] and busy_keys(events.where("user_key != 'IM: 0'")) == []
+    assert busy_keys(events.where("false")) == []
+    dealt = deal_by_key(events, lambda part: part)
+    assert dealt.where("user_key = 'IM: 0'").count() == 3
+    homes = dealt.select("user_key", F.spark_partition_id().alias("home")).distinct()
+    assert homes.count() == events.select("user_key").distinct().count()
+    assert sorted(map(tuple, sum_tag_weights(dealt).collect())) == sorted(map(tuple, sum_tag_weights(events).collect()))
+
+
+@pytest.mark.parametrize("busy", [[], ["IM: 0"]])
+def test_tags_by_user_are_shuffled_once_for_ordinary_users(spark, sf0001, monkeypatch, busy):
+    monkeypatch.setattr("adlens.operators.profiles.busy_keys", lambda events, key: busy)
+    rows = profiles.user_tag_rows(spark, sf0001, by_user=True)
+    found = profiles.serialized_profiles(rows, profiles.DEFAULT_DAY)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(user_key#\d+, \d+\)", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(user_key#\d+, tag", plan)) == len(busy)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, profiles.user_tag_rows(spark, sf0001).collect()))
