profile_store_upsert: compute the day's profiles once, with one shuffle of their tags

Symptom: profile_store_upsert tagged the whole log twice and shuffled more than twice the bytes it read.
Evidence: the plan held the day's profiles two times, once to write them and once to find which stored users they replace; their tags were dealt out by user and tag, then by user. On the 0.01 GB log this wrote and read 18 MB of shuffle data.
Fix: the new profiles are written first, and the written keys decide which stored rows of the day stay beside them. The tags of a user are brought together in one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 684 s, shuffle 2.38 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.72 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 671 MB; at 6 GB of input CPU 4061 -> 2280 s, shuffle 15.48 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.36 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 698 -> 540 s, shuffle 2.38 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.72 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 671 MB.

@@ -135,7 +135,8 @@ def store_day(spark: SparkSession, batch: DataFrame, day: str, store: str, out:
     Rows of the same users and day are replaced. Only that day's rows are written.
     """
     target = out or fresh_path(spark, "profile_store")
-    replace_day(spark, store, target, day, upsert_day(stored_profiles(spark, store), batch, day))
+    replace_day(spark, store, target, day, batch.select("user_key", "day", "tags"),
+                lambda written: upsert_day(stored_profiles(spark, store), written, day))
     return stored_profiles(spark, target)
 
 
@@ -146,7 +147,7 @@ def profile_store_upsert(spark: SparkSession, base: str, day: str = DEFAULT_DAY,
     ``store`` defaults to the ``profile_store`` table under ``base``; a missing
     store starts empty. The new version goes to a new location.
     """
-    batch = serialized_profiles(user_tag_rows(spark, base), day)
+    batch = serialized_profiles(user_tag_rows(spark, base, by_user=True), day)
     return store_day(spark, batch, day, store or table_path(base, "profile_store"), out)
 
 

@@ -9,6 +9,7 @@ other days is rewritten and no file is ever changed or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,14 @@ def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows
 
 
-def replace_day(spark: SparkSession, path: str, out: str, day: str, rows: DataFrame) -> None:
-    """Write version ``out`` of the table at ``path``, in which ``rows`` are all rows of ``day``."""
+def replace_day(spark: SparkSession, path: str, out: str, day: str, rows: DataFrame,
+                kept: Callable[[DataFrame], DataFrame]) -> None:
+    """Write version ``out`` of the table at ``path``, in which ``rows`` and those they let stay are all of ``day``.
+
+    ``kept`` gives the rows that stay. It gets ``rows`` as written, so they aren't computed again for it.
+    """
     place = f"{out}/days/{uuid.uuid4().hex}"
     rows.write.parquet(place)
+    kept(spark.read.schema(rows.schema).parquet(place)).write.mode("append").parquet(place)
     listed = places(spark, path) | {day: place}
     spark.createDataFrame([*listed.items()], "day string, place string").coalesce(1).write.parquet(f"{out}/places")

@@ -161,3 +161,23 @@ def test_tags_by_user_are_shuffled_once_for_ordinary_users(spark, sf0001, monkey
     assert len(re.findall(r"Exchange hashpartitioning\(user_key#\d+, \d+\)", plan)) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(user_key#\d+, tag", plan)) == len(busy)
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, profiles.user_tag_rows(spark, sf0001).collect()))
+
+
+def test_a_batch_is_computed_once_and_replaces_only_its_users(spark):
+    # Made-up profiles: one stored user without a key, one stored twice, one replaced.
+    schema = "user_key string, day string, tags string"
+    first, second = (fresh_path(spark, "test-batch") for _ in range(2))
+    others = [(None, "1", "n,1"), ("v", "1", "b,1"), ("v", "1", "b,1"), ("u0", "2", "c,1")]
+    spark.createDataFrame([*others, ("u0", "1", "a,1")], schema).write.parquet(first)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def user(number):
+        computed.add(1)
+        return f"u{number}"
+
+    batch = spark.range(3).select(user("id").alias("user_key"), F.lit("1").alias("day"), F.lit("new,1").alias("tags"))
+    found = profiles.store_day(spark, batch, "1", first, second)
+    assert computed.value == 3
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame(
+        [*others, *((f"u{n}", "1", "new,1") for n in range(3))], schema).select(found.columns).collect()))
